@@ -8,6 +8,14 @@ reward latency, data quality and arm statistics.  Every job is a plan of
 DataFrame operations over all experiments at once.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from armlog.model import Conventions, ExperimentLog
 
+# The few pandas UDFs of the library are shipped to Python workers by value,
+# so executors need numpy and pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["Conventions", "ExperimentLog"]

@@ -51,3 +51,8 @@ def imputed_flag(text: Column | str, marker: str) -> Column:
 def day_of(ts: Column | str) -> Column:
     """Calendar day of an NTZ timestamp."""
     return F.to_date(_col(ts))
+
+
+def quoted(name: str) -> str:
+    """A column name quoted for Spark's parser: dots and backquotes are taken literally."""
+    return "`" + name.replace("`", "``") + "`"

@@ -1,0 +1,14 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return.
+
+Each constant is an independent formulation over the tables registered as
+views ``observations``, ``experiments``, ``variables``, ``policies`` and
+``request_lines``; the tests compare the Spark jobs with them.
+"""
+
+REWARD_CANDIDATE_COUNTS = """
+SELECT experiment_id, variable_id, count(DISTINCT id) AS n
+FROM observations
+WHERE policy_id IS NOT NULL AND version_id IS NOT NULL AND variable_id IS NOT NULL
+  AND variable_id IS DISTINCT FROM (SELECT min(id) FROM variables WHERE name = 'version')
+GROUP BY experiment_id, variable_id
+"""

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from armlog.functions.expressions import quoted
 from armlog.model import CONTEXT_STRUCT, ExperimentLog
 from armlog.operators.asof import DEFAULT_MAX_ROWS_PER_KEY, SplitPlan, asof_join, plan_hot_key_split
 from armlog.operators.attribution import keep_last
@@ -348,3 +349,133 @@ def context_history(log: ExperimentLog, long: DataFrame) -> DataFrame:
         .dropDuplicates(["id"])
         .select("id", "name", F.when(~F.isnan("value"), F.col("value")).alias("value"), "learner_id", "timestamp")
     )
+
+
+def all_logged(log: ExperimentLog, **kw) -> DatasetParts:
+    """Dataset parts for every experiment of the log, with or without a reward variable."""
+    ids = log.observations.where(F.col("experiment_id").isNotNull()).select("experiment_id").distinct()
+    plan = ids.join(
+        roles.infer_reward_variable(log).select(
+            "experiment_id", F.col("variable_id").alias("reward_variable_id"), "reward_name"
+        ),
+        "experiment_id",
+        "left",
+    )
+    return build(log, plan, **kw)
+
+
+# --------------------------------------------------------- matching reports
+
+
+def unmatched_rewards(parts: DatasetParts) -> DataFrame:
+    """Reward rows that no assignment matched, with the reason.
+
+    Whether the learner had an earlier assignment is itself an as-of question
+    (the latest assignment strictly before the reward), answered by the sweep.
+    """
+    m = parts.matched
+    rewards = m.rewards.dropDuplicates(["reward_value_id"])
+    matched = parts.first.where(F.col("reward_value_id").isNotNull()).select("reward_value_id").distinct()
+    lonely = rewards.join(matched, "reward_value_id", "left_anti")
+    probes = lonely.select("reward_value_id", *KEY, "reward_time")
+    cands = m.assignments.select(*KEY, "assignment_id", "arm_time")
+    earlier = asof_join(
+        probes,
+        cands,
+        by=KEY,
+        probe_time="reward_time",
+        candidate_time="arm_time",
+        candidate_tie="assignment_id",
+        candidate_fields=["assignment_id"],
+        direction="backward",
+        split=m.split,
+    )
+    reason = (
+        F.when(F.col("learner_id").isNull(), "no_learner")
+        .when(F.col("reward_time").isNull(), "no_time")
+        .when(F.col("match").isNull(), "no_earlier_assignment")
+        .otherwise("superseded")
+    )
+    return earlier.select("reward_value_id", "experiment_id", "learner_id", "reward_time", reason.alias("reason"))
+
+
+def reward_assignment_mismatch(parts: DatasetParts) -> DataFrame:
+    """Matched rewards whose logged policy or arm differs from the assignment's."""
+    r = parts.matched.rewards.dropDuplicates(["reward_value_id"]).select(
+        "reward_value_id", F.col("policy_id").alias("reward_policy_id"), F.col("version_id").alias("reward_version_id")
+    )
+    f = parts.first.where(F.col("reward_value_id").isNotNull()).select(
+        "assignment_id",
+        "reward_value_id",
+        F.col("version_id").alias("assignment_version_id"),
+        F.col("policy_id").alias("assignment_policy_id"),
+    )
+    j = f.join(r, "reward_value_id")
+    differs = (F.col("reward_policy_id").isNotNull() & ~F.col("reward_policy_id").eqNullSafe(F.col("assignment_policy_id"))) | (
+        F.col("reward_version_id").isNotNull() & ~F.col("reward_version_id").eqNullSafe(F.col("assignment_version_id"))
+    )
+    return j.where(differs).select(
+        "assignment_id", "reward_value_id", "assignment_version_id", "reward_version_id", "assignment_policy_id",
+        "reward_policy_id",
+    )
+
+
+def experiment_summary(log: ExperimentLog) -> DataFrame:
+    """One row per experiment of the log: sizes, matches, credit and the inferred reward."""
+    parts = all_inferred(log)
+    ids = log.observations.where(F.col("experiment_id").isNotNull()).select("experiment_id").distinct()
+    names = log.experiments.select(F.col("id").alias("experiment_id"), "name")
+    rewards = roles.infer_reward_variable(log).select("experiment_id", F.col("variable_id").alias("reward_variable_id"))
+    a = roles.assignments(log).dropDuplicates(["assignment_id"]).groupBy("experiment_id").agg(
+        F.count(F.lit(1)).alias("assignments"),
+        F.countDistinct("learner_id").alias("learners"),
+        F.countDistinct("version_id").alias("arms"),
+    )
+    credit = parts.credited.groupBy("experiment_id").agg(
+        F.count("reward_value_id").alias("matched"), F.count(F.when(F.col("credited"), F.lit(1))).alias("credited")
+    )
+    ctx = parts.matched.contexts.dropDuplicates(["context_value_id"]).groupBy("experiment_id").agg(
+        F.count(F.lit(1)).alias("context_rows")
+    )
+    out = ids.join(F.broadcast(names), "experiment_id", "left").join(rewards, "experiment_id", "left")
+    for t in (a, credit, ctx):
+        out = out.join(t, "experiment_id", "left")
+    counts = ["assignments", "learners", "arms", "matched", "credited", "context_rows"]
+    return out.select(
+        "experiment_id", "name", "reward_variable_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts]
+    )
+
+
+# -------------------------------------------------------------------- pivot
+
+
+def wide_dataset(parts: DatasetParts, experiment: str | None = None) -> DataFrame:
+    """One experiment's dataset in wide form with Spark's pivot: four columns per context label.
+
+    The labels are known before the pivot (they are small metadata), so they
+    are passed as explicit pivot values and Spark runs no discovery job.
+    Without ``experiment`` the requested experiment with the smallest id is used.
+    """
+    long = parts.long()
+    if experiment is None:
+        first = parts.matched.plan.orderBy("experiment_id").select("experiment").limit(1).collect()
+        if not first:
+            return long.select(*DATASET_COLUMNS[:-1]).limit(0)
+        experiment = first[0]["experiment"]
+    one = long.where(F.col("experiment") == F.lit(experiment))
+    labels = context_labels(one)
+    mapping = [(r["variable_id"], r["label"]) for r in labels.orderBy("position").collect()]
+    base_cols = ["assignment_id", "learner_id", "policy", "arm", "arm_time", "reward_value_id", "reward_name", "reward", "reward_time"]
+    base = one.select("experiment", *base_cols).dropDuplicates(["assignment_id"])
+    if not mapping:
+        return base
+    label_of = F.create_map(*[x for vid, lab in mapping for x in (F.lit(vid), F.lit(lab))])
+    cells = one.where(F.col("context_name").isNotNull()).withColumn("__label", label_of[F.col("variable_id")])
+    cell = F.struct("context_value_id", "context_value", "context_time", "context_imputed")
+    pivoted = cells.groupBy("assignment_id").pivot("__label", [lab for _, lab in mapping]).agg(F.first(cell))
+    out = base.join(pivoted, "assignment_id", "left")
+    cols = [F.col(c) for c in ["experiment", *base_cols]]
+    for _, lab in mapping:
+        for f in ("context_value_id", "context_value", "context_time", "context_imputed"):
+            cols.append(F.col(quoted(lab)).getField(f).alias(f"{f}_{lab}"))
+    return out.select(*cols)

@@ -229,10 +229,11 @@ def context_events(log: ExperimentLog) -> DataFrame:
     return contexts(log, reward_plan(log)).dropDuplicates(["context_value_id"])
 
 
-def row_roles(log: ExperimentLog) -> DataFrame:
-    """Role of every distinct log row in its experiment's dataset."""
+def row_roles(log: ExperimentLog, extra: list[str] | None = None) -> DataFrame:
+    """Role of every distinct log row in its experiment's dataset (plus ``extra`` log columns)."""
+    extra = list(extra or [])
     plan = reward_plan(log).select("experiment_id", "reward_variable_id")
-    obs = log.observations.select("id", "experiment_id", "variable_id", "version_id").dropDuplicates(["id"])
+    obs = log.observations.select("id", "experiment_id", "variable_id", "version_id", *extra).dropDuplicates(["id"])
     reserved = log.is_reserved()
     role = (
         F.when(log.is_assignment(), "assignment")
@@ -241,7 +242,7 @@ def row_roles(log: ExperimentLog) -> DataFrame:
         .when(reserved, "reserved")
         .otherwise("ignored")
     )
-    return obs.join(plan, "experiment_id", "left").select("id", "experiment_id", "variable_id", role.alias("role"))
+    return obs.join(plan, "experiment_id", "left").select("id", "experiment_id", "variable_id", role.alias("role"), *extra)
 
 
 def deduplicate_observations(log: ExperimentLog) -> tuple[DataFrame, DataFrame]:
