@@ -42,7 +42,8 @@ def neighbour(
     carry = summary.select(
         *by, "__b", (F.lag("__s", 1).over(sw) if prev else F.lead("__s", 1).over(sw)).alias("__carry")
     )
-    edge = inside.where(F.col("__n").isNull()).join(carry, [*by, "__b"], "left")
+    first = inside.where(F.col("__n").isNull())
+    edge = _null_safe_left_join(first, carry, [*by, "__b"])
     edge = edge.withColumn("__n", F.col("__carry")).drop("__carry")
     merged = inside.where(F.col("__n").isNotNull()).unionByName(edge)
     picked = F.when(F.col("__n").isNotNull(), F.struct(*[F.col(f"__n.{c}").alias(c) for c in fields]))
@@ -69,7 +70,14 @@ def running_max_before(
     sw = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*by, "__b", F.max("__bm").over(sw).alias("__carry"))
     return (
-        inside.join(carry, [*by, "__b"], "left")
+        _null_safe_left_join(inside, carry, [*by, "__b"])
         .withColumn(out, F.greatest("__in", "__carry"))
         .drop("__b", "__in", "__carry")
     )
+
+
+def _null_safe_left_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on ``keys`` where NULL key values match each other."""
+    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(r[f"__r_{k}"]) for k in keys]
+    return left.join(r, cond, "left").drop(*[f"__r_{k}" for k in keys])

@@ -18,6 +18,7 @@ from armlog.functions.stats import chi_square_upper_tail
 from armlog.model import ExperimentLog
 from armlog.operators.sequence import neighbour
 from armlog.plans import roles
+from armlog.plans.datasets import WITH_DATASET_SQL
 
 ARM = ["experiment_id", "version_id"]
 
@@ -310,3 +311,116 @@ def arm_reward_by_context_value(credited: DataFrame, snapshots: DataFrame) -> Da
     return joined.groupBy("experiment_id", "version_id", "variable_id", "context_value").agg(
         F.count(F.lit(1)).alias("credited"), F.avg(v).alias("mean_reward")
     )
+
+
+# ------------------------------------------------------------ reference SQL
+
+_CV = "(SELECT *, CASE WHEN credited AND NOT isnan(reward) THEN reward END AS v FROM credited)"
+
+ARM_REWARD_SUMMARY_SQL = WITH_DATASET_SQL + f"""SELECT experiment_id, policy_id, version_id, count(*) AS assignments,
+  count(*) FILTER (WHERE credited) AS credited, count(v) AS with_value, avg(v) AS mean_reward,
+  stddev_samp(v) AS sd_reward, count(*) FILTER (WHERE credited) / count(*) AS reward_rate
+FROM {_CV} GROUP BY experiment_id, policy_id, version_id"""
+
+POLICY_SHARE_SQL = WITH_DATASET_SQL + """SELECT a.experiment_id, a.policy_id, p.name AS policy, count(*) AS assignments,
+  count(*) / sum(count(*)) OVER (PARTITION BY a.experiment_id) AS share
+FROM assignments a LEFT JOIN policies p ON p.id = a.policy_id
+GROUP BY a.experiment_id, a.policy_id, p.name"""
+
+DAILY_ARM_ALLOCATION_SQL = WITH_DATASET_SQL + """SELECT experiment_id, CAST(arm_time AS DATE) AS day, version_id,
+  count(*) AS assignments,
+  count(*) / sum(count(*)) OVER (PARTITION BY experiment_id, CAST(arm_time AS DATE)) AS share
+FROM assignments WHERE arm_time IS NOT NULL
+GROUP BY experiment_id, CAST(arm_time AS DATE), version_id"""
+
+CUMULATIVE_ARM_REWARDS_SQL = WITH_DATASET_SQL + f""", d AS (
+  SELECT experiment_id, version_id, CAST(arm_time AS DATE) AS day, count(*) AS n,
+         count(*) FILTER (WHERE credited) AS c, sum(v) AS s, count(v) AS k
+  FROM {_CV} WHERE arm_time IS NOT NULL GROUP BY experiment_id, version_id, CAST(arm_time AS DATE))
+SELECT experiment_id, version_id, day, sum(n) OVER w AS cum_assignments, sum(c) OVER w AS cum_credited,
+  sum(s) OVER w AS cum_reward_sum, CASE WHEN sum(k) OVER w > 0 THEN sum(s) OVER w / sum(k) OVER w END AS cum_mean_reward
+FROM d WINDOW w AS (PARTITION BY experiment_id, version_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+LEARNER_ARM_CROSSOVER_SQL = WITH_DATASET_SQL + """, a AS (
+  SELECT * FROM assignments WHERE learner_id IS NOT NULL AND version_id IS NOT NULL),
+f AS (SELECT experiment_id, learner_id, version_id AS first_arm FROM (
+        SELECT *, row_number() OVER (PARTITION BY experiment_id, learner_id ORDER BY arm_time, assignment_id) AS rk
+        FROM a WHERE arm_time IS NOT NULL) WHERE rk = 1),
+l AS (SELECT experiment_id, learner_id, version_id AS last_arm FROM (
+        SELECT *, row_number() OVER (PARTITION BY experiment_id, learner_id ORDER BY arm_time DESC, assignment_id) AS rk
+        FROM a WHERE arm_time IS NOT NULL) WHERE rk = 1),
+g AS (SELECT experiment_id, learner_id, count(DISTINCT version_id) AS arms, count(*) AS assignments
+      FROM a GROUP BY experiment_id, learner_id HAVING count(DISTINCT version_id) >= 2)
+SELECT g.experiment_id, g.learner_id, g.arms, g.assignments, f.first_arm, l.last_arm
+FROM g LEFT JOIN f ON f.experiment_id IS NOT DISTINCT FROM g.experiment_id AND f.learner_id = g.learner_id
+LEFT JOIN l ON l.experiment_id IS NOT DISTINCT FROM g.experiment_id AND l.learner_id = g.learner_id"""
+
+ASSIGNMENT_GAPS_SQL = WITH_DATASET_SQL + """SELECT assignment_id, experiment_id, learner_id, prev_id AS previous_id,
+  date_diff('microsecond', prev_time, arm_time) / 3.6e9 AS gap_hours,
+  CASE WHEN version_id IS NOT NULL AND prev_v IS NOT NULL THEN version_id <> prev_v END AS arm_changed
+FROM (SELECT *, lag(assignment_id) OVER w AS prev_id, lag(arm_time) OVER w AS prev_time, lag(version_id) OVER w AS prev_v
+      FROM assignments WHERE learner_id IS NOT NULL AND arm_time IS NOT NULL
+      WINDOW w AS (PARTITION BY experiment_id, learner_id ORDER BY arm_time, assignment_id))
+WHERE prev_id IS NOT NULL"""
+
+ARM_LABEL_VARIANTS_SQL = WITH_DATASET_SQL + """SELECT experiment_id, version_id, arm, count(*) AS rows
+FROM assignments GROUP BY experiment_id, version_id, arm
+QUALIFY count(*) OVER (PARTITION BY experiment_id, version_id) >= 2"""
+
+ARM_CATALOG_SQL = WITH_DATASET_SQL + """, t AS (
+  SELECT experiment_id, version_id, count(*) AS assignments, min(arm_time) AS first_assignment
+  FROM assignments GROUP BY experiment_id, version_id),
+l AS (SELECT experiment_id, version_id, arm, count(*) AS n FROM assignments WHERE arm IS NOT NULL
+      GROUP BY experiment_id, version_id, arm),
+b AS (SELECT experiment_id, version_id, arm AS label, count(*) OVER (PARTITION BY experiment_id, version_id) AS labels,
+             row_number() OVER (PARTITION BY experiment_id, version_id ORDER BY n DESC, arm) AS rk FROM l)
+SELECT t.experiment_id, t.version_id, b.label, coalesce(b.labels, 0) AS labels, t.assignments, t.first_assignment
+FROM t LEFT JOIN (SELECT * FROM b WHERE rk = 1) b
+  ON b.experiment_id IS NOT DISTINCT FROM t.experiment_id AND b.version_id IS NOT DISTINCT FROM t.version_id"""
+
+EXPERIMENT_ACTIVITY_WINDOW_SQL = WITH_DATASET_SQL + """SELECT t.experiment_id, t.version_id, t.first_assignment,
+  t.last_assignment, r.last_reward
+FROM (SELECT experiment_id, version_id, min(arm_time) AS first_assignment, max(arm_time) AS last_assignment
+      FROM assignments GROUP BY experiment_id, version_id) t
+LEFT JOIN (SELECT experiment_id, version_id, max(reward_time) AS last_reward FROM rewards
+           GROUP BY experiment_id, version_id) r
+  ON r.experiment_id IS NOT DISTINCT FROM t.experiment_id AND r.version_id IS NOT DISTINCT FROM t.version_id"""
+
+ARM_MEAN_DIFFERENCE_SQL = WITH_DATASET_SQL + f""", per AS (
+  SELECT experiment_id, version_id, count(v) AS n, avg(v) AS m, var_samp(v) AS var
+  FROM {_CV} WHERE version_id IS NOT NULL GROUP BY experiment_id, version_id HAVING count(v) >= 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY experiment_id ORDER BY m DESC, version_id) AS rk,
+                  count(*) OVER (PARTITION BY experiment_id) AS k FROM per)
+SELECT p.experiment_id, p.version_id, p.n, p.m AS mean_reward, r.version_id AS reference_arm, p.m - r.m AS diff,
+  CASE WHEN sqrt(p.var / p.n + r.var / r.n) <> 0 THEN (p.m - r.m) / sqrt(p.var / p.n + r.var / r.n) END AS welch_t
+FROM ranked p JOIN ranked r ON r.experiment_id = p.experiment_id AND r.rk = CASE WHEN p.rk = 1 THEN 2 ELSE 1 END
+WHERE p.k >= 2"""
+
+BETA_POSTERIOR_ARMS_SQL = WITH_DATASET_SQL + f""", q AS (
+  SELECT experiment_id FROM {_CV} GROUP BY experiment_id
+  HAVING count(v) > 0 AND count(*) FILTER (WHERE v IS NOT NULL AND v NOT IN (0, 1)) = 0)
+SELECT experiment_id, version_id, count(*) FILTER (WHERE v = 1) AS successes, count(*) FILTER (WHERE v = 0) AS failures,
+  1.0 + count(*) FILTER (WHERE v = 1) AS alpha, 1.0 + count(*) FILTER (WHERE v = 0) AS beta,
+  (1.0 + count(*) FILTER (WHERE v = 1)) / (2.0 + count(*) FILTER (WHERE v = 1) + count(*) FILTER (WHERE v = 0))
+    AS posterior_mean
+FROM {_CV} WHERE version_id IS NOT NULL AND experiment_id IN (SELECT experiment_id FROM q)
+GROUP BY experiment_id, version_id"""
+
+REPLAY_POLICY_VALUE_SQL = WITH_DATASET_SQL + f"""SELECT experiment_id, version_id, count(*) AS matched_events,
+  avg(v) AS value, count(*) / sum(count(*)) OVER (PARTITION BY experiment_id) AS share
+FROM {_CV} WHERE policy_id IN (SELECT id FROM policies WHERE name = 'even_random')
+GROUP BY experiment_id, version_id"""
+
+ARM_REWARD_BY_CONTEXT_VALUE_SQL = WITH_DATASET_SQL + """SELECT c.experiment_id, c.version_id, s.variable_id,
+  s.context_value, count(*) AS credited, avg(CASE WHEN NOT isnan(c.reward) THEN c.reward END) AS mean_reward
+FROM credited c JOIN snapshots s ON s.assignment_id = c.assignment_id WHERE c.credited
+GROUP BY c.experiment_id, c.version_id, s.variable_id, s.context_value"""
+
+EXPERIMENT_OVERLAP_SQL = WITH_DATASET_SQL + """, le AS (
+  SELECT DISTINCT learner_id, experiment_id FROM assignments WHERE learner_id IS NOT NULL AND experiment_id IS NOT NULL),
+sizes AS (SELECT experiment_id, count(*) AS learners FROM le GROUP BY experiment_id)
+SELECT a.experiment_id AS experiment_a, b.experiment_id AS experiment_b, count(*) AS shared_learners,
+  any_value(sa.learners) AS learners_a, any_value(sb.learners) AS learners_b
+FROM le a JOIN le b ON a.learner_id = b.learner_id AND a.experiment_id < b.experiment_id
+JOIN sizes sa ON sa.experiment_id = a.experiment_id JOIN sizes sb ON sb.experiment_id = b.experiment_id
+GROUP BY a.experiment_id, b.experiment_id"""

@@ -9,6 +9,7 @@ from armlog.functions.expressions import day_of
 from armlog.model import ExperimentLog
 from armlog.operators.sequence import neighbour
 from armlog.plans import roles
+from armlog.plans.datasets import WITH_DATASET_SQL
 
 CTX_KEY = ["experiment_id", "learner_id", "variable_id"]
 
@@ -88,3 +89,27 @@ def context_coverage(long: DataFrame) -> DataFrame:
         "imputed",
         (F.col("with_value") / F.col("assignments")).alias("share_with_value"),
     )
+
+
+# ------------------------------------------------------------ reference SQL
+
+CURRENT_CONTEXT_STATE_SQL = WITH_DATASET_SQL + """SELECT experiment_id, learner_id, variable_id, context_value_id,
+  value, context_time, imputed
+FROM (SELECT *, row_number() OVER (PARTITION BY experiment_id, learner_id, variable_id
+                                   ORDER BY context_time DESC, context_value_id DESC) AS rk
+      FROM contexts WHERE learner_id IS NOT NULL AND context_time IS NOT NULL)
+WHERE rk = 1"""
+
+CONTEXT_VALIDITY_INTERVALS_SQL = WITH_DATASET_SQL + """SELECT context_value_id, experiment_id, learner_id, variable_id,
+  value, context_time AS valid_from, lead(context_time) OVER w AS valid_to, lead(context_value_id) OVER w IS NULL AS is_current
+FROM contexts WHERE learner_id IS NOT NULL AND context_time IS NOT NULL
+WINDOW w AS (PARTITION BY experiment_id, learner_id, variable_id ORDER BY context_time, context_value_id)"""
+
+CONTEXT_COVERAGE_SQL = WITH_DATASET_SQL + """, a AS (
+  SELECT experiment, count(DISTINCT assignment_id) AS assignments FROM long GROUP BY experiment)
+SELECT l.experiment, l.variable_id, max(l.context_name) AS context_name, a.assignments,
+  count(*) FILTER (WHERE l.context_value IS NOT NULL) AS with_value,
+  count(*) FILTER (WHERE l.context_imputed) AS imputed,
+  count(*) FILTER (WHERE l.context_value IS NOT NULL) / a.assignments AS share_with_value
+FROM long l JOIN a ON a.experiment = l.experiment WHERE l.variable_id IS NOT NULL
+GROUP BY l.experiment, l.variable_id, a.assignments"""

@@ -55,14 +55,18 @@ def prepare(
     plan: DataFrame,
     *,
     max_rows_per_key: int = DEFAULT_MAX_ROWS_PER_KEY,
+    restrict: bool = True,
 ) -> MatchedLog:
     """Split the log into the roles of the experiments in ``plan``.
 
     ``plan`` needs experiment_id and reward_variable_id, one row per experiment.
+    With ``restrict`` the log is first cut to the planned experiments;
+    without it every assignment is kept (rewards and contexts still need a plan row).
     """
     plan = broadcast_bounded(plan)
-    ids = plan.select("experiment_id")
-    obs = log.observations.join(ids, "experiment_id", "left_semi")
+    obs = log.observations
+    if restrict:
+        obs = obs.join(plan.select("experiment_id"), "experiment_id", "left_semi")
     a = roles.assignments(log, obs)
     r = roles.rewards(log, plan, obs)
     c = roles.contexts(log, plan, obs)
@@ -237,9 +241,11 @@ class DatasetParts:
         )
 
 
-def build(log: ExperimentLog, plan: DataFrame, *, max_rows_per_key: int = DEFAULT_MAX_ROWS_PER_KEY) -> DatasetParts:
+def build(
+    log: ExperimentLog, plan: DataFrame, *, max_rows_per_key: int = DEFAULT_MAX_ROWS_PER_KEY, restrict: bool = True
+) -> DatasetParts:
     """Build all intermediate tables for the experiments of ``plan``."""
-    m = prepare(log, plan, max_rows_per_key=max_rows_per_key)
+    m = prepare(log, plan, max_rows_per_key=max_rows_per_key, restrict=restrict)
     first = first_rewards(m)
     credited = attributed(m, first)
     base = base_rows(m, credited)
@@ -352,7 +358,7 @@ def context_history(log: ExperimentLog, long: DataFrame) -> DataFrame:
 
 
 def all_logged(log: ExperimentLog, **kw) -> DatasetParts:
-    """Dataset parts for every experiment of the log, with or without a reward variable."""
+    """Dataset parts for every assignment of the log, with or without a reward variable."""
     ids = log.observations.where(F.col("experiment_id").isNotNull()).select("experiment_id").distinct()
     plan = ids.join(
         roles.infer_reward_variable(log).select(
@@ -361,7 +367,7 @@ def all_logged(log: ExperimentLog, **kw) -> DatasetParts:
         "experiment_id",
         "left",
     )
-    return build(log, plan, **kw)
+    return build(log, plan, restrict=False, **kw)
 
 
 # --------------------------------------------------------- matching reports
@@ -479,3 +485,154 @@ def wide_dataset(parts: DatasetParts, experiment: str | None = None) -> DataFram
         for f in ("context_value_id", "context_value", "context_time", "context_imputed"):
             cols.append(F.col(quoted(lab)).getField(f).alias(f"{f}_{lab}"))
     return out.select(*cols)
+
+
+# ------------------------------------------------------------ reference SQL
+# Brute-force formulations: every strictly later reward (earlier context) of
+# the learner, ranked, as the definition states; the sweep above must agree.
+
+MATCH_CTES_SQL = r"""
+later AS (
+  SELECT a.assignment_id, r.reward_value_id, r.reward, r.reward_time,
+         row_number() OVER (PARTITION BY a.assignment_id ORDER BY r.reward_time, r.reward_value_id) AS rk
+  FROM assignments a JOIN rewards r ON a.experiment_id = r.experiment_id AND a.learner_id = r.learner_id
+       AND r.reward_time > a.arm_time),
+first_all AS (
+  SELECT a.*, l.reward_value_id, l.reward, l.reward_time, coalesce(l.reward_time, a.arm_time) AS anchor_time
+  FROM assignments a LEFT JOIN later l ON l.assignment_id = a.assignment_id AND l.rk = 1),
+first_rewards AS (SELECT * FROM first_all WHERE experiment_id IN (SELECT experiment_id FROM inferred)),
+credited AS (
+  SELECT assignment_id, experiment_id, learner_id, policy_id, version_id, arm, arm_time, reward_value_id,
+         CASE WHEN won THEN reward END AS reward, CASE WHEN won THEN reward_time END AS reward_time,
+         anchor_time, won AS credited, winner_id, sharers
+  FROM (SELECT *, coalesce(reward_value_id IS NOT NULL
+                           AND assignment_id = max(assignment_id) OVER (PARTITION BY reward_value_id), false) AS won,
+               max(assignment_id) OVER (PARTITION BY reward_value_id) AS winner_id,
+               count(*) OVER (PARTITION BY reward_value_id) AS sharers
+        FROM first_rewards)),
+snapshots AS (
+  SELECT assignment_id, variable_id, context_name, context_value_id, context_value, context_time, context_imputed
+  FROM (SELECT f.assignment_id, c.variable_id, c.name AS context_name, c.context_value_id, c.value AS context_value,
+               c.context_time, c.imputed AS context_imputed,
+               row_number() OVER (PARTITION BY f.assignment_id, c.variable_id
+                                  ORDER BY c.context_time DESC, c.context_value_id DESC) AS rk
+        FROM first_rewards f JOIN contexts c ON f.experiment_id = c.experiment_id AND f.learner_id = c.learner_id
+             AND c.context_time < f.anchor_time)
+  WHERE rk = 1),
+ok AS (SELECT experiment, experiment_id, inferred_name AS reward_name FROM plan_status WHERE status = 'ok'),
+base AS (
+  SELECT ok.experiment, c.experiment_id, c.assignment_id, c.learner_id, p.name AS policy, c.arm, c.arm_time,
+         c.reward_value_id, CASE WHEN c.credited THEN ok.reward_name END AS reward_name, c.reward, c.reward_time
+  FROM credited c JOIN ok ON ok.experiment_id = c.experiment_id LEFT JOIN policies p ON p.id = c.policy_id),
+long AS (
+  SELECT b.*, s.variable_id, s.context_name, s.context_value_id, s.context_value, s.context_time, s.context_imputed
+  FROM base b LEFT JOIN snapshots s ON s.assignment_id = b.assignment_id),
+nested AS (
+  SELECT assignment_id,
+         list(struct_pack(name := context_name, variable_id := variable_id, value_id := context_value_id,
+                          value := context_value, time := context_time, imputed := context_imputed)
+              ORDER BY context_name, variable_id) AS contexts
+  FROM snapshots WHERE context_name IS NOT NULL GROUP BY assignment_id),
+dataset AS (
+  SELECT b.*, coalesce(n.contexts, []) AS contexts FROM base b LEFT JOIN nested n ON n.assignment_id = b.assignment_id)
+"""
+
+WITH_DATASET_SQL = "WITH " + roles.ROLE_CTES_SQL + "," + MATCH_CTES_SQL
+_WITH = WITH_DATASET_SQL
+
+EARLIEST_REWARD_RANKED_SQL = (
+    _WITH + "SELECT assignment_id, experiment_id, learner_id, arm_time, reward_value_id, reward, reward_time, "
+    "CAST(1 AS BIGINT) AS rank FROM first_all"
+)
+
+FIRST_REWARD_PER_ASSIGNMENT_SQL = (
+    _WITH + "SELECT assignment_id, experiment_id, learner_id, arm_time, reward_value_id, reward, reward_time, "
+    "anchor_time FROM first_rewards"
+)
+
+LAST_TOUCH_ATTRIBUTION_SQL = (
+    _WITH + "SELECT assignment_id, experiment_id, learner_id, arm_time, reward_value_id, reward, reward_time, "
+    "anchor_time, credited FROM credited"
+)
+
+SHARED_REWARD_LOSERS_SQL = (
+    _WITH + "SELECT assignment_id, experiment_id, learner_id, reward_value_id, winner_id, sharers FROM credited "
+    "WHERE reward_value_id IS NOT NULL AND NOT credited"
+)
+
+UNMATCHED_REWARDS_SQL = _WITH + """SELECT r.reward_value_id, r.experiment_id, r.learner_id, r.reward_time,
+  CASE WHEN r.learner_id IS NULL THEN 'no_learner'
+       WHEN r.reward_time IS NULL THEN 'no_time'
+       WHEN NOT EXISTS (SELECT 1 FROM assignments a WHERE a.experiment_id = r.experiment_id
+                        AND a.learner_id = r.learner_id AND a.arm_time < r.reward_time) THEN 'no_earlier_assignment'
+       ELSE 'superseded' END AS reason
+FROM rewards r WHERE r.reward_value_id NOT IN (SELECT reward_value_id FROM first_rewards
+                                               WHERE reward_value_id IS NOT NULL)"""
+
+REWARD_ASSIGNMENT_MISMATCH_SQL = _WITH + """SELECT f.assignment_id, f.reward_value_id,
+  f.version_id AS assignment_version_id, r.version_id AS reward_version_id,
+  f.policy_id AS assignment_policy_id, r.policy_id AS reward_policy_id
+FROM first_rewards f JOIN rewards r ON r.reward_value_id = f.reward_value_id
+WHERE (r.policy_id IS NOT NULL AND r.policy_id IS DISTINCT FROM f.policy_id)
+   OR (r.version_id IS NOT NULL AND r.version_id IS DISTINCT FROM f.version_id)"""
+
+CONTEXT_SNAPSHOT_SQL = (
+    _WITH + "SELECT assignment_id, variable_id, context_name, context_value_id, context_value, context_time, "
+    "context_imputed FROM snapshots"
+)
+
+PRETREATMENT_CONTEXT_SNAPSHOT_SQL = _WITH + """SELECT assignment_id, variable_id, context_name, context_value_id,
+  context_value, context_time, context_imputed
+FROM (SELECT f.assignment_id, c.variable_id, c.name AS context_name, c.context_value_id, c.value AS context_value,
+             c.context_time, c.imputed AS context_imputed,
+             row_number() OVER (PARTITION BY f.assignment_id, c.variable_id
+                                ORDER BY c.context_time DESC, c.context_value_id DESC) AS rk
+      FROM first_rewards f JOIN contexts c ON f.experiment_id = c.experiment_id AND f.learner_id = c.learner_id
+           AND c.context_time < f.arm_time)
+WHERE rk = 1"""
+
+DATASET_ALL_EXPERIMENTS_SQL = _WITH + "SELECT * FROM dataset"
+
+DATASET_LONG_SQL = _WITH + "SELECT * FROM long"
+
+USED_CONTEXT_NAMES_SQL = _WITH + """SELECT experiment, context_name, count(DISTINCT assignment_id) AS assignments
+FROM long WHERE context_name IS NOT NULL GROUP BY experiment, context_name
+UNION ALL
+SELECT NULL AS experiment, context_name, count(DISTINCT assignment_id) AS assignments
+FROM long WHERE context_name IS NOT NULL GROUP BY context_name"""
+
+CONTEXT_HISTORY_SQL = _WITH + """SELECT o.id, v.name, CASE WHEN isnan(o.value) THEN NULL ELSE o.value END AS value,
+  o.learner_id, o.timestamp
+FROM obs o JOIN variables v ON v.id = o.variable_id
+WHERE v.name IN (SELECT context_name FROM long WHERE context_name IS NOT NULL)"""
+
+EXPERIMENT_SUMMARY_SQL = _WITH + """SELECT e.experiment_id, x.name, i.variable_id AS reward_variable_id,
+  coalesce(a.assignments, 0) AS assignments, coalesce(a.learners, 0) AS learners, coalesce(a.arms, 0) AS arms,
+  coalesce(c.matched, 0) AS matched, coalesce(c.credited, 0) AS credited, coalesce(k.context_rows, 0) AS context_rows
+FROM (SELECT DISTINCT experiment_id FROM obs WHERE experiment_id IS NOT NULL) e
+LEFT JOIN experiments x ON x.id = e.experiment_id
+LEFT JOIN inferred i ON i.experiment_id = e.experiment_id
+LEFT JOIN (SELECT experiment_id, count(*) AS assignments, count(DISTINCT learner_id) AS learners,
+                  count(DISTINCT version_id) AS arms FROM assignments GROUP BY experiment_id) a
+       ON a.experiment_id = e.experiment_id
+LEFT JOIN (SELECT experiment_id, count(reward_value_id) AS matched, count(*) FILTER (WHERE credited) AS credited
+           FROM credited GROUP BY experiment_id) c ON c.experiment_id = e.experiment_id
+LEFT JOIN (SELECT experiment_id, count(*) AS context_rows FROM contexts GROUP BY experiment_id) k
+       ON k.experiment_id = e.experiment_id"""
+
+CONTEXT_COLUMN_LABELS_SQL = _WITH + """, used AS (
+  SELECT DISTINCT experiment, variable_id, context_name AS name FROM long WHERE context_name IS NOT NULL),
+generated AS (
+  SELECT experiment, variable_id, lower(p || '_' || name) AS col
+  FROM used, (VALUES ('context_value_id'), ('context_value'), ('context_time'), ('context_imputed')) t(p)),
+clash AS (
+  SELECT DISTINCT g.experiment, g.variable_id FROM generated g
+  JOIN (SELECT experiment, col FROM generated GROUP BY experiment, col HAVING count(DISTINCT variable_id) > 1) d
+    ON d.experiment = g.experiment AND d.col = g.col),
+labelled AS (
+  SELECT u.experiment, u.variable_id, u.name,
+         CASE WHEN c.variable_id IS NOT NULL THEN u.name || '_' || CAST(u.variable_id AS VARCHAR) ELSE u.name END AS label
+  FROM used u LEFT JOIN clash c ON c.experiment = u.experiment AND c.variable_id = u.variable_id)
+SELECT experiment, variable_id, name, label,
+       row_number() OVER (PARTITION BY experiment ORDER BY label, variable_id) AS position
+FROM labelled"""

@@ -15,6 +15,7 @@ from armlog.functions.expressions import MICROS_PER_HOUR, elapsed_hours
 from armlog.model import ExperimentLog
 from armlog.operators.quantiles import exact_quantiles
 from armlog.plans import roles
+from armlog.plans.datasets import WITH_DATASET_SQL as _WITH
 
 QUARTILES = {"q25_diff_hrs": 0.25, "q75_diff_hrs": 0.75}
 
@@ -109,3 +110,31 @@ def approx_latency(credited: DataFrame, accuracy: int = 10000) -> DataFrame:
         (F.col("__q")[1] / F.lit(MICROS_PER_HOUR)).alias("median_hrs"),
         (F.col("__q")[2] / F.lit(MICROS_PER_HOUR)).alias("q75_hrs"),
     )
+
+
+# ------------------------------------------------------------ reference SQL
+
+
+_HOURS = "date_diff('microsecond', arm_time, reward_time) / 3.6e9"
+
+REWARD_DELAYS_SQL = (
+    _WITH + f"SELECT experiment, assignment_id, reward_value_id, {_HOURS} AS hours FROM dataset "
+    "WHERE reward_time IS NOT NULL"
+)
+
+REWARD_LATENCY_SQL = _WITH + f"""SELECT i.experiment_id, count(d.h) AS credited, max(d.h) AS max_diff_hrs,
+  avg(d.h) AS mean_diff_hrs, quantile_cont(d.h, 0.25) AS q25_diff_hrs, quantile_cont(d.h, 0.75) AS q75_diff_hrs
+FROM inferred i LEFT JOIN (SELECT experiment_id, {_HOURS} AS h FROM credited WHERE reward_time IS NOT NULL) d
+  ON d.experiment_id = i.experiment_id
+GROUP BY i.experiment_id"""
+
+REWARD_LATENCY_REPORT_SQL = _WITH + f"""SELECT n.experiment, max(d.h) AS max_diff_hrs, avg(d.h) AS mean_diff_hrs,
+  quantile_cont(d.h, 0.25) AS q25_diff_hrs, quantile_cont(d.h, 0.75) AS q75_diff_hrs
+FROM names n LEFT JOIN (SELECT experiment, {_HOURS} AS h FROM dataset WHERE reward_time IS NOT NULL) d
+  ON d.experiment = n.experiment
+GROUP BY n.experiment"""
+
+REWARD_LATENCY_BY_ARM_SQL = _WITH + f"""SELECT experiment_id, version_id, count(*) AS credited, max(h) AS max_hrs,
+  avg(h) AS mean_hrs, quantile_cont(h, 0.5) AS median_hrs
+FROM (SELECT experiment_id, version_id, {_HOURS} AS h FROM credited WHERE reward_time IS NOT NULL)
+GROUP BY experiment_id, version_id"""

@@ -252,3 +252,105 @@ def deduplicate_observations(log: ExperimentLog) -> tuple[DataFrame, DataFrame]:
         F.count(F.lit(1)).alias("rows_in"), F.countDistinct("id").alias("rows_out")
     ).withColumn("copies_removed", F.col("rows_in") - F.col("rows_out"))
     return unique, report
+
+
+# ------------------------------------------------------------ reference SQL
+# Independent DuckDB formulations of the jobs above, over views named like the
+# tables.  ROLE_CTES defines the log roles once; the queries build on it.
+
+ROLE_CTES_SQL = r"""
+obs AS (SELECT DISTINCT ON (id) * FROM observations),
+assign_var AS (SELECT min(id) AS vid FROM variables WHERE name = 'version'),
+reserved AS (
+  SELECT id FROM variables WHERE name IN ('UR_or_TSCONTEXTUAL', 'coef_draw', 'precesion_draw', 'version', '')),
+candidates AS (
+  SELECT experiment_id, variable_id, count(DISTINCT id) AS n FROM observations
+  WHERE policy_id IS NOT NULL AND version_id IS NOT NULL AND variable_id IS NOT NULL
+    AND variable_id IS DISTINCT FROM (SELECT vid FROM assign_var)
+  GROUP BY experiment_id, variable_id),
+inferred AS (
+  SELECT experiment_id, variable_id, n FROM (
+    SELECT *, row_number() OVER (PARTITION BY experiment_id ORDER BY n DESC, variable_id) AS rk FROM candidates)
+  WHERE rk = 1),
+assignments AS (
+  SELECT id AS assignment_id, experiment_id, learner_id, policy_id, version_id, text AS arm, timestamp AS arm_time
+  FROM obs WHERE variable_id = (SELECT vid FROM assign_var)),
+rewards AS (
+  SELECT o.id AS reward_value_id, o.experiment_id, o.learner_id, o.variable_id AS reward_variable_id,
+         o.policy_id, o.version_id, CASE WHEN isnan(o.value) THEN NULL ELSE o.value END AS reward,
+         o.timestamp AS reward_time
+  FROM obs o JOIN inferred i ON o.experiment_id = i.experiment_id AND o.variable_id = i.variable_id),
+contexts AS (
+  SELECT o.id AS context_value_id, o.experiment_id, o.learner_id, o.variable_id, v.name,
+         CASE WHEN isnan(o.value) THEN NULL ELSE o.value END AS value, o.timestamp AS context_time,
+         coalesce(o.text = 'Init Context', false) AS imputed
+  FROM obs o JOIN inferred i ON o.experiment_id = i.experiment_id
+  LEFT JOIN variables v ON v.id = o.variable_id
+  WHERE o.version_id IS NULL AND o.variable_id <> i.variable_id AND o.variable_id NOT IN (SELECT id FROM reserved)),
+names AS (SELECT DISTINCT line AS experiment FROM request_lines WHERE NOT regexp_matches(line, '^\s*$')),
+exp_ids AS (SELECT name, min(id) AS experiment_id FROM experiments GROUP BY name),
+plan AS (
+  SELECT n.experiment, e.experiment_id,
+         CASE WHEN e.experiment_id IS NOT NULL THEN (SELECT vid FROM assign_var) END AS assignment_variable_id,
+         i.variable_id AS inferred_id, v.name AS inferred_name
+  FROM names n LEFT JOIN exp_ids e ON e.name = n.experiment
+  LEFT JOIN inferred i ON i.experiment_id = e.experiment_id
+  LEFT JOIN variables v ON v.id = i.variable_id),
+plan_status AS (
+  SELECT experiment, experiment_id, assignment_variable_id,
+         CASE WHEN experiment_id IS NULL THEN 'unknown_experiment'
+              WHEN assignment_variable_id IS NULL THEN 'no_assignment_variable'
+              WHEN inferred_id IS NULL THEN 'no_reward_variable' ELSE 'ok' END AS status,
+         inferred_id, inferred_name
+  FROM plan)
+"""
+
+REWARD_CANDIDATE_COUNTS_SQL = "WITH " + ROLE_CTES_SQL + "SELECT experiment_id, variable_id, n FROM candidates"
+
+INFER_REWARD_VARIABLE_SQL = (
+    "WITH " + ROLE_CTES_SQL + "SELECT i.experiment_id, i.variable_id, i.n, v.name AS reward_name "
+    "FROM inferred i LEFT JOIN variables v ON v.id = i.variable_id"
+)
+
+EXPERIMENT_PLAN_SQL = (
+    "WITH " + ROLE_CTES_SQL + "SELECT experiment, experiment_id, assignment_variable_id, "
+    "CASE WHEN status = 'ok' THEN inferred_id END AS reward_variable_id, "
+    "CASE WHEN status = 'ok' THEN inferred_name END AS reward_name, status FROM plan_status"
+)
+
+RESERVED_VARIABLE_IDS_SQL = (
+    "SELECT id AS variable_id, name FROM variables "
+    "WHERE name IN ('UR_or_TSCONTEXTUAL', 'coef_draw', 'precesion_draw', 'version', '')"
+)
+
+ASSIGNMENT_EVENTS_SQL = (
+    "WITH " + ROLE_CTES_SQL + "SELECT a.assignment_id, a.experiment_id, a.learner_id, a.policy_id, p.name AS policy, "
+    "a.version_id, a.arm, a.arm_time FROM assignments a LEFT JOIN policies p ON p.id = a.policy_id "
+    "ORDER BY a.arm_time NULLS LAST, a.assignment_id"
+)
+
+REWARD_EVENTS_SQL = (
+    "WITH " + ROLE_CTES_SQL + "SELECT reward_value_id, experiment_id, learner_id, reward_variable_id, reward, "
+    "reward_time FROM rewards"
+)
+
+CONTEXT_EVENTS_SQL = (
+    "WITH " + ROLE_CTES_SQL + "SELECT context_value_id, experiment_id, learner_id, variable_id, name, value, "
+    "context_time, imputed FROM contexts"
+)
+
+ROW_ROLES_SQL = (
+    "WITH " + ROLE_CTES_SQL + """SELECT o.id, o.experiment_id, o.variable_id,
+  CASE WHEN o.variable_id = (SELECT vid FROM assign_var) THEN 'assignment'
+       WHEN o.variable_id = i.variable_id THEN 'reward'
+       WHEN i.variable_id IS NOT NULL AND o.version_id IS NULL AND o.variable_id NOT IN (SELECT id FROM reserved)
+         THEN 'context'
+       WHEN o.variable_id IN (SELECT id FROM reserved) THEN 'reserved'
+       ELSE 'ignored' END AS role
+FROM obs o LEFT JOIN inferred i ON i.experiment_id = o.experiment_id"""
+)
+
+DEDUPLICATE_OBSERVATIONS_SQL = (
+    "SELECT DISTINCT ON (id) id, experiment_id, learner_id, variable_id, policy_id, version_id, value, text, "
+    "timestamp FROM observations"
+)
