@@ -14,14 +14,15 @@ from armlog.plans.datasets import WITH_DATASET_SQL
 CTX_KEY = ["experiment_id", "learner_id", "variable_id"]
 
 
-def timed_contexts(log: ExperimentLog) -> DataFrame:
+def timed_contexts(log: ExperimentLog, plan: DataFrame | None = None) -> DataFrame:
     """Context rows (as in the datasets) with a learner and a time."""
-    return roles.contexts(log, roles.reward_plan(log)).where(
+    plan = plan if plan is not None else roles.reward_plan(log)
+    return roles.contexts(log, plan).where(
         F.col("learner_id").isNotNull() & F.col("context_time").isNotNull()
     )
 
 
-def current_context_state(log: ExperimentLog) -> DataFrame:
+def current_context_state(log: ExperimentLog, plan: DataFrame | None = None) -> DataFrame:
     """Latest value of every context variable per learner and experiment.
 
     A grouped max over (time, id) with map-side partial aggregation: a learner
@@ -29,7 +30,7 @@ def current_context_state(log: ExperimentLog) -> DataFrame:
     """
     latest = F.max(F.struct("context_time", "context_value_id", "value", "imputed"))
     return (
-        timed_contexts(log)
+        timed_contexts(log, plan)
         .groupBy(*CTX_KEY)
         .agg(latest.alias("__l"))
         .select(

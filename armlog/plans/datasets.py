@@ -304,6 +304,18 @@ def context_labels(long: DataFrame) -> DataFrame:
     pairing variables.
     """
     used = long.where(F.col("context_name").isNotNull()).select("experiment", "variable_id", F.col("context_name").alias("name")).distinct()
+    return _label_used(used)
+
+
+def dataset_labels(dataset: DataFrame) -> DataFrame:
+    """Context labels from a nested dataset (its contexts hold named snapshots only)."""
+    used = dataset.select("experiment", F.explode("contexts").alias("c")).select(
+        "experiment", F.col("c.variable_id").alias("variable_id"), F.col("c.name").alias("name")
+    ).distinct()
+    return _label_used(used)
+
+
+def _label_used(used: DataFrame) -> DataFrame:
     generated = used.select(
         "experiment",
         "variable_id",

@@ -12,11 +12,14 @@ with ``_`` are skipped by Spark readers of the data):
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armlog.model import NAMED_SCHEMA, OBSERVATIONS_SCHEMA, ExperimentLog
 from armlog.plans import datasets, roles
+from armlog.session import reliable_checkpoint
 from armlog.sinks.datasets import (
     LABELS_FOLDER,
     MANIFEST_FOLDER,
@@ -28,11 +31,12 @@ from armlog.sinks.datasets import (
 
 
 def _dataset_and_labels(log: ExperimentLog):
-    plan = roles.experiment_plan(log)
+    """The plan, the dataset (materialised once in the shared checkpoint folder) and its labels."""
+    plan = reliable_checkpoint(roles.experiment_plan(log))
     ok = plan.where(F.col("status") == "ok").select("experiment", "experiment_id", "reward_variable_id", "reward_name")
     parts = datasets.build(log, ok)
-    dataset = parts.dataset()
-    labels = datasets.context_labels(parts.long())
+    dataset = reliable_checkpoint(parts.dataset())
+    labels = reliable_checkpoint(datasets.dataset_labels(dataset))
     return plan, parts, dataset, labels
 
 
@@ -82,23 +86,32 @@ def resume_dataset_export(log: ExperimentLog, out_dir: str, *, stop_after: int |
     plan.write.mode("overwrite").parquet(f"{out_dir}/{PLAN_FOLDER}")
     labels.write.mode("overwrite").parquet(f"{out_dir}/{LABELS_FOLDER}")
     ok = [r["experiment"] for r in plan.where(F.col("status") == "ok").select("experiment").collect()]
-    counts = dataset.groupBy("experiment").agg(F.count(F.lit(1)).alias("rows"))
+    counts = reliable_checkpoint(dataset.groupBy("experiment").agg(F.count(F.lit(1)).alias("rows")))
     jobs = {"n": 0}
 
     class Interrupted(Exception):
         pass
 
     def committed(exps: list[str]) -> None:
-        counts.where(F.col("experiment").isin(exps)).write.mode("append").parquet(manifest)
+        entry = f"{manifest}/entry={uuid.uuid4().hex}"
+        counts.where(F.col("experiment").isin(exps)).write.mode("overwrite").parquet(entry)
         jobs["n"] += 1
         if stop_after is not None and jobs["n"] >= stop_after:
             raise Interrupted()
 
     try:
-        write_wide_csv(dataset, labels, out_dir, experiments=ok, skip=done, on_committed=committed)
+        write_wide_csv(
+            dataset,
+            labels,
+            out_dir,
+            experiments=ok,
+            skip=done,
+            on_committed=committed,
+            parallelism=1 if stop_after is not None else 8,
+        )
     except Interrupted:
         pass
-    written = spark.read.parquet(manifest) if _exists(spark, manifest) else counts.limit(0)
+    written = spark.read.parquet(manifest).drop("entry") if _exists(spark, manifest) else counts.limit(0)
     written = written.groupBy("experiment").agg(F.max("rows").alias("rows"))
     return plan.select("experiment", "status").join(written, "experiment", "left").select(
         "experiment",

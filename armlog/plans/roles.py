@@ -229,10 +229,13 @@ def context_events(log: ExperimentLog) -> DataFrame:
     return contexts(log, reward_plan(log)).dropDuplicates(["context_value_id"])
 
 
-def row_roles(log: ExperimentLog, extra: list[str] | None = None) -> DataFrame:
-    """Role of every distinct log row in its experiment's dataset (plus ``extra`` log columns)."""
+def row_roles(log: ExperimentLog, extra: list[str] | None = None, plan: DataFrame | None = None) -> DataFrame:
+    """Role of every distinct log row in its experiment's dataset (plus ``extra`` log columns).
+
+    ``plan`` (experiment_id, reward_variable_id) defaults to the plan inferred from ``log``.
+    """
     extra = list(extra or [])
-    plan = reward_plan(log).select("experiment_id", "reward_variable_id")
+    plan = (plan if plan is not None else reward_plan(log)).select("experiment_id", "reward_variable_id")
     obs = log.observations.select("id", "experiment_id", "variable_id", "version_id", *extra).dropDuplicates(["id"])
     reserved = log.is_reserved()
     role = (

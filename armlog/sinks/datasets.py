@@ -13,11 +13,13 @@ appear only when its write job commits.
 from __future__ import annotations
 
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armlog.model import BASE_COLUMNS, CONTEXT_FIELDS
+from armlog.session import reliable_checkpoint
 
 # CSV options that keep microseconds and quote fields the way common CSV readers expect.
 CSV_OPTIONS = {
@@ -78,6 +80,19 @@ def wide_columns(layout: tuple) -> list[Column]:
     return cols
 
 
+def ordered_for_export(dataset: DataFrame) -> DataFrame:
+    """The dataset range-partitioned by (experiment, assignment_id), sorted, and checkpointed.
+
+    Computed once; every per-layout write then filters it without another shuffle.
+    """
+    partitions = int(dataset.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return reliable_checkpoint(
+        dataset.repartitionByRange(partitions, "experiment", "assignment_id").sortWithinPartitions(
+            "experiment", "assignment_id"
+        )
+    )
+
+
 def write_wide_csv(
     dataset: DataFrame,
     labels: DataFrame,
@@ -86,32 +101,37 @@ def write_wide_csv(
     experiments: list[str] | None = None,
     skip: set[str] | None = None,
     on_committed=None,
+    parallelism: int = 8,
 ) -> list[str]:
     """Write one wide CSV folder per experiment of ``dataset``; return the experiments written.
 
     ``experiments`` lists every experiment to write (those without context
     labels get the nine base columns only).  ``skip`` names experiments to
-    leave alone.  ``on_committed(experiments)`` runs after each write job commits.
+    leave alone.  ``on_committed(experiments)`` runs after each write job
+    commits.  Up to ``parallelism`` layout jobs run at once; each replaces
+    only its own experiments' folders.
     """
-    spark = dataset.sparkSession
     skip = skip or set()
     layouts = label_layouts(labels)
     with_labels = {e for exps in layouts.values() for e in exps}
+    ordered = ordered_for_export(dataset)
     if experiments is None:
-        experiments = [r["experiment"] for r in dataset.select("experiment").distinct().collect()]
+        experiments = [r["experiment"] for r in ordered.select("experiment").distinct().collect()]
+    wanted = set(experiments)
     bare = [e for e in experiments if e not in with_labels]
     if bare:
         layouts[()] = layouts.get((), []) + bare
-    written: list[str] = []
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    work = []
     for layout, exps in sorted(layouts.items(), key=lambda kv: sorted(kv[1])):
-        todo = sorted(e for e in exps if e not in skip and e in set(experiments))
-        if not todo:
-            continue
-        rows = dataset.where(F.col("experiment").isin(todo))
+        todo = sorted(e for e in exps if e not in skip and e in wanted)
+        if todo:
+            work.append((layout, todo))
+
+    def write(item):
+        layout, todo = item
         out = (
-            rows.select(F.col("experiment"), *wide_columns(layout))
-            .repartitionByRange(partitions, "experiment", "assignment_id")
+            ordered.where(F.col("experiment").isin(todo))
+            .select(F.col("experiment"), *wide_columns(layout))
             .sortWithinPartitions("experiment", "assignment_id")
         )
         (
@@ -121,9 +141,18 @@ def write_wide_csv(
             .partitionBy("experiment")
             .csv(out_dir)
         )
-        written += todo
         if on_committed is not None:
             on_committed(todo)
+        return todo
+
+    written: list[str] = []
+    if parallelism <= 1:
+        for item in work:
+            written += write(item)
+    else:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            for todo in pool.map(write, work):
+                written += todo
     return written
 
 
