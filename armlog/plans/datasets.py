@@ -33,7 +33,7 @@ from armlog.model import CONTEXT_STRUCT, ExperimentLog
 from armlog.operators.asof import DEFAULT_MAX_ROWS_PER_KEY, SplitPlan, asof_join, plan_hot_key_split
 from armlog.operators.attribution import keep_last
 from armlog.plans import roles
-from armlog.session import broadcast_bounded
+from armlog.session import broadcast_bounded, reliable_checkpoint
 
 KEY = ["experiment_id", "learner_id"]
 
@@ -246,7 +246,9 @@ def build(
 ) -> DatasetParts:
     """Build all intermediate tables for the experiments of ``plan``."""
     m = prepare(log, plan, max_rows_per_key=max_rows_per_key, restrict=restrict)
-    first = first_rewards(m)
+    # One row per assignment, read by attribution, the context sweep and the
+    # base rows: materialised once so the forward sweep's shuffle runs once.
+    first = reliable_checkpoint(first_rewards(m))
     credited = attributed(m, first)
     base = base_rows(m, credited)
     snapshots = context_snapshots(m, first)
