@@ -62,7 +62,8 @@ def bootstrap_arm_means(credited: DataFrame, replicates: int = 200, level: float
     reps = (
         draws.withColumn("w", w)
         .groupBy("experiment_id", "version_id", "b")
-        .agg((F.sum(F.col("w") * F.col("s")) / F.sum(F.col("w") * F.col("n"))).alias("m"))
+        # A replicate that draws none of the arm's learners has no mean.
+        .agg(F.try_divide(F.sum(F.col("w") * F.col("s")), F.sum(F.col("w") * F.col("n"))).alias("m"))
     )
     alpha = (1.0 - level) / 2.0
     ci = reps.groupBy("experiment_id", "version_id").agg(
