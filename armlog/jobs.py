@@ -8,6 +8,8 @@ a new folder in the shared checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from armlog.model import ExperimentLog
 from armlog.plans import arms, contexts, datasets, export, models, overlap, quality, reports, roles, sampling
 from armlog.session import scratch_dir
 
+LOG = logging.getLogger("armlog")
+
 
 def load(spark: SparkSession, data_dir: str) -> ExperimentLog:
     return ExperimentLog.from_parquet(spark, data_dir)
@@ -69,10 +73,10 @@ def row_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per log id; the number of removed copies is reported in the log4j output."""
+    """One row per log id; the number of removed copies is logged (logger ``armlog``)."""
     unique, report = roles.deduplicate_observations(load(spark, data_dir))
-    removed = report.collect()[0]["copies_removed"]
-    spark.sparkContext.setJobDescription(f"deduplicate_observations removed {removed} copies")
+    r = report.collect()[0]
+    LOG.info("deduplicate_observations: %d rows in, %d out, %d copies removed", r["rows_in"], r["rows_out"], r["copies_removed"])
     return unique
 
 
@@ -302,9 +306,16 @@ def context_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ quality
 
 
-def quarantine_invalid_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct log row with the reasons it cannot take part in matching."""
-    return quality.quarantine_invalid_observations(load(spark, data_dir))
+def quarantine_invalid_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every distinct log row with the reasons it cannot take part in matching.
+
+    Writes the clean rows, the quarantined rows with their reasons and the
+    counts per reason and experiment under ``out_dir``.
+    """
+    log = load(spark, data_dir)
+    out = out_dir or scratch_dir(spark, "quarantine")
+    quality.write_quarantine(log, f"{out}/clean", f"{out}/quarantine", f"{out}/counts")
+    return quality.quarantine_invalid_observations(log)
 
 
 def orphan_reference_report(spark: SparkSession, data_dir: str) -> DataFrame:

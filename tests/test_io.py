@@ -102,3 +102,22 @@ def test_stage_log_snapshot_removes_only_copies(spark):
     assert staged.count() == log.observations.select("id").distinct().count()
     nan_in = log.observations.dropDuplicates(["id"]).where(F.isnan("value")).count()
     assert staged.where(F.isnan("value")).count() == nan_in
+
+
+def test_file_without_a_base_column_is_rejected(spark):
+    import pytest
+
+    log = make_log(spark)
+    out = tempfile.mkdtemp(prefix="armlog-io-")
+    export.export_experiment_datasets(log, out)
+    folder = os.path.join(out, "experiment=exp_b")
+    for f in os.listdir(folder):
+        path = os.path.join(folder, f)
+        if f.endswith(".csv"):
+            lines = open(path).read().splitlines()
+            lines = [",".join(x.split(",")[1:]) for x in lines]
+            open(path, "w").write("\n".join(lines) + "\n")
+        elif f.endswith(".crc"):
+            os.remove(path)
+    with pytest.raises(Exception):
+        read_wide_csv(spark, out).collect()
