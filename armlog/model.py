@@ -126,6 +126,8 @@ class ExperimentLog:
     policies: DataFrame
     request_lines: DataFrame | None = None
     conventions: Conventions = field(default_factory=Conventions)
+    # Small tables derived once from this log (the reward plan), shared by its jobs.
+    derived: dict = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str, conventions: Conventions | None = None) -> "ExperimentLog":

@@ -93,12 +93,16 @@ def infer_reward_variable(log: ExperimentLog, counts: DataFrame | None = None) -
 def reward_plan(log: ExperimentLog) -> DataFrame:
     """(experiment_id, reward_variable_id, reward_name) for every experiment with a reward.
 
-    One row per experiment, counted before it is broadcast.
+    One row per experiment, counted before it is broadcast.  Computed once per
+    ``ExperimentLog`` (the jobs of one log share it).
     """
-    plan = infer_reward_variable(log).select(
-        "experiment_id", F.col("variable_id").alias("reward_variable_id"), "reward_name"
-    )
-    return broadcast_bounded(plan)
+    cached = log.derived.get("reward_plan")
+    if cached is None:
+        plan = infer_reward_variable(log).select(
+            "experiment_id", F.col("variable_id").alias("reward_variable_id"), "reward_name"
+        )
+        cached = log.derived["reward_plan"] = broadcast_bounded(plan)
+    return cached
 
 
 # --------------------------------------------------------------------- the plan
