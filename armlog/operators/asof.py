@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from armlog.functions.expressions import epoch_micros
+from armlog.session import reliable_checkpoint
 
 # Default number of rows above which one key is split into time buckets.
 DEFAULT_MAX_ROWS_PER_KEY = 4_000_000
@@ -33,27 +34,30 @@ _T, _SIDE, _TIE, _B, _P, _C = "__t", "__side", "__tie", "__bucket", "__probe", "
 
 @dataclass(frozen=True)
 class SplitPlan:
-    """Hot keys and the time-bucket width (microseconds) used to split each."""
+    """Hot keys and the ascending time boundaries (microseconds) that cut each into buckets."""
 
     keys: tuple[str, ...]
-    table: DataFrame  # keys..., __origin, __width
+    table: DataFrame  # keys..., __bounds array<bigint>
+    max_bounds: int
 
 
 def plan_hot_key_split(
     frames: list[tuple[DataFrame, str]],
     keys: list[str],
     max_rows_per_key: int = DEFAULT_MAX_ROWS_PER_KEY,
-    sample_rows: int = 200,
+    sample_rows: int = 64,
     seed: int = 17,
 ) -> SplitPlan | None:
-    """Find keys with more than about ``max_rows_per_key`` rows and size their buckets.
+    """Find keys with more than about ``max_rows_per_key`` rows and choose their bucket boundaries.
 
     ``frames`` are (DataFrame, time column) pairs whose rows count towards a key.
     Keys are counted on a Bernoulli sample in which a key at the threshold is
-    expected to show ``sample_rows`` rows, so the plan has at most
-    (sampled rows / (sample_rows / 2)) entries whatever the input size.
-    Each hot key gets buckets of about ``max_rows_per_key`` rows over its
-    sampled time span.  Returns ``None`` when no key is hot.
+    expected to show ``sample_rows`` rows; keys showing at least half that are
+    hot, so the plan has at most 2 x (sampled rows) / ``sample_rows`` keys
+    whatever the input size.  Every ``sample_rows``-th sampled time of a hot
+    key is a bucket boundary, so buckets hold about ``max_rows_per_key`` rows
+    each even when the key's rows come in bursts.  Rows with equal times always
+    share a bucket.  Returns ``None`` when no key is hot.
     """
     fraction = min(1.0, sample_rows / float(max_rows_per_key))
     parts = [
@@ -65,35 +69,49 @@ def plan_hot_key_split(
         rows = rows.unionByName(p)
     if fraction < 1.0:
         rows = rows.sample(withReplacement=False, fraction=fraction, seed=seed)
-    stats = (
-        rows.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n"), F.min(_T).alias("lo"), F.max(_T).alias("hi"))
-        .where(F.col("n") >= F.lit(max(2, int(max_rows_per_key * fraction / 2))))
+    per_bucket = max(2, int(round(max_rows_per_key * fraction)))
+    hot = reliable_checkpoint(
+        rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= F.lit(max(2, per_bucket // 2)))
     )
-    hot = stats.select(
-        *keys,
-        F.col("lo").alias("__origin"),
-        F.greatest(
-            F.lit(1),
-            F.ceil((F.col("hi") - F.col("lo") + 1) / F.greatest(F.lit(1), F.ceil(F.col("n") / (max_rows_per_key * fraction)))),
-        ).cast("long").alias("__width"),
-    )
-    hot = hot.checkpoint(eager=True)
     if hot.limit(1).count() == 0:
         return None
-    return SplitPlan(tuple(keys), hot)
+    sampled = rows.join(F.broadcast(hot.select(*keys)), keys, "left_semi")
+    w = Window.partitionBy(*keys).orderBy(_T)
+    bounds = (
+        sampled.withColumn("__rn", F.row_number().over(w))
+        .where(F.col("__rn") % F.lit(per_bucket) == 0)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(_T)).alias("__bounds"))
+    )
+    table = reliable_checkpoint(
+        hot.select(*keys)
+        .join(bounds, keys, "left")
+        .select(*keys, F.coalesce("__bounds", F.array().cast("array<bigint>")).alias("__bounds"))
+    )
+    longest = table.agg(F.max(F.size("__bounds"))).collect()[0][0] or 0
+    return SplitPlan(tuple(keys), table, int(longest))
 
 
 def _bucketed(df: DataFrame, time_col: str, split: SplitPlan | None) -> DataFrame:
-    """Add the time bucket: NULL for keys that are not split."""
+    """Add the time bucket: the number of the key's boundaries at or before the time.
+
+    NULL for keys that are not split.  The boundary count is found by a
+    branch-free binary search, one projection per halving step.
+    """
     if split is None:
         return df.withColumn(_B, F.lit(None).cast("long"))
-    joined = df.join(F.broadcast(split.table), list(split.keys), "left")
-    bucket = F.when(
-        F.col("__width").isNotNull(),
-        F.floor((epoch_micros(time_col) - F.col("__origin")) / F.col("__width")),
-    )
-    return joined.withColumn(_B, bucket.cast("long")).drop("__origin", "__width")
+    out = df.join(F.broadcast(split.table), list(split.keys), "left").withColumn("__us", epoch_micros(time_col))
+    out = out.withColumn("__bi", F.lit(0))
+    step = 1
+    while step * 2 <= split.max_bounds:
+        step *= 2
+    while step >= 1:
+        cand = F.col("__bi") + F.lit(step)
+        ok = (cand <= F.size("__bounds")) & (F.element_at("__bounds", cand) <= F.col("__us"))
+        out = out.withColumn("__bi", F.when(F.coalesce(ok, F.lit(False)), cand).otherwise(F.col("__bi")))
+        step //= 2
+    bucket = F.when(F.col("__bounds").isNotNull(), F.col("__bi"))
+    return out.withColumn(_B, bucket.cast("long")).drop("__bounds", "__us", "__bi")
 
 
 def asof_join(

@@ -57,4 +57,19 @@ def test_split_plan_is_bounded(spark, log):
     )
     # Every hot key holds at least about half the threshold in the sample.
     assert plan.table.count() <= 2 * rows / 60 + 1
-    assert plan.table.where(F.col("__width") < 1).count() == 0
+    sizes = [r[0] for r in plan.table.select(F.size("__bounds")).collect()]
+    assert max(sizes) == plan.max_bounds and all(s >= 0 for s in sizes)
+
+
+def test_buckets_follow_bursts(spark):
+    from datetime import datetime, timedelta
+
+    from armlog.operators.asof import _bucketed
+
+    # Made-up rows: one key whose rows come in a short burst inside a long span.
+    base = datetime(2024, 1, 1)
+    times = [base] + [base + timedelta(days=200, seconds=i) for i in range(2000)] + [base + timedelta(days=300)]
+    df = spark.createDataFrame([(1, t) for t in times], "k long, t timestamp_ntz")
+    plan = plan_hot_key_split([(df, "t")], ["k"], max_rows_per_key=100, sample_rows=100)
+    counts = [r["n"] for r in _bucketed(df, "t", plan).groupBy("__bucket").agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert len(counts) >= 10 and max(counts) <= 150
