@@ -121,3 +121,12 @@ def test_file_without_a_base_column_is_rejected(spark):
             os.remove(path)
     with pytest.raises(Exception):
         read_wide_csv(spark, out).collect()
+
+
+def test_roundtrip_on_real_tables_equals_dataset(spark):
+    from armlog import jobs
+
+    data = os.path.join(data_root(), "sf0.001")
+    out = tempfile.mkdtemp(prefix="armlog-rt-")
+    back = jobs.dataset_csv_roundtrip(spark, data, out)
+    _same(back, jobs.dataset_all_experiments(spark, data))

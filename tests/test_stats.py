@@ -157,3 +157,39 @@ def test_approx_distinct_learners_within_five_percent(log):
     )
     for r in exact:
         assert abs(approx[(r["experiment_id"], r["day"])] - r["n"]) <= 0.05 * r["n"]
+
+
+def test_components_equal_union_find(log):
+    from armlog.plans import overlap, roles
+
+    pairs = (
+        roles.assignments(log)
+        .where(F.col("experiment_id").isNotNull())
+        .select("experiment_id", "learner_id")
+        .distinct()
+        .collect()
+    )
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    by_learner = {}
+    for r in pairs:
+        find(r["experiment_id"])
+        if r["learner_id"] is not None:
+            by_learner.setdefault(r["learner_id"], []).append(r["experiment_id"])
+    for exps in by_learner.values():
+        for e in exps[1:]:
+            a, b = find(exps[0]), find(e)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    groups = {}
+    for e in list(parent):
+        groups.setdefault(find(e), []).append(e)
+    want = {e: (min(g), len(g)) for g in groups.values() for e in g}
+    got = {r["experiment_id"]: (r["component"], r["size"]) for r in overlap.experiment_overlap_components(log).collect()}
+    assert got == want
