@@ -660,3 +660,41 @@ labelled AS (
 SELECT experiment, variable_id, name, label,
        row_number() OVER (PARTITION BY experiment ORDER BY label, variable_id) AS position
 FROM labelled"""
+
+DATASET_ONE_EXPERIMENT_SQL = "WITH " + roles.ROLE_CTES_SQL + r""",
+one AS (SELECT experiment, experiment_id, inferred_name AS reward_name FROM plan_status WHERE status = 'ok'
+        ORDER BY experiment_id LIMIT 1),
+rv AS (SELECT min(id) AS vid FROM variables WHERE name = (SELECT reward_name FROM one)),
+ra AS (SELECT * FROM assignments WHERE experiment_id = (SELECT experiment_id FROM one)),
+rr AS (SELECT id AS reward_value_id, learner_id, CASE WHEN isnan(value) THEN NULL ELSE value END AS reward,
+              timestamp AS reward_time
+       FROM obs WHERE experiment_id = (SELECT experiment_id FROM one) AND variable_id = (SELECT vid FROM rv)),
+rc AS (SELECT o.id AS context_value_id, o.learner_id, o.variable_id, v.name,
+              CASE WHEN isnan(o.value) THEN NULL ELSE o.value END AS value, o.timestamp AS context_time,
+              coalesce(o.text = 'Init Context', false) AS imputed
+       FROM obs o LEFT JOIN variables v ON v.id = o.variable_id
+       WHERE o.experiment_id = (SELECT experiment_id FROM one) AND o.version_id IS NULL
+         AND o.variable_id <> (SELECT vid FROM rv) AND o.variable_id NOT IN (SELECT id FROM reserved)),
+l1 AS (SELECT a.assignment_id, r.reward_value_id, r.reward, r.reward_time,
+              row_number() OVER (PARTITION BY a.assignment_id ORDER BY r.reward_time, r.reward_value_id) AS rk
+       FROM ra a JOIN rr r ON a.learner_id = r.learner_id AND r.reward_time > a.arm_time),
+f1 AS (SELECT a.*, l.reward_value_id, l.reward, l.reward_time, coalesce(l.reward_time, a.arm_time) AS anchor_time
+       FROM ra a LEFT JOIN l1 l ON l.assignment_id = a.assignment_id AND l.rk = 1),
+c1 AS (SELECT *, coalesce(reward_value_id IS NOT NULL
+                          AND assignment_id = max(assignment_id) OVER (PARTITION BY reward_value_id), false) AS won
+       FROM f1),
+s1 AS (SELECT * FROM (
+         SELECT c.assignment_id, x.variable_id, x.name, x.context_value_id, x.value, x.context_time, x.imputed,
+                row_number() OVER (PARTITION BY c.assignment_id, x.variable_id
+                                   ORDER BY x.context_time DESC, x.context_value_id DESC) AS rk
+         FROM c1 c JOIN rc x ON x.learner_id = c.learner_id AND x.context_time < c.anchor_time)
+       WHERE rk = 1 AND name IS NOT NULL),
+n1 AS (SELECT assignment_id,
+              list(struct_pack(name := name, variable_id := variable_id, value_id := context_value_id, value := value,
+                               time := context_time, imputed := imputed) ORDER BY name, variable_id) AS contexts
+       FROM s1 GROUP BY assignment_id)
+SELECT (SELECT experiment FROM one) AS experiment, c.experiment_id, c.assignment_id, c.learner_id, p.name AS policy,
+       c.arm, c.arm_time, c.reward_value_id, CASE WHEN c.won THEN (SELECT reward_name FROM one) END AS reward_name,
+       CASE WHEN c.won THEN c.reward END AS reward, CASE WHEN c.won THEN c.reward_time END AS reward_time,
+       coalesce(n.contexts, []) AS contexts
+FROM c1 c LEFT JOIN policies p ON p.id = c.policy_id LEFT JOIN n1 n ON n.assignment_id = c.assignment_id"""
