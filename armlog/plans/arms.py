@@ -313,7 +313,7 @@ def arm_reward_by_context_value(credited: DataFrame, snapshots: DataFrame) -> Da
     )
 
 
-# ------------------------------------------------------------ reference SQL
+# ----------------------------------------------------------- equivalent SQL
 
 _CV = "(SELECT *, CASE WHEN credited AND NOT isnan(reward) THEN reward END AS v FROM credited)"
 

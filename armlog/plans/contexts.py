@@ -92,7 +92,7 @@ def context_coverage(long: DataFrame) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------ reference SQL
+# ----------------------------------------------------------- equivalent SQL
 
 CURRENT_CONTEXT_STATE_SQL = WITH_DATASET_SQL + """SELECT experiment_id, learner_id, variable_id, context_value_id,
   value, context_time, imputed

@@ -511,7 +511,7 @@ def wide_dataset(parts: DatasetParts, experiment: str | None = None) -> DataFram
     return out.select(*cols)
 
 
-# ------------------------------------------------------------ reference SQL
+# ----------------------------------------------------------- equivalent SQL
 # Brute-force formulations: every strictly later reward (earlier context) of
 # the learner, ranked, as the definition states; the sweep above must agree.
 

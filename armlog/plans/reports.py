@@ -112,7 +112,7 @@ def approx_latency(credited: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------ reference SQL
+# ----------------------------------------------------------- equivalent SQL
 
 
 _HOURS = "date_diff('microsecond', arm_time, reward_time) / 3.6e9"

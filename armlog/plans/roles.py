@@ -261,7 +261,7 @@ def deduplicate_observations(log: ExperimentLog) -> tuple[DataFrame, DataFrame]:
     return unique, report
 
 
-# ------------------------------------------------------------ reference SQL
+# ----------------------------------------------------------- equivalent SQL
 # Independent DuckDB formulations of the jobs above, over views named like the
 # tables.  ROLE_CTES defines the log roles once; the queries build on it.
 

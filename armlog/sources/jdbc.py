@@ -19,13 +19,17 @@ from armlog.model import NAMED_SCHEMA, OBSERVATIONS_SCHEMA, ExperimentLog
 
 @dataclass(frozen=True)
 class SourceTables:
-    """Source table names and the source name of every log column that differs."""
+    """Source table names and the source name of every log column that differs.
 
-    observations: str = "engine_value"
-    experiments: str = "engine_mooclet"
-    variables: str = "engine_variable"
-    policies: str = "engine_policy"
-    columns: dict = field(default_factory=lambda: {"experiment_id": "mooclet_id"})
+    For example ``SourceTables(observations="app_value", columns={"experiment_id": "study_id"})``
+    for a source whose log table and experiment column are named differently.
+    """
+
+    observations: str = "observations"
+    experiments: str = "experiments"
+    variables: str = "variables"
+    policies: str = "policies"
+    columns: dict = field(default_factory=dict)
 
 
 def _read(spark: SparkSession, url: str, query: str, props: dict) -> DataFrame:
