@@ -51,6 +51,7 @@ def test_ids_written_with_fraction_are_read(spark):
         for f in os.listdir(folder)
         if f.endswith(".csv") and len(open(os.path.join(folder, f)).read().splitlines()) > 1
     )
+    # The exported file is altered on purpose: ids spelled with a fraction, as other writers do.
     text = open(part).read().splitlines()
     text[1] = text[1].replace("23,1,", "23.0,1.0,", 1)
     open(part, "w").write("\n".join(text) + "\n")
@@ -111,6 +112,7 @@ def test_file_without_a_base_column_is_rejected(spark):
     out = tempfile.mkdtemp(prefix="armlog-io-")
     export.export_experiment_datasets(log, out)
     folder = os.path.join(out, "experiment=exp_b")
+    # The exported files are corrupted on purpose: the first column is cut off.
     for f in os.listdir(folder):
         path = os.path.join(folder, f)
         if f.endswith(".csv"):

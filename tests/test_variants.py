@@ -1,4 +1,7 @@
-"""Small variants of the hand-built log, one per edge rule."""
+"""Small variants of the hand-built log, one per edge rule.
+
+Every row here is made up for the tests.
+"""
 
 from __future__ import annotations
 
