@@ -7,6 +7,8 @@ learner, say) plus small global tables (the reward plan).  The engine keeps:
                   (a hash of the key), written once per batch;
 * ``result/``   - the maintained table, partitioned by ``bucket``;
 * ``batches/``  - one marker per merged batch id;
+* ``deltas/``   - per batch, the counts of the ids it added, from which the
+                  global table (the reward plan) is derived;
 * ``globals/``  - the last global table, to detect changes that touch every key.
 
 Merging a batch stores its rows, recomputes the result of the buckets its
@@ -45,16 +47,21 @@ class BucketedTable:
     """A result table maintained by recomputing the buckets touched by each batch.
 
     ``bucket_of(df)`` maps log rows (and result rows) to a bucket column
-    expression; ``compute(rows, all_rows)`` builds result rows from the stored
-    log rows of some buckets, with all stored rows available for global tables;
-    ``globals_of(all_rows)`` (optional) is a small table whose change forces a
-    full recomputation.
+    expression.  ``compute(rows, plan)`` builds result rows from the stored
+    log rows of some buckets and the current global table.  The global table
+    comes from counts kept incrementally: ``counts_of(new_rows)`` counts the
+    rows of a batch whose ids were not stored before (rows sharing an id are
+    copies, so they share a bucket), the counts are added to the stored ones,
+    and ``plan_of(counts)`` turns them into the global table.  When the global
+    table changes, every bucket is recomputed.
     """
 
     state_dir: str
     bucket_of: Callable[[DataFrame], Column]
     compute: Callable[[DataFrame, DataFrame], DataFrame]
-    globals_of: Callable[[DataFrame], DataFrame] | None = None
+    counts_of: Callable[[DataFrame], DataFrame]
+    plan_of: Callable[[DataFrame], DataFrame]
+    count_keys: tuple[str, ...] = ("experiment_id", "variable_id")
 
     def _marker(self, batch_id: int) -> str:
         return f"{self.state_dir}/batches/batch_id={int(batch_id)}"
@@ -62,6 +69,20 @@ class BucketedTable:
     def merged(self, spark: SparkSession, batch_id: int) -> bool:
         return path_exists(spark, self._marker(batch_id))
 
+    def _counts(self, spark: SparkSession, tagged: DataFrame, touched: list[int], batch_id: int) -> DataFrame:
+        """All counts so far: one delta per batch, from the ids that batch added.
+
+        The delta of a batch is written under its own id, so a batch replayed
+        after a failure replaces its delta instead of adding it twice.
+        """
+        earlier = spark.read.parquet(f"{self.state_dir}/log").where(
+            F.col("bucket").isin(touched) & (F.col("batch") != F.lit(int(batch_id)))
+        )
+        new_rows = tagged.join(earlier.select("bucket", "id"), ["bucket", "id"], "left_anti").drop("bucket")
+        deltas = f"{self.state_dir}/deltas"
+        self.counts_of(new_rows).write.mode("overwrite").parquet(f"{deltas}/batch={int(batch_id)}")
+        return spark.read.parquet(deltas).groupBy(*self.count_keys).agg(F.sum("n").alias("n"))
+
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch of log rows; a batch id merged before is skipped."""
         spark = batch.sparkSession
@@ -69,21 +90,20 @@ class BucketedTable:
             return
         tagged = batch.withColumn("bucket", self.bucket_of(batch))
         tagged.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.state_dir}/log/batch={int(batch_id)}")
+        tagged = spark.read.parquet(f"{self.state_dir}/log/batch={int(batch_id)}")
         # Bucket numbers are small integers (at most the bucket count), so they are listed on the driver.
         touched = sorted(r["bucket"] for r in tagged.select("bucket").distinct().collect())
-        stored = spark.read.parquet(f"{self.state_dir}/log").drop("batch")
-        if self.globals_of is not None:
-            new_globals = self.globals_of(stored.drop("bucket"))
-            gpath = f"{self.state_dir}/globals"
-            changed = True
-            if path_exists(spark, gpath):
-                old = spark.read.parquet(gpath)
-                changed = new_globals.exceptAll(old).limit(1).count() > 0 or old.exceptAll(new_globals).limit(1).count() > 0
-            if changed and path_exists(spark, f"{self.state_dir}/result"):
+        counts = self._counts(spark, tagged, touched, batch_id)
+        plan = self.plan_of(counts)
+        gpath = f"{self.state_dir}/globals"
+        if path_exists(spark, gpath) and path_exists(spark, f"{self.state_dir}/result"):
+            old = spark.read.parquet(gpath)
+            changed = plan.exceptAll(old).limit(1).count() > 0 or old.exceptAll(plan).limit(1).count() > 0
+            if changed:
                 touched = None
-            new_globals.write.mode("overwrite").parquet(gpath + "_next")
+        stored = spark.read.parquet(f"{self.state_dir}/log").drop("batch")
         rows = stored if touched is None else stored.where(F.col("bucket").isin(touched))
-        result = self.compute(rows.drop("bucket"), stored.drop("bucket"))
+        result = self.compute(rows.drop("bucket"), plan)
         result = result.withColumn("bucket", self.bucket_of(result))
         (
             result.write.mode("overwrite")
@@ -91,8 +111,9 @@ class BucketedTable:
             .partitionBy("bucket")
             .parquet(f"{self.state_dir}/result")
         )
-        if self.globals_of is not None:
-            spark.read.parquet(f"{self.state_dir}/globals_next").write.mode("overwrite").parquet(f"{self.state_dir}/globals")
+        # The plan is committed after the result, then the batch marker.
+        plan.write.mode("overwrite").parquet(gpath + "_next")
+        spark.read.parquet(gpath + "_next").write.mode("overwrite").parquet(gpath)
         spark.createDataFrame([(int(batch_id),)], "batch_id bigint").write.mode("overwrite").parquet(self._marker(batch_id))
 
     def read(self, spark: SparkSession) -> DataFrame:

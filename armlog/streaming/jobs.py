@@ -18,42 +18,48 @@ from armlog.streaming.engine import BucketedTable, hash_bucket, path_exists, run
 DEFAULT_BUCKETS = 64
 
 
-def _reward_globals(log: ExperimentLog):
-    def globals_of(all_rows: DataFrame) -> DataFrame:
-        return roles.infer_reward_variable(log.with_observations(all_rows)).select("experiment_id", "variable_id")
+def _candidate_counts(log: ExperimentLog):
+    def counts_of(new_rows: DataFrame) -> DataFrame:
+        return roles.reward_candidate_counts(log.with_observations(new_rows))
 
-    return globals_of
+    return counts_of
 
 
-def _plan_from(log: ExperimentLog, all_rows: DataFrame) -> DataFrame:
-    return roles.infer_reward_variable(log.with_observations(all_rows)).select(
-        "experiment_id", F.col("variable_id").alias("reward_variable_id"), "reward_name"
-    )
+def _plan_of(log: ExperimentLog):
+    def plan_of(counts: DataFrame) -> DataFrame:
+        return roles.infer_reward_variable(log, counts=counts).select(
+            "experiment_id", F.col("variable_id").alias("reward_variable_id"), "reward_name"
+        )
+
+    return plan_of
+
+
+def _table(log: ExperimentLog, state_dir: str, bucket, compute) -> BucketedTable:
+    return BucketedTable(state_dir, bucket, compute, _candidate_counts(log), _plan_of(log))
 
 
 def dataset_table(log: ExperimentLog, state_dir: str, buckets: int = DEFAULT_BUCKETS) -> BucketedTable:
     """The requested experiments' datasets, kept current by experiment and learner."""
 
-    def compute(rows: DataFrame, all_rows: DataFrame) -> DataFrame:
-        full = log.with_observations(all_rows)
-        plan = roles.experiment_plan(full, rewards=_plan_from(log, all_rows))
+    def compute(rows: DataFrame, rewards: DataFrame) -> DataFrame:
+        plan = roles.experiment_plan(log, rewards=rewards)
         ok = plan.where(F.col("status") == "ok").select("experiment", "experiment_id", "reward_variable_id", "reward_name")
         return datasets.build(log.with_observations(rows), ok).dataset()
 
-    return BucketedTable(state_dir, hash_bucket("experiment_id", "learner_id", buckets=buckets), compute, _reward_globals(log))
+    return _table(log, state_dir, hash_bucket("experiment_id", "learner_id", buckets=buckets), compute)
 
 
 def first_reward_table(log: ExperimentLog, state_dir: str, buckets: int = DEFAULT_BUCKETS) -> BucketedTable:
     """Every assignment's first later reward with last-touch credit."""
 
-    def compute(rows: DataFrame, all_rows: DataFrame) -> DataFrame:
-        parts = datasets.build(log.with_observations(rows), _plan_from(log, all_rows))
+    def compute(rows: DataFrame, rewards: DataFrame) -> DataFrame:
+        parts = datasets.build(log.with_observations(rows), rewards)
         return parts.credited.select(
             "assignment_id", "experiment_id", "learner_id", "arm_time", "reward_value_id", "reward", "reward_time",
             "anchor_time", "credited",
         )
 
-    return BucketedTable(state_dir, hash_bucket("experiment_id", "learner_id", buckets=buckets), compute, _reward_globals(log))
+    return _table(log, state_dir, hash_bucket("experiment_id", "learner_id", buckets=buckets), compute)
 
 
 def context_state_table(log: ExperimentLog, state_dir: str, buckets: int = DEFAULT_BUCKETS) -> BucketedTable:
@@ -63,10 +69,10 @@ def context_state_table(log: ExperimentLog, state_dir: str, buckets: int = DEFAU
     is recomputed from all rows of the learner, newest time (then id) winning.
     """
 
-    def compute(rows: DataFrame, all_rows: DataFrame) -> DataFrame:
-        return contexts.current_context_state(log.with_observations(rows), _plan_from(log, all_rows))
+    def compute(rows: DataFrame, rewards: DataFrame) -> DataFrame:
+        return contexts.current_context_state(log.with_observations(rows), rewards)
 
-    return BucketedTable(state_dir, hash_bucket("experiment_id", "learner_id", buckets=buckets), compute, _reward_globals(log))
+    return _table(log, state_dir, hash_bucket("experiment_id", "learner_id", buckets=buckets), compute)
 
 
 def daily_volume_table(log: ExperimentLog, state_dir: str, buckets: int = DEFAULT_BUCKETS) -> BucketedTable:
@@ -76,16 +82,19 @@ def daily_volume_table(log: ExperimentLog, state_dir: str, buckets: int = DEFAUL
         day = F.col("day") if "day" in df.columns else day_of("timestamp")
         return F.pmod(F.xxhash64(F.col("experiment_id"), day), F.lit(buckets)).cast("int")
 
-    def compute(rows: DataFrame, all_rows: DataFrame) -> DataFrame:
-        return quality.daily_log_volume(log.with_observations(rows), _plan_from(log, all_rows))
+    def compute(rows: DataFrame, rewards: DataFrame) -> DataFrame:
+        return quality.daily_log_volume(log.with_observations(rows), rewards)
 
-    return BucketedTable(state_dir, bucket, compute, _reward_globals(log))
+    return _table(log, state_dir, bucket, compute)
 
 
 # ---------------------------------------------------------------- quarantine
 
 
-def quarantine_batch(log: ExperimentLog, state_dir: str, batch: DataFrame, batch_id: int, buckets: int = DEFAULT_BUCKETS) -> None:
+ID_BLOCK = 1 << 26
+
+
+def quarantine_batch(log: ExperimentLog, state_dir: str, batch: DataFrame, batch_id: int, id_block: int = ID_BLOCK) -> None:
     """Validate one batch and append its new ids to the clean or the quarantine table.
 
     Ids seen in earlier batches are dropped (they were written then), so each
@@ -95,17 +104,24 @@ def quarantine_batch(log: ExperimentLog, state_dir: str, batch: DataFrame, batch
     marker = f"{state_dir}/batches/batch_id={int(batch_id)}"
     if path_exists(spark, marker):
         return
-    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
-    rows = distinct_rows(batch).withColumn("bucket", bucket)
+    # Ids rise with insertion order, so a batch touches few blocks of ids and
+    # only those blocks of the seen ids are read.
+    block = F.floor(F.col("id") / F.lit(id_block)).cast("long")
+    rows = distinct_rows(batch).withColumn("block", block)
     seen_path = f"{state_dir}/ids"
     if path_exists(spark, seen_path):
-        seen = spark.read.parquet(seen_path).where(F.col("batch") != F.lit(int(batch_id))).select("bucket", "id")
-        rows = rows.join(seen, ["bucket", "id"], "left_anti")
-    rows = rows.drop("bucket")
+        touched = [r["block"] for r in rows.select("block").distinct().collect()]
+        seen = (
+            spark.read.parquet(seen_path)
+            .where(F.col("block").isin(touched) & (F.col("batch") != F.lit(int(batch_id))))
+            .select("block", "id")
+        )
+        rows = rows.join(seen, ["block", "id"], "left_anti")
+    rows = rows.drop("block")
     checked = quality.validate(log.with_observations(rows))
-    checked.select("id", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int").alias("bucket")).write.mode(
-        "overwrite"
-    ).partitionBy("bucket").parquet(f"{seen_path}/batch={int(batch_id)}")
+    checked.select("id", block.alias("block")).write.mode("overwrite").partitionBy("block").parquet(
+        f"{seen_path}/batch={int(batch_id)}"
+    )
     checked.where(~F.col("quarantined")).drop("reasons", "quarantined").write.mode("overwrite").parquet(
         f"{state_dir}/clean/batch={int(batch_id)}"
     )
