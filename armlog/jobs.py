@@ -315,7 +315,11 @@ def quarantine_invalid_observations(spark: SparkSession, data_dir: str, out_dir:
     log = load(spark, data_dir)
     out = out_dir or scratch_dir(spark, "quarantine")
     quality.write_quarantine(log, f"{out}/clean", f"{out}/quarantine", f"{out}/counts")
-    return quality.quarantine_invalid_observations(log)
+    clean = spark.read.parquet(f"{out}/clean").select(
+        "id", "experiment_id", F.array().cast("array<string>").alias("reasons"), F.lit(False).alias("quarantined")
+    )
+    held = spark.read.parquet(f"{out}/quarantine").select("id", "experiment_id", "reasons", "quarantined")
+    return clean.unionByName(held)
 
 
 def orphan_reference_report(spark: SparkSession, data_dir: str) -> DataFrame:
