@@ -153,6 +153,18 @@ def write_wide_csv(
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             for todo in pool.map(write, work):
                 written += todo
+    # Experiments without any row still get their folder, holding the header only.
+    present = {r["experiment"] for r in ordered.select("experiment").distinct().collect()}
+    empty = sorted(e for e in wanted if e not in present and e not in skip)
+    if empty:
+        spark = dataset.sparkSession
+        header_only = spark.createDataFrame([], ordered.select(*wide_columns(())).schema)
+        escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+        for e in empty:
+            header_only.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{out_dir}/experiment={escape(e)}")
+            if on_committed is not None:
+                on_committed([e])
+            written.append(e)
     return written
 
 
