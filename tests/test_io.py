@@ -132,3 +132,17 @@ def test_roundtrip_on_real_tables_equals_dataset(spark):
     out = tempfile.mkdtemp(prefix="armlog-rt-")
     back = jobs.dataset_csv_roundtrip(spark, data, out)
     _same(back, jobs.dataset_all_experiments(spark, data))
+
+
+def test_requested_experiment_without_rows_gets_header_only_folder(spark):
+    from golden import EXPERIMENTS
+
+    # Made-up experiment with a reward candidate but no assignment.
+    rows = log_rows() + [(90, 5, 1, 10, 1, 1, 1.0, None, None)]
+    log = make_log(spark, rows, experiments=list(EXPERIMENTS) + [(5, "exp_e")], requested=["exp_a", "exp_e"])
+    out = tempfile.mkdtemp(prefix="armlog-io-")
+    export.export_experiment_datasets(log, out)
+    folder = os.path.join(out, "experiment=exp_e")
+    files = [f for f in os.listdir(folder) if f.endswith(".csv")]
+    assert files and all(len(open(os.path.join(folder, f)).read().splitlines()) == 1 for f in files)
+    assert read_wide_csv(spark, out).where(F.col("experiment") == "exp_e").count() == 0
