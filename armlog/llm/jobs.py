@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armlog.llm import decontamination, extraction, language, perplexity, quality
+from armlog.llm import decontamination, extraction, language, near_duplicates, perplexity, quality
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,3 +65,8 @@ def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extraction.extract(_table(spark, data_dir, "pages"), ["page_id", "url"])
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents, linked at a similarity of 0.75 on five-word shingles."""
+    return near_duplicates.similar_groups(_table(spark, data_dir, "documents"))

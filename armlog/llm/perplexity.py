@@ -55,9 +55,9 @@ def _file_of(hashes: np.ndarray, files: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(files) >> np.uint64(32)).astype(np.int64)
 
 
-def _tokens(texts: pa.Array, slice_bytes: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """(first text, previous word, word, starts): every text's words and then its end."""
-    for w in words(texts, SPACED, slice_bytes):
+    for w in words(texts, SPACED):
         starts = w.starts + np.arange(len(w) + 1)
         token = np.full(len(w.hashes) + len(w), END)
         inside = np.ones(len(token), bool)
@@ -122,35 +122,26 @@ def _url(path: str) -> str:
     return path if "://" in path else "file://" + path.removeprefix("file:")
 
 
-def train(docs: DataFrame, text: str = "text", slice_bytes: int = 24 << 20) -> PairModel:
+def train(docs: DataFrame, text: str = "text", summed_tokens: int = 2_500_000) -> PairModel:
     """Count the pairs of all rows of ``docs``; a null text counts as an empty one.
 
-    The pairs of each few megabytes of text are summed before they are shuffled, and
-    partitions own ranges of hashed pairs, so a frequent word's pairs are spread out.
+    Each task sums the pairs of ``summed_tokens`` tokens at a time before they are
+    shuffled, and partitions own ranges of hashed pairs, so a frequent word's pairs are spread out.
     """
     spark = docs.sparkSession
     files = max(4, int(spark.conf.get("spark.sql.shuffle.partitions")))
     folder = _url(scratch_dir(spark, "pair-model"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
-            for _, before, token, _ in _tokens(batch["text"], slice_bytes):
-                order = np.argsort(_pair(before, token))
-                before, token = before[order], token[order]
-                new = np.append(True, (before[1:] != before[:-1]) | (token[1:] != token[:-1]))
-                at = np.flatnonzero(new)
-                n = np.diff(np.append(at, len(token))).astype(np.uint32)
-                before, token = before[at], token[at]
-                cuts = np.searchsorted(_file_of(_pair(before, token), files), np.arange(files + 1))
-                rows = []
-                for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
-                    if b > a:
-                        by_word = np.argsort(before[a:b])
-                        rows.append([k, *(_packed(x[a:b][by_word]) for x in (before, token, n))])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), _PACKED, strict=True)],
-                    names=["file", "before", "token", "n"],
-                )
+            for _, before, token, _ in _tokens(batch["text"]):
+                waiting.append((before, token))
+                if sum(len(x) for x, _ in waiting) >= summed_tokens:
+                    yield _counted(waiting, files)
+                    waiting = []
+        if waiting:
+            yield _counted(waiting, files)
 
     def combine(key: tuple, table: pa.Table) -> pa.Table:
         before, token = (_unpacked(table[c].to_pylist(), "u8") for c in ("before", "token"))
@@ -209,6 +200,25 @@ def train(docs: DataFrame, text: str = "text", slice_bytes: int = 24 << 20) -> P
     return PairModel(folder, files, total["tokens"], total["words"], total["pairs"], of_pairs, of_words, unseen)
 
 
+def _counted(found: list[tuple[np.ndarray, np.ndarray]], files: int) -> pa.RecordBatch:
+    """Distinct pairs and how often they occur, one packed row per file."""
+    before, token = (np.concatenate(x) for x in zip(*found, strict=True))
+    found.clear()
+    order = np.argsort(_pair(before, token))
+    before, token = before[order], token[order]
+    at = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (token[1:] != token[:-1])))
+    n = np.diff(np.append(at, len(token))).astype(np.uint32)
+    before, token = before[at], token[at]
+    cuts = np.searchsorted(_file_of(_pair(before, token), files), np.arange(files + 1))
+    rows = []
+    for k in np.flatnonzero(np.diff(cuts)).tolist():
+        here = slice(cuts[k], cuts[k + 1])
+        by_word = np.argsort(before[here])
+        rows.append([k, *(_packed(x[here][by_word]) for x in (before, token, n))])
+    columns = [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), _PACKED, strict=True)]
+    return pa.RecordBatch.from_arrays(columns, names=["file", "before", "token", "n"])
+
+
 _PACKED = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
 _STATISTICS = ["word", "n", "follows", "leads", "once1", "once2", "once3", "pairs1", "pairs2", "pairs3", "pairs4"]
 
@@ -240,7 +250,7 @@ def _discounted(n: np.ndarray, by: tuple[float, ...]) -> np.ndarray:
     return np.maximum(n - np.array([0.0, *by])[np.minimum(n, 3).astype(np.int64)], 0)
 
 
-def score(docs: DataFrame, model: PairModel, keep: list[str], text: str = "text", slice_bytes: int = 24 << 20) -> DataFrame:
+def score(docs: DataFrame, model: PairModel, keep: list[str], text: str = "text") -> DataFrame:
     """Add token counts and log10 probabilities of the whole texts to the kept columns.
 
     ``base_score`` is the add-one unigram score, ``score`` the pair model's.  A null or
@@ -254,7 +264,7 @@ def score(docs: DataFrame, model: PairModel, keep: list[str], text: str = "text"
         def compute(batch: pa.RecordBatch) -> list:
             counts = [np.zeros(batch.num_rows, np.int64) for _ in range(2)]
             scores = [np.zeros(batch.num_rows) for _ in range(2)]
-            for first, before, token, starts in _tokens(batch[text], slice_bytes):
+            for first, before, token, starts in _tokens(batch[text]):
                 distinct, where = np.unique(mix(np.append(token, START)), return_inverse=True)
                 word = known_words(distinct)
                 here, where_before = where[:-1], np.append(where[-1], where[:-2])
