@@ -52,3 +52,28 @@ def sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     if len(full):
         out[full] = np.add.reduceat(values, starts[full], axis=0)
     return out
+
+
+def whole_groups(found: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Rows sorted by ``keys``, cut only between groups, with the places where groups start and the end.
+
+    The memory of one group is needed at a time, whatever the batches' size.
+    """
+
+    def starts(batch: pa.RecordBatch) -> np.ndarray:
+        new = np.ones(batch.num_rows, bool)
+        same = [batch[c].to_numpy(zero_copy_only=False) for c in keys]
+        new[1:] = np.any([x[1:] != x[:-1] for x in same], axis=0)
+        return np.flatnonzero(new)
+
+    held: list[pa.RecordBatch] = []
+    for batch in found:
+        if not batch.num_rows:
+            continue
+        together = pa.concat_batches([*held, batch])
+        at = starts(together)
+        if at[-1]:
+            yield together.slice(0, at[-1]), at
+        held = [together.slice(at[-1])]
+    if held:
+        yield held[0], np.array([0, held[0].num_rows])

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armlog.llm import decontamination, extraction, language, near_duplicates, perplexity, quality
+from armlog.llm import (
+    decontamination,
+    extraction,
+    language,
+    near_duplicates,
+    near_vectors,
+    perplexity,
+    quality,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,3 +78,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents, linked at a similarity of 0.75 on five-word shingles."""
     return near_duplicates.similar_groups(_table(spark, data_dir, "documents"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate embeddings, linked at a cosine of 0.9."""
+    return near_vectors.link_vectors(_table(spark, data_dir, "embeddings"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from armlog.llm.batches import derive, sums
+from armlog.llm.batches import derive, sums, whole_groups
 from armlog.llm.components import components, stored
 from armlog.llm.words import SPACED, mix, shingles, words
 
@@ -143,23 +143,23 @@ def _proposals(n: np.ndarray, bits: np.ndarray, group: np.ndarray, threshold: fl
     return np.concatenate(out)
 
 
-def _candidates(cells: DataFrame, threshold: float, connect: bool) -> DataFrame:
-    """Pairs of ids from each cell's (id, n, bits, group) entries."""
-
-    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.zeros((0, 2), np.int64)]
-            for cell in batch["texts"]:
-                texts = cell.values
-                ids, n, group = (texts.field(c).to_numpy() for c in ("id", "n", "group"))
-                order = np.lexsort((ids, n))
-                bits = np.stack([np.frombuffer(x, np.uint64) for x in texts.field("bits").to_pylist()])
-                pairs = _proposals(n[order], bits[order], group[order], threshold, connect)
-                found.append(np.sort(ids[order][pairs], axis=1))
-            a, b = np.unique(np.concatenate(found), axis=0).T
+def _candidates(found: DataFrame, cell: list[str], threshold: float, connect: bool) -> DataFrame:
+    """Pairs of ids from the rows (cell, id, n, bits, group) of each cell."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, starts in whole_groups(batches, cell):
+            ids, n, group = (batch[c].to_numpy() for c in ("id", "n", "group"))
+            bits = np.frombuffer(b"".join(batch["bits"].to_pylist()), np.uint64).reshape(len(ids), -1)
+            out = [np.zeros((0, 2), np.int64)]
+            for a, b in zip(starts, starts[1:], strict=False):
+                if b - a > 1:
+                    at = a + np.lexsort((ids[a:b], n[a:b]))
+                    out.append(np.sort(ids[at][_proposals(n[at], bits[at], group[at], threshold, connect)], axis=1))
+            a, b = np.unique(np.concatenate(out), axis=0).T
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
-    return cells.select("texts").mapInArrow(start, "a long, b long").where("a <> b").distinct()
+    rows = found.select(*cell, "id", "n", "bits", "group").repartition(*cell).sortWithinPartitions(*cell)
+    return rows.mapInArrow(run, "a long, b long").where("a <> b").distinct()
 
 
 def _links(pairs: DataFrame, docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
@@ -211,10 +211,8 @@ def similar_groups(
 
     parts = F.ceil(F.col("size") / cell_size)
     part = F.pmod(F.xxhash64("id", "band"), parts)
-    entry = F.struct("id", "n", "bits", "group").alias("entry")
     found = posts.withColumn("cell", part).join(entries.withColumn("group", F.col("id")), "id")
-    cells = found.groupBy("band", "cell").agg(F.collect_list(entry).alias("texts")).where(F.size("texts") > 1)
-    pairs = stored(_candidates(cells, threshold=percent / 100, connect=True), "pairs")
+    pairs = stored(_candidates(found, ["band", "cell"], threshold=percent / 100, connect=True), "pairs")
     links = _links(pairs, docs, key, text, width, percent)
     # Texts that share a key through their copies belong together.
     same = member.groupBy("id").agg(F.min("text_id").alias("a"), F.max("text_id").alias("b")).where("a < b")
@@ -229,9 +227,8 @@ def similar_groups(
     found = labelled.join(mixed.select("band"), "band", "left_semi").select("*", part.alias("part"), other)
     found = found.withColumns({"cell": F.least("part", "other"), "cell2": F.greatest("part", "other")})
     found = found.select("band", "cell", "cell2", "id", "group").join(entries, "id")
-    cells = found.groupBy("band", "cell", "cell2").agg(F.collect_list(entry).alias("texts"))
-    cells = cells.where(F.size("texts") > 1)
-    more = _candidates(cells, threshold=percent / 100, connect=False).join(pairs, ["a", "b"], "left_anti")
+    more = _candidates(found, ["band", "cell", "cell2"], threshold=percent / 100, connect=False)
+    more = more.join(pairs, ["a", "b"], "left_anti")
     more = _links(stored(more, "pairs"), docs, key, text, width, percent)
     final = components(groups.where("node <> component").toDF("a", "b").union(more))
 
