@@ -13,6 +13,7 @@ from armlog.llm import (
     near_vectors,
     perplexity,
     quality,
+    secrets,
 )
 
 
@@ -83,3 +84,16 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate embeddings, linked at a cosine of 0.9."""
     return near_vectors.link_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts of the basic kinds, and the places of all kinds."""
+    found = secrets.find(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    basic = F.filter("secrets", lambda x: x["rank"] < len(secrets.BASE))
+    kinds = F.transform("secrets", lambda x: x["kind"])
+    counts = [
+        (F.size("secrets") - F.size(F.array_remove(kinds, rule.kind))).cast("long").alias(f"n_{rule.kind}")
+        for rule in secrets.BASE
+    ]
+    base = F.sha2(secrets.listed(basic), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, base, secrets.listed(F.col("secrets")).alias("spans"))
