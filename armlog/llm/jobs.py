@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from armlog.llm import (
     near_duplicates,
     near_vectors,
     perplexity,
+    pieces,
     quality,
     secrets,
 )
@@ -97,3 +100,23 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     base = F.sha2(secrets.listed(basic), 256).alias("base_sha256")
     return found.select("doc_id", *counts, base, secrets.listed(F.col("secrets")).alias("spans"))
+
+
+def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
+    """Every document's piece ids, and whether decoding them gives its text again.
+
+    ``model`` is the path of a SentencePiece byte-pair model, by default the one in the
+    folder that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    known = pieces.load(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = pieces.encode(docs, pieces.prepare(docs, known), ["doc_id", "text"])
+    found = pieces.decode(encoded, known, ["doc_id", "text", "piece_ids"])
+    plain = F.coalesce(F.replace("text", F.lit(pieces.BLANK), F.lit(" ")), F.lit(""))
+    return found.select(
+        "doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", (F.col("decoded") == plain).alias("restored")
+    )
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids."""
+    return encode_documents(_table(spark, data_dir, "documents"))

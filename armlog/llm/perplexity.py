@@ -9,21 +9,18 @@ process and may be larger than a worker's memory.
 
 from __future__ import annotations
 
-import os
-import tempfile
-import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armlog.llm.batches import derive, sums
+from armlog.llm.hash_files import HashFiles, file_of, new_folder, store
 from armlog.llm.words import SPACED, mix, words
-from armlog.session import reliable_checkpoint, scratch_dir
+from armlog.session import reliable_checkpoint
 
 # Words are known by the upper 48 bits of their hash; two stand for the ends of a text.
 _SHIFT = np.uint64(16)
@@ -50,11 +47,6 @@ def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return mix(a * np.uint64(0x9E3779B97F4A7C15) + b)
 
 
-def _file_of(hashes: np.ndarray, files: int) -> np.ndarray:
-    """Files own equal ranges of the upper 32 bits, so sorted hashes have sorted file numbers."""
-    return ((hashes >> np.uint64(32)) * np.uint64(files) >> np.uint64(32)).astype(np.int64)
-
-
 def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """(first text, previous word, word, starts): every text's words and then its end."""
     for w in words(texts, SPACED):
@@ -87,30 +79,6 @@ def _totals(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.add.reduceat(n, first) if len(first) else n
 
 
-def _store(folder: str, name: str, values: np.ndarray) -> None:
-    """Write one file whole: a repeated task replaces it by the same bytes."""
-    store, path = fs.FileSystem.from_uri(folder)
-    store.create_dir(path, recursive=True)
-    part = f"{path}/.{name}-{uuid.uuid4().hex}"
-    with store.open_output_stream(part) as out:
-        out.write(values.tobytes())
-    store.move(part, f"{path}/{name}")
-
-
-def _mapped(folder: str, name: str, dtype: np.dtype) -> np.ndarray:
-    """A file of sorted records, mapped into memory; fetched first if its store isn't mounted."""
-    store, path = fs.FileSystem.from_uri(f"{folder}/{name}")
-    if store.get_file_info(path).size in (None, 0):
-        return np.zeros(0, dtype)
-    if store.type_name == "local":
-        return np.memmap(path, dtype, "r")
-    with tempfile.TemporaryFile() as copy, store.open_input_stream(path) as source:
-        while block := source.read(1 << 24):
-            copy.write(block)
-        copy.flush()
-        return np.memmap(copy, dtype, "r")
-
-
 def _discounts(n: tuple[int, ...]) -> tuple[float, ...]:
     """Modified Kneser-Ney discounts for counts 1, 2 and more, from the number of keys seen 1 to 4 times."""
     y = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
@@ -118,10 +86,6 @@ def _discounts(n: tuple[int, ...]) -> tuple[float, ...]:
     return tuple(min(max(x, 0.05), k - 0.05) for k, x in enumerate(found, 1))
 
 
-def _url(path: str) -> str:
-    return path if "://" in path else "file://" + path.removeprefix("file:")
-
-
 def train(docs: DataFrame, text: str = "text", summed_tokens: int = 2_500_000) -> PairModel:
     """Count the pairs of all rows of ``docs``; a null text counts as an empty one.
 
@@ -130,7 +94,7 @@ def train(docs: DataFrame, text: str = "text", summed_tokens: int = 2_500_000) -
     """
     spark = docs.sparkSession
     files = max(4, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    folder = _url(scratch_dir(spark, "pair-model"))
+    folder = new_folder(spark, "pair-model")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple[np.ndarray, np.ndarray]] = []
@@ -151,7 +115,7 @@ def train(docs: DataFrame, text: str = "text", summed_tokens: int = 2_500_000) -
         _, n = _totals(hashed, _unpacked(table["n"].to_pylist(), "u4").astype(np.int64))
         stored = np.zeros(len(pairs), _PAIR)
         stored["pair"], stored["n"] = pairs, np.minimum(n, 2**32 - 1)
-        _store(folder, f"pairs-{key[0].as_py()}", stored)
+        store(folder, f"pairs-{key[0].as_py()}", stored)
         word, where = np.unique(np.concatenate([before, token]), return_inverse=True)
         left, right = where[: len(before)], where[len(before) :]
         count_as = lambda at, weight: np.bincount(at, weight, len(word)).astype(np.int64)
@@ -185,14 +149,14 @@ def train(docs: DataFrame, text: str = "text", summed_tokens: int = 2_500_000) -
     def keep_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             word = batch["word"].to_numpy().astype(np.uint64)
-            yield batch.append_column("file", pa.array(_file_of(mix(word), files), pa.int32()))
+            yield batch.append_column("file", pa.array(file_of(mix(word), files), pa.int32()))
 
     def write(key: tuple, found: pa.Table) -> pa.Table:
         stored = np.zeros(len(found), _WORD)
         for c in ("n", "follows", "backoff"):
             stored[c] = found[c].to_numpy()
         stored["word"] = mix(found["word"].to_numpy().astype(np.uint64))
-        _store(folder, f"words-{key[0].as_py()}", np.sort(stored, order="word"))
+        store(folder, f"words-{key[0].as_py()}", np.sort(stored, order="word"))
         return pa.table({"rows": pa.array([len(found)], pa.int64())})
 
     dealt = table.mapInArrow(keep_words, "word long, n long, follows long, backoff double, file int")
@@ -209,7 +173,7 @@ def _counted(found: list[tuple[np.ndarray, np.ndarray]], files: int) -> pa.Recor
     at = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (token[1:] != token[:-1])))
     n = np.diff(np.append(at, len(token))).astype(np.uint32)
     before, token = before[at], token[at]
-    cuts = np.searchsorted(_file_of(_pair(before, token), files), np.arange(files + 1))
+    cuts = np.searchsorted(file_of(_pair(before, token), files), np.arange(files + 1))
     rows = []
     for k in np.flatnonzero(np.diff(cuts)).tolist():
         here = slice(cuts[k], cuts[k + 1])
@@ -223,29 +187,6 @@ _PACKED = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
 _STATISTICS = ["word", "n", "follows", "leads", "once1", "once2", "once3", "pairs1", "pairs2", "pairs3", "pairs4"]
 
 
-class _Lookup:
-    """Binary search in the files of one kind; the queries are sorted, so each file is read in order."""
-
-    def __init__(self, model: PairModel, kind: str, dtype: np.dtype) -> None:
-        self.model, self.kind, self.dtype = model, kind, dtype
-        self.maps: dict[int, np.ndarray] = {}
-
-    def __call__(self, hashes: np.ndarray) -> np.ndarray:
-        """The record of each of the sorted hashes; zeros where there is none."""
-        out = np.zeros(len(hashes), self.dtype)
-        cuts = np.searchsorted(_file_of(hashes, self.model.files), np.arange(self.model.files + 1))
-        for k in np.flatnonzero(np.diff(cuts)):
-            if k not in self.maps:
-                self.maps[k] = _mapped(self.model.folder, f"{self.kind}-{k}", self.dtype)
-            stored, wanted = self.maps[k], hashes[cuts[k] : cuts[k + 1]]
-            if len(stored):
-                keys = stored[self.dtype.names[0]]
-                at = np.minimum(np.searchsorted(keys, wanted), len(stored) - 1)
-                same = keys[at] == wanted
-                out[cuts[k] : cuts[k + 1]][same] = stored[at[same]]
-        return out
-
-
 def _discounted(n: np.ndarray, by: tuple[float, ...]) -> np.ndarray:
     return np.maximum(n - np.array([0.0, *by])[np.minimum(n, 3).astype(np.int64)], 0)
 
@@ -259,7 +200,8 @@ def score(docs: DataFrame, model: PairModel, keep: list[str], text: str = "text"
     """
 
     def start() -> Callable[[pa.RecordBatch], list]:
-        known_words, known_pairs = _Lookup(model, "words", _WORD), _Lookup(model, "pairs", _PAIR)
+        known_words = HashFiles(model.folder, "words", model.files, _WORD).find
+        known_pairs = HashFiles(model.folder, "pairs", model.files, _PAIR).find
 
         def compute(batch: pa.RecordBatch) -> list:
             counts = [np.zeros(batch.num_rows, np.int64) for _ in range(2)]

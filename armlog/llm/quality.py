@@ -2,7 +2,8 @@
 
 The weights come from follow-the-regularised-leader updates (FTRL-proximal), which
 keep most of them at exactly zero.  A text's features are the relative frequencies
-of its hashed words, word pairs and runs of punctuation; its score is the logistic
+of its hashed words, word pairs (all pairs of a word with itself are one feature) and
+runs of punctuation; its score is the logistic
 of their sparse dot product with the weights.
 """
 
@@ -34,6 +35,8 @@ def _features(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first text, buckets, starts): three groups of features for each slice of texts."""
     for plain, marks in zip(words(texts, ALPHANUMERIC), words(texts, MARKS), strict=True):
         pairs = mix(plain.hashes[:-1] * np.uint64(3) + plain.hashes[1:]) if len(plain.hashes) else plain.hashes
+        if len(pairs):
+            pairs[plain.hashes[:-1] == plain.hashes[1:]] = np.uint64(0)
         last = np.zeros(len(plain.hashes), bool)
         last[plain.starts[1:][plain.counts() > 0] - 1] = True
         keep = ~last[:-1] if len(last) else last
