@@ -96,7 +96,9 @@ def _split(text: str | None) -> list[str]:
     return _WORDS.findall(BLANK + text.replace(" ", BLANK)) if text else []
 
 
-def _distinct_words(docs: DataFrame, text: str, most: int = 300_000) -> DataFrame:
+def _distinct_words(docs: DataFrame, text: str, parts: int, most: int = 300_000) -> DataFrame:
+    """The words of all texts, dealt to ``parts`` partitions: each word will become many rows."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: set[str] = set()
         for batch in batches:
@@ -107,7 +109,7 @@ def _distinct_words(docs: DataFrame, text: str, most: int = 300_000) -> DataFram
                     found = set()
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["word"])
 
-    return docs.select(F.col(text).alias("text")).mapInArrow(run, "word string").distinct()
+    return docs.select(F.col(text).alias("text")).mapInArrow(run, "word string").repartition(parts, "word").distinct()
 
 
 def lattice_cuts(words: DataFrame, pieces: Pieces) -> DataFrame:
@@ -156,7 +158,7 @@ def prepare(docs: DataFrame, pieces: Pieces, text: str = "text") -> Encoder:
     spark = docs.sparkSession
     files = max(4, int(spark.conf.get("spark.sql.shuffle.partitions")))
     folder = new_folder(spark, "word-cuts")
-    words = _distinct_words(docs, text).where(F.length("word").between(2, LONGEST))
+    words = _distinct_words(docs, text, files).where(F.length("word").between(2, LONGEST))
     cuts = lattice_cuts(words, pieces).select(F.xxhash64("word").alias("hash"), "cuts")
     number = F.expr(f"cast(shiftright(shiftrightunsigned(hash, 32) * {files}L, 32) as int)")
 
