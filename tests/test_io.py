@@ -11,7 +11,7 @@ from armlog.model import ExperimentLog
 from armlog.plans import datasets, export, roles
 from armlog.sources.datasets import read_history_csv, read_wide_csv
 from compare import close, spark_rows
-from conftest import data_root
+from data import data_root
 from golden import VARIABLES, log_rows, make_log
 
 

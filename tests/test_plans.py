@@ -8,7 +8,7 @@ import re
 import pytest
 
 from armlog import jobs
-from conftest import data_root
+from data import data_root
 
 CORE = ["dataset_all_experiments", "last_touch_attribution", "context_snapshot", "context_history", "reward_latency"]
 

@@ -11,7 +11,7 @@ from armlog.model import ExperimentLog
 from armlog.operators.asof import plan_hot_key_split
 from armlog.plans import datasets, quality
 from compare import close, spark_rows
-from conftest import data_root
+from data import data_root
 
 
 @pytest.fixture(scope="module")

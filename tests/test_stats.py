@@ -13,7 +13,7 @@ from armlog.functions.stats import chi_square_upper_tail
 from armlog.model import ExperimentLog
 from armlog.operators.quantiles import exact_quantiles
 from armlog.plans import arms, datasets, models, quality, reports, sampling
-from conftest import data_root
+from data import data_root
 
 
 @pytest.fixture(scope="module")
