@@ -2,72 +2,30 @@
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _regularized_upper_gamma(a, x):
-    """Q(a, x) for arrays, by series / continued fraction (Numerical Recipes style)."""
-    import numpy as np
-
-    a = np.asarray(a, dtype="float64")
-    x = np.asarray(x, dtype="float64")
-    out = np.full(a.shape, np.nan)
-    for i in range(a.size):
-        ai, xi = a.flat[i], x.flat[i]
-        if not (ai > 0) or np.isnan(xi):
-            continue
-        if xi <= 0:
-            out.flat[i] = 1.0
-            continue
-        gln = _lgamma(ai)
-        if xi < ai + 1.0:
-            term = 1.0 / ai
-            total = term
-            ap = ai
-            for _ in range(10000):
-                ap += 1.0
-                term *= xi / ap
-                total += term
-                if abs(term) < abs(total) * 1e-15:
-                    break
-            p = total * np.exp(-xi + ai * np.log(xi) - gln)
-            out.flat[i] = max(0.0, 1.0 - p)
-        else:
-            b = xi + 1.0 - ai
-            c = 1.0 / 1e-300
-            d = 1.0 / b
-            h = d
-            for n in range(1, 10000):
-                an = -n * (n - ai)
-                b += 2.0
-                d = an * d + b
-                if abs(d) < 1e-300:
-                    d = 1e-300
-                c = b + an / c
-                if abs(c) < 1e-300:
-                    c = 1e-300
-                d = 1.0 / d
-                delta = d * c
-                h *= delta
-                if abs(delta - 1.0) < 1e-15:
-                    break
-            out.flat[i] = np.exp(-xi + ai * np.log(xi) - gln) * h
-    return out
-
-
-def _lgamma(a):
-    import math
-
-    return math.lgamma(a)
+def _chi_square_tail(statistic: float, dof: float) -> float:
+    """P(X >= statistic) for whole ``dof``: a finite sum, which odd ``dof`` start with a normal tail."""
+    if not dof >= 1 or dof != int(dof) or math.isnan(statistic):
+        return math.nan
+    half = statistic / 2
+    if half <= 0:
+        return 1.0
+    odd = int(dof) % 2
+    powers = (k + odd / 2 for k in range(int(dof) // 2))
+    terms = (math.exp(a * math.log(half) - half - math.lgamma(a + 1)) for a in powers)
+    return min(1.0, sum(terms, math.erfc(math.sqrt(half)) if odd else 0.0))
 
 
 @F.pandas_udf(T.DoubleType())
-def _chi_square_sf_udf(stat, dof):  # pragma: no cover - runs inside executors
-    import pandas as pd
-
-    return pd.Series(_regularized_upper_gamma(dof.to_numpy() / 2.0, stat.to_numpy() / 2.0))
+def _chi_square_sf_udf(stat: pd.Series, dof: pd.Series) -> pd.Series:
+    return pd.Series([_chi_square_tail(x, k) for x, k in zip(stat, dof, strict=True)], dtype="float64")
 
 
 def chi_square_upper_tail(statistic: Column | str, dof: Column | str) -> Column:

@@ -44,13 +44,18 @@ def exact_quantiles(
         agg = [(F.percentile(F.col("__v"), probs[n]) / F.lit(scale)).alias(n) for n in names]
         return values.groupBy(*groups).agg(*agg)
 
+    # Joins on the group's columns as one struct keep the groups with NULL keys.
+    names_in_group, groups = groups, ["__group"]
+    values = values.select(F.struct(*names_in_group).alias("__group"), "__v")
+    sizes = sizes.select(F.struct(*names_in_group).alias("__group"), "__n")
     small = sizes.where(F.col("__n") <= max_in_memory).select(*groups)
     big = sizes.where(F.col("__n") > max_in_memory)
     in_memory = values.join(small, groups, "left_semi").groupBy(*groups).agg(
         *[(F.percentile(F.col("__v"), probs[n]) / F.lit(scale)).alias(n) for n in names]
     )
     selected = _select_large(values.join(big.select(*groups), groups, "left_semi"), big, groups, probs, scale)
-    return in_memory.unionByName(selected)
+    found = in_memory.unionByName(selected)
+    return found.select(*(F.col("__group")[c].alias(c) for c in names_in_group), *names)
 
 
 def _select_large(values: DataFrame, sizes: DataFrame, groups: list[str], probs: dict[str, float], scale: float) -> DataFrame:

@@ -494,20 +494,23 @@ def wide_dataset(parts: DatasetParts, experiment: str | None = None) -> DataFram
         experiment = first[0]["experiment"]
     one = long.where(F.col("experiment") == F.lit(experiment))
     labels = context_labels(one)
-    mapping = [(r["variable_id"], r["label"]) for r in labels.orderBy("position").collect()]
+    # The pivot's columns get neutral names, as a context may be called like a base column.
+    mapping = [
+        (r["variable_id"], r["label"], f"__context_{r['position']}") for r in labels.orderBy("position").collect()
+    ]
     base_cols = ["assignment_id", "learner_id", "policy", "arm", "arm_time", "reward_value_id", "reward_name", "reward", "reward_time"]
     base = one.select("experiment", *base_cols).dropDuplicates(["assignment_id"])
     if not mapping:
         return base
-    label_of = F.create_map(*[x for vid, lab in mapping for x in (F.lit(vid), F.lit(lab))])
+    label_of = F.create_map(*[x for vid, _, key in mapping for x in (F.lit(vid), F.lit(key))])
     cells = one.where(F.col("context_name").isNotNull()).withColumn("__label", label_of[F.col("variable_id")])
     cell = F.struct("context_value_id", "context_value", "context_time", "context_imputed")
-    pivoted = cells.groupBy("assignment_id").pivot("__label", [lab for _, lab in mapping]).agg(F.first(cell))
+    pivoted = cells.groupBy("assignment_id").pivot("__label", [key for _, _, key in mapping]).agg(F.first(cell))
     out = base.join(pivoted, "assignment_id", "left")
     cols = [F.col(c) for c in ["experiment", *base_cols]]
-    for _, lab in mapping:
+    for _, lab, key in mapping:
         for f in ("context_value_id", "context_value", "context_time", "context_imputed"):
-            cols.append(F.col(quoted(lab)).getField(f).alias(f"{f}_{lab}"))
+            cols.append(F.col(key).getField(f).alias(f"{f}_{lab}"))
     return out.select(*cols)
 
 

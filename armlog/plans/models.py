@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from armlog.functions.expressions import usable_value
-from armlog.session import broadcast_bounded
+from armlog.session import broadcast_bounded, reliable_checkpoint
 
 HELD_OUT_SALT = "armlog-held-out"
 
@@ -126,7 +126,7 @@ def _dot(x: str, beta: str) -> F.Column:
 def reward_model_per_experiment(parts, min_rows: int = 1) -> DataFrame:
     """Ordinary least squares of the credited reward per experiment; one prediction per training row."""
     rows = training_rows(parts)
-    feats = with_features(rows, feature_layout(rows))
+    feats = reliable_checkpoint(with_features(rows, feature_layout(rows)))
     beta = broadcast_bounded(_fit(feats, lambda exp, x, y, g: (np.ones(len(y)), y)))
     return feats.join(beta, "experiment").select(
         "experiment", "assignment_id", "reward", _dot("x", "beta").alias("predicted")
@@ -143,7 +143,8 @@ def contextual_reward_classifier(parts, iterations: int = 12, ridge: float = 1e-
     rows = training_rows(parts)
     binary = rows.groupBy("experiment").agg(F.count(F.when(~F.col("reward").isin(0.0, 1.0), F.lit(1))).alias("bad"))
     rows = rows.join(binary.where(F.col("bad") == 0).select("experiment"), "experiment", "left_semi")
-    feats = with_features(rows, feature_layout(rows))
+    # Every step reads the features again; without the checkpoint it would also match contexts again.
+    feats = reliable_checkpoint(with_features(rows, feature_layout(rows)))
     u = F.pmod(F.xxhash64(F.lit(HELD_OUT_SALT), F.col("assignment_id")), F.lit(1000)) / F.lit(1000.0)
     feats = feats.withColumn("held_out", u < F.lit(held_out))
     train = feats.where(~F.col("held_out")).select("experiment", "x", "reward")

@@ -53,15 +53,16 @@ def experiment_overlap(log: ExperimentLog) -> DataFrame:
     )
 
 
-def experiment_overlap_components(log: ExperimentLog, max_rounds: int = 64) -> DataFrame:
+def experiment_overlap_components(log: ExperimentLog) -> DataFrame:
     """Connected components of experiments linked by shared learners.
 
     component is the smallest experiment id of the component; size its node count.
+    Labels spread until none changes, in at most as many rounds as the longest chain.
     """
     edges = reliable_checkpoint(learner_experiments(log))
     nodes = roles.assignments(log).where(F.col("experiment_id").isNotNull()).select("experiment_id").distinct()
     labels = reliable_checkpoint(nodes.withColumn("component", F.col("experiment_id")))
-    for _ in range(max_rounds):
+    while True:
         learner_label = edges.join(labels, "experiment_id").groupBy("learner_id").agg(F.min("component").alias("lc"))
         proposed = edges.join(learner_label, "learner_id").groupBy("experiment_id").agg(F.min("lc").alias("pc"))
         updated = labels.join(proposed, "experiment_id", "left").select(

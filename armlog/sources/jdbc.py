@@ -47,16 +47,21 @@ def read_log_jdbc(
 ) -> ExperimentLog:
     """The log and dimensions from a database, with declared types.
 
-    ``experiment_ids`` restricts the log to those experiments in the source query.
+    ``experiment_ids`` restricts the log to those experiments in the source query; an
+    empty list reads no rows.  Times are read without a zone, and rows are fetched in
+    blocks unless ``properties`` says otherwise.
     """
-    props = dict(properties or {})
+    props = {"fetchsize": "10000", "preferTimestampNTZ": "true", **(properties or {})}
     t = tables or SourceTables()
     src = {c.name: t.columns.get(c.name, c.name) for c in OBSERVATIONS_SCHEMA.fields}
-    where = f" WHERE {src['experiment_id']} IN ({', '.join(str(int(i)) for i in experiment_ids)})" if experiment_ids else ""
-    bounds = _read(spark, url, f"SELECT MIN(id) AS lo, MAX(id) AS hi FROM {t.observations}{where}", props).collect()[0]
+    where = ""
+    if experiment_ids is not None:
+        wanted = ", ".join(str(int(i)) for i in experiment_ids)
+        where = f" WHERE {src['experiment_id']} IN ({wanted})" if wanted else " WHERE 1 = 0"
+    bounds = _read(spark, url, f"SELECT MIN({src['id']}) AS lo, MAX({src['id']}) AS hi FROM {t.observations}{where}", props).collect()[0]
     lo, hi = bounds[0], bounds[1]
     select = ", ".join(f"{src[n]} AS {n}" for n in src)
-    cond = f"id <= {int(hi)}" if hi is not None else "1 = 0"
+    cond = f"{src['id']} <= {int(hi)}" if hi is not None else "1 = 0"
     table = f"(SELECT {select} FROM {t.observations} WHERE {cond}{where.replace(' WHERE ', ' AND ')}) AS log_snapshot"
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**props)
     if lo is not None and hi is not None and hi > lo:
