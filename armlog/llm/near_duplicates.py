@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from armlog.llm.batches import derive, sums, whole_groups
 from armlog.llm.components import components, stored
 from armlog.llm.words import SPACED, mix, shingles, words
+from armlog.session import broadcast_bounded
 
 # Texts at Jaccard similarity 0.75 miss each other in all bands with a chance of 1.2e-8.
 BANDS, ROWS = 48, 4
@@ -165,8 +166,9 @@ def _candidates(found: DataFrame, cell: list[str], threshold: float, connect: bo
 def _links(pairs: DataFrame, docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi")
-    texts = stored(texts, "compared-texts")
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    # While the ids are few, the texts needn't be shuffled to pick them out.
+    texts = stored(texts.join(broadcast_bounded(wanted), "id", "left_semi"), "compared-texts")
     both = reduce(lambda df, c: df.join(texts.toDF(c, f"text_{c}"), c), ("a", "b"), pairs)
 
     def start() -> Callable[[pa.RecordBatch], list]:
@@ -203,10 +205,11 @@ def similar_groups(
 
     texts = prints.where("n > 0").join(copies.select(F.col("text_id").alias("id")).distinct(), "id", "left_semi")
     posts = texts.select("id", F.explode("bands").alias("band"))
-    shared = posts.groupBy("band").agg(F.count("*").alias("size"), F.min("id").alias("a"), F.max("id").alias("b"))
-    shared = shared.where("a < b").select("band", "size")
-    posts = stored(posts.join(shared, "band"), "shared-bands")
-    entries = texts.join(posts.select("id").distinct(), "id", "left_semi").select("id", "n", "bits")
+    shared = posts.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("band")
+    # The shared bands grow with the corpus, so they are never broadcast.
+    posts = stored(posts.join(shared.hint("merge"), "band", "left_semi"), "shared-bands")
+    posts = posts.join(posts.groupBy("band").agg(F.count("*").alias("size")), "band")
+    entries = prints.where("n > 0").select("id", "n", "bits").join(posts.select("id").distinct(), "id", "left_semi")
     entries = stored(entries, "signatures")
 
     parts = F.ceil(F.col("size") / cell_size)
