@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+ROWS = 2000
+
+
 def derive(
     df: DataFrame,
     keep: list[str],
@@ -30,8 +33,9 @@ def derive(
 
     def run(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
-        for batch in found:
-            if batch.num_rows:
+        for whole in found:
+            for at in range(0, whole.num_rows, ROWS):  # results are as long as texts: a few at a time
+                batch = whole.slice(at, ROWS)
                 new = [x if isinstance(x, (pa.Array, pa.ChunkedArray)) else pa.array(x) for x in compute(batch)]
                 yield pa.RecordBatch.from_arrays([batch[c] for c in keep] + new, names=schema.names)
 

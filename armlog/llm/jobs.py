@@ -109,12 +109,8 @@ def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
     folder that the environment variable ``TOKENIZER_DIR`` names.
     """
     known = pieces.load(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = pieces.encode(docs, pieces.prepare(docs, known), ["doc_id", "text"])
-    found = pieces.decode(encoded, known, ["doc_id", "text", "piece_ids"])
-    plain = F.coalesce(F.replace("text", F.lit(pieces.BLANK), F.lit(" ")), F.lit(""))
-    return found.select(
-        "doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", (F.col("decoded") == plain).alias("restored")
-    )
+    found = pieces.encode(docs, pieces.prepare(docs, known), ["doc_id"])
+    return found.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "restored")
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

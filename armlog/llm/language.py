@@ -35,8 +35,8 @@ class LanguageModel:
     log_likelihood: np.ndarray
 
 
-def _slices(texts: pa.Array, slice_bytes: int = 4 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first text, letters with separators as blanks, offsets) for a few megabytes at a time."""
+def _slices(texts: pa.Array, slice_bytes: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first text, letters with separators as blanks, offsets) for a megabyte at a time."""
     texts = texts.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)

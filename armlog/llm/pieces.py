@@ -64,7 +64,7 @@ class Pieces:
             parts = [(piece[:k], piece[k:]) for k in range(1, len(piece))]
             late = {rank.get(x, 0) for pair in parts if all(y in self.ids for y in pair) for x in pair}
             rows += [(piece, own, 0, own), *((piece, x, 1, own) for x in late if x > own)]
-        return spark.createDataFrame(rows, "piece string, turn int, again int, rank int")
+        return spark.createDataFrame(rows, "piece string, turn long, again long, rank long")
 
     def cut(self, word: str, cuts: int) -> list[int]:
         """Ids of a word's pieces; a character without a piece becomes bytes."""
@@ -96,7 +96,7 @@ def _split(text: str | None) -> list[str]:
     return _WORDS.findall(BLANK + text.replace(" ", BLANK)) if text else []
 
 
-def _distinct_words(docs: DataFrame, text: str, parts: int, most: int = 300_000) -> DataFrame:
+def _distinct_words(docs: DataFrame, text: str, parts: int, most: int = 100_000) -> DataFrame:
     """The words of all texts, dealt to ``parts`` partitions: each word will become many rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +104,7 @@ def _distinct_words(docs: DataFrame, text: str, parts: int, most: int = 300_000)
         for batch in batches:
             for x in batch["text"]:
                 found.update(_split(x.as_py()))
-                if len(found) > most:
+                if len(found) >= most:
                     yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["word"])
                     found = set()
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["word"])
@@ -123,22 +123,21 @@ def lattice_cuts(words: DataFrame, pieces: Pieces) -> DataFrame:
     edges = words.select("word", F.explode(F.sequence(F.lit(0), n - 2)).alias("start"))
     edges = edges.select("*", F.explode(F.sequence(F.lit(2), F.least(F.lit(most), n - F.col("start")))).alias("size"))
     edges = edges.select("word", "start", "size", F.expr("substring(word, start + 1, size)").alias("piece"))
-    edge = F.struct(
-        "turn",
-        "again",
-        "rank",
-        "start",
-        F.expr("shiftleft(1L, start) | shiftleft(1L, start + size)").alias("ends"),
-        F.expr("shiftleft(1L, start + size) - shiftleft(2L, start)").alias("inside"),
-    )
-    lattice = edges.join(F.broadcast(pieces.table(words.sparkSession)), "piece")
-    lattice = lattice.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+    # An edge is one number that sorts by turn, then rank, then place.
+    edge = F.expr("shiftleft(2L * turn + again, 32) | shiftleft(rank, 12) | shiftleft(start, 6) | size")
+    lattice = edges.join(F.broadcast(pieces.table(words.sparkSession)), "piece").select("word", edge.alias("edge"))
+    lattice = lattice.groupBy("word").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+
+    def bit(place: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
 
     def merge(cuts: Column, e: Column) -> Column:
         # A merge needs both ends and exactly one cut between them, which it removes.
-        inner = cuts.bitwiseAND(e["inside"])
+        start = F.shiftright(e, 6).bitwiseAND(63)
+        left, right = bit(start), bit(start + e.bitwiseAND(63))
+        inner = cuts.bitwiseAND(right - left - left)
         one = (inner != 0) & (inner.bitwiseAND(inner - 1) == 0)
-        return F.when(one & (cuts.bitwiseAND(e["ends"]) == e["ends"]), cuts - inner).otherwise(cuts)
+        return F.when(one & (cuts.bitwiseAND(left + right) == left + right), cuts - inner).otherwise(cuts)
 
     every = F.expr("shiftleft(2L, length(word)) - 1")
     return lattice.select("word", F.aggregate("edges", every, merge).alias("cuts"))
@@ -172,8 +171,10 @@ def prepare(docs: DataFrame, pieces: Pieces, text: str = "text") -> Encoder:
     return Encoder(pieces, folder, files)
 
 
-def encode(docs: DataFrame, encoder: Encoder, keep: list[str], text: str = "text", cached: int = 400_000) -> DataFrame:
-    """Add ``piece_ids`` to the kept columns: the whole text's pieces, as the model's library gives them.
+def encode(docs: DataFrame, encoder: Encoder, keep: list[str], text: str = "text", cached: int = 100_000) -> DataFrame:
+    """Add ``piece_ids``, the whole text's pieces as the model's library gives them, to the kept columns.
+
+    ``restored`` tells whether decoding them gives the text again.
 
     A null or empty text has none.  Words of more than ``LONGEST`` characters are left to
     the library, as the cuts of longer ones don't fit into a number.
@@ -195,29 +196,34 @@ def encode(docs: DataFrame, encoder: Encoder, keep: list[str], text: str = "text
                 known[w] = pieces.cut(w, c) if len(w) <= LONGEST else pieces.whole(w)
 
         def compute(batch: pa.RecordBatch) -> list:
-            out, waiting, size = [], [], 0
+            out: list[np.ndarray] = []
+            restored: list[bool] = []
+            waiting: list[list[str]] = []
+            size = 0
 
             def flush() -> None:
                 if len(known) > cached:
                     known.clear()
                 learn([w for words in waiting for w in words])
                 for words in waiting:
-                    out.append(np.array([i for w in words for i in known[w]], np.int32))
+                    ids = [i for w in words for i in known[w]]
+                    restored.append(pieces.decode(ids) == "".join(words)[1:].replace(BLANK, " "))
+                    out.append(np.array(ids, np.int32))
                 waiting.clear()
 
             for x in batch[text]:
                 waiting.append(_split(x.as_py()))
                 size += len(waiting[-1])
-                if size > 300_000:
+                if size > 100_000:
                     flush()
                     size = 0
             flush()
             ends = np.cumsum([0, *map(len, out)]).astype(np.int32)
-            return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(out)))]
+            return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(out))), restored]
 
         return compute
 
-    return derive(docs, keep, [text], "piece_ids array<int>", start)
+    return derive(docs, keep, [text], "piece_ids array<int>, restored boolean", start)
 
 
 def decode(encoded: DataFrame, pieces: Pieces, keep: list[str], ids: str = "piece_ids") -> DataFrame:

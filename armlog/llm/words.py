@@ -72,8 +72,8 @@ def _powers(n: int, step: int = _STEP) -> np.ndarray:
     return _tables[step][:n]
 
 
-def words(texts: pa.Array | pa.ChunkedArray, word_bytes: np.ndarray, slice_bytes: int = 4 << 20) -> Iterator[Words]:
-    """Cut a string column into hashed words, a few megabytes of text at a time.
+def words(texts: pa.Array | pa.ChunkedArray, word_bytes: np.ndarray, slice_bytes: int = 1 << 20) -> Iterator[Words]:
+    """Cut a string column into hashed words, a megabyte of text at a time.
 
     A null or empty text has no words.  Every slice holds at least one text, so
     a text longer than ``slice_bytes`` is a slice of its own.
