@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from armlog.functions.expressions import quoted
 from armlog.model import CONTEXT_STRUCT, ExperimentLog
 from armlog.operators.asof import DEFAULT_MAX_ROWS_PER_KEY, SplitPlan, asof_join, plan_hot_key_split
 from armlog.operators.attribution import keep_last
