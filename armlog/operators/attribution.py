@@ -26,13 +26,17 @@ def keep_last(
 
     Winners are found with a grouped aggregate (map-side partial aggregation,
     so a match shared by very many rows is no hot task) and joined back on
-    ``match_id``; adaptive execution splits a skewed join partition.
+    ``match_id``; adaptive execution splits a skewed join partition.  Rows without
+    a match are dealt by their own id, as they may be most of the table.
     """
     matched = df.where(F.col(match_id).isNotNull())
     winners = matched.groupBy(match_id).agg(
         F.max(row_id).alias("__winner"), F.count(F.lit(1)).alias("__sharers")
     )
-    joined = df.join(winners, match_id, "left")
+    joined = (
+        df.withColumn("__dealt", F.coalesce(match_id, row_id))
+        .join(winners.withColumn("__dealt", F.col(match_id)), [match_id, "__dealt"], "left")
+    )
     won = F.col(match_id).isNotNull() & (F.col(row_id) == F.col("__winner"))
     out = joined.withColumn(flag, F.coalesce(won, F.lit(False)))
     for c in blank:

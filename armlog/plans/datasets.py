@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -311,8 +312,7 @@ def context_labels(long: DataFrame) -> DataFrame:
     column names would be equal ignoring case (equal names, 'Mood' and 'mood',
     or 'x' and 'id_x', since context_value_id_x is both
     context_value_id + x and context_value + id_x) both get '_<variable_id>'
-    appended.  Collisions are found by grouping the generated names, not by
-    pairing variables.
+    appended; so does a variable whose name equals such a longer label.
     """
     used = long.where(F.col("context_name").isNotNull()).select("experiment", "variable_id", F.col("context_name").alias("name")).distinct()
     return _label_used(used)
@@ -326,26 +326,28 @@ def dataset_labels(dataset: DataFrame) -> DataFrame:
     return _label_used(used)
 
 
+_CELL_COLUMNS = ("context_value_id", "context_value", "context_time", "context_imputed")
+
+
+def _tell_apart(used: pd.DataFrame) -> pd.DataFrame:
+    """Labels of one experiment's variables; each round lengthens those that still clash."""
+    longer: set[int] = set()
+    while True:
+        labels = [f"{n}_{v}" if v in longer else n for v, n in zip(used["variable_id"], used["name"], strict=True)]
+        owners: dict[str, set[int]] = {}
+        for variable, label in zip(used["variable_id"], labels, strict=True):
+            for column in _CELL_COLUMNS:
+                owners.setdefault(f"{column}_{label}".lower(), set()).add(variable)
+        clashing = {v for found in owners.values() if len(found) > 1 for v in found} - longer
+        if not clashing:
+            return used.assign(label=labels)
+        longer |= clashing
+
+
 def _label_used(used: DataFrame) -> DataFrame:
-    generated = used.select(
-        "experiment",
-        "variable_id",
-        F.explode(
-            F.array(*[F.lower(F.concat(F.lit(p + "_"), F.col("name"))) for p in ("context_value_id", "context_value", "context_time", "context_imputed")])
-        ).alias("column"),
-    )
-    clashing = (
-        generated.groupBy("experiment", "column")
-        .agg(F.countDistinct("variable_id").alias("n"), F.collect_set("variable_id").alias("ids"))
-        .where(F.col("n") > 1)
-        .select("experiment", F.explode("ids").alias("variable_id"))
-        .distinct()
-        .withColumn("clash", F.lit(True))
-    )
-    labelled = used.join(clashing, ["experiment", "variable_id"], "left").withColumn(
-        "label",
-        F.when(F.col("clash"), F.concat(F.col("name"), F.lit("_"), F.col("variable_id").cast("string"))).otherwise(F.col("name")),
-    )
+    # One experiment's variables are few: a group is a part of the variables table.
+    schema = "experiment string, variable_id long, name string, label string"
+    labelled = used.select("experiment", "variable_id", "name").groupBy("experiment").applyInPandas(_tell_apart, schema)
     w = Window.partitionBy("experiment").orderBy("label", "variable_id")
     return labelled.select(
         "experiment", "variable_id", "name", "label", F.row_number().over(w).cast("long").alias("position")

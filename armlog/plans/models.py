@@ -1,8 +1,8 @@
 """Per-experiment reward models from sufficient statistics.
 
 Each experiment has its own features: one indicator per arm (version id),
-then for each context variable its value (0 when missing) and a missing
-indicator.  The feature layout is small metadata (arms and variables per
+then for each context variable its standardised value (0 when missing) and a
+missing indicator.  The feature layout is small metadata (arms and variables per
 experiment) and is broadcast.  Rows are turned into feature arrays with
 built-in array functions; each task folds its rows into per-experiment
 cross-product matrices with NumPy (``mapInPandas``), the partial matrices are
@@ -12,7 +12,8 @@ place.
 
 * Least squares: X'X and X'y, solved with a pseudo-inverse.
 * Logistic regression: Newton-Raphson (IRLS) with a small ridge penalty, one
-  pass over the rows per iteration, coefficients broadcast between passes.
+  pass over the rows per iteration, coefficients broadcast between passes, until
+  they stand still.
 """
 
 from __future__ import annotations
@@ -37,17 +38,24 @@ def training_rows(parts) -> DataFrame:
 
 
 def feature_layout(rows: DataFrame) -> DataFrame:
-    """Per experiment: sorted arms (NULL version is an arm of its own) and context variable ids."""
+    """Per experiment: sorted arms (NULL version is an arm of its own) and context variables.
+
+    A variable comes with its mean and spread.  The arms sum to one, so standardised
+    values span the same models as plain ones, and large values don't swamp the others.
+    """
     arms = rows.groupBy("experiment").agg(
         F.sort_array(F.collect_set(F.coalesce(F.col("version_id"), F.lit(-1)))).alias("arms")
     )
     variables = (
         rows.select("experiment", F.explode("contexts").alias("c"))
+        .groupBy("experiment", "c.variable_id")
+        .agg(F.avg("c.value").alias("mean"), F.stddev_pop("c.value").alias("spread"))
+        .withColumn("spread", F.when(F.col("spread") > 0, F.col("spread")).otherwise(1.0))
         .groupBy("experiment")
-        .agg(F.sort_array(F.collect_set("c.variable_id")).alias("vars"))
+        .agg(F.sort_array(F.collect_list(F.struct("variable_id", "mean", "spread"))).alias("vars"))
     )
     return arms.join(variables, "experiment", "left").withColumn(
-        "vars", F.coalesce(F.col("vars"), F.array().cast("array<bigint>"))
+        "vars", F.coalesce(F.col("vars"), F.array().cast("array<struct<variable_id:bigint,mean:double,spread:double>>"))
     )
 
 
@@ -58,9 +66,9 @@ def with_features(rows: DataFrame, layout: DataFrame) -> DataFrame:
     ind = F.transform("arms", lambda a: F.when(a == arm, F.lit(1.0)).otherwise(F.lit(0.0)))
 
     def value_of(v):
-        return F.get(F.filter("contexts", lambda c: c["variable_id"] == v), 0)["value"]
+        return F.get(F.filter("contexts", lambda c: c["variable_id"] == v["variable_id"]), 0)["value"]
 
-    vals = F.transform("vars", lambda v: F.coalesce(value_of(v), F.lit(0.0)))
+    vals = F.transform("vars", lambda v: F.coalesce((value_of(v) - v["mean"]) / v["spread"], F.lit(0.0)))
     miss = F.transform("vars", lambda v: F.when(value_of(v).isNull(), F.lit(1.0)).otherwise(F.lit(0.0)))
     return j.withColumn("x", F.concat(ind, vals, miss))
 
@@ -133,12 +141,16 @@ def reward_model_per_experiment(parts, min_rows: int = 1) -> DataFrame:
     )
 
 
-def contextual_reward_classifier(parts, iterations: int = 12, ridge: float = 1e-3, held_out: float = 0.2) -> DataFrame:
+def contextual_reward_classifier(
+    parts, most_steps: int = 40, tolerance: float = 1e-3, ridge: float = 1e-3, held_out: float = 0.2
+) -> DataFrame:
     """Per-experiment logistic regression of a 0/1 reward on arm and contexts.
 
     Only experiments whose usable credited rewards are all 0 or 1 are used.
     Rows are split by a hash of the assignment id; the model is fitted on the
     training part and every row gets its probability, 0/1 prediction and split.
+    Steps end when no coefficient moves by more than ``tolerance``; ``converged`` is
+    false for an experiment that still moved after ``most_steps``.
     """
     rows = training_rows(parts)
     binary = rows.groupBy("experiment").agg(F.count(F.when(~F.col("reward").isin(0.0, 1.0), F.lit(1))).alias("bad"))
@@ -150,7 +162,7 @@ def contextual_reward_classifier(parts, iterations: int = 12, ridge: float = 1e-
     train = feats.where(~F.col("held_out")).select("experiment", "x", "reward")
 
     beta = None
-    for _ in range(iterations):
+    for _ in range(most_steps):
         if beta is None:
             current = train.withColumn("beta", F.lit(None).cast("array<double>"))
         else:
@@ -174,9 +186,15 @@ def contextual_reward_classifier(parts, iterations: int = 12, ridge: float = 1e-
             xty = np.sum(np.stack([np.asarray(b) for b in pdf["xty"]]), axis=0)
             return pd.DataFrame({"experiment": [pdf["experiment"].iloc[0]], "beta": [np.linalg.solve(xtx, xty)]})
 
-        beta = broadcast_bounded(stats.groupBy("experiment").applyInPandas(solve_ridge, _BETA_SCHEMA))
-    if beta is None:
-        beta = train.sparkSession.createDataFrame([], _BETA_SCHEMA)
+        solved = stats.groupBy("experiment").applyInPandas(solve_ridge, _BETA_SCHEMA)
+        moved = F.lit(None).cast("double")
+        if beta is not None:
+            solved = solved.join(beta.select("experiment", F.col("beta").alias("last")), "experiment")
+            moved = F.array_max(F.zip_with("beta", "last", lambda a, b: F.abs(a - b)))
+        still = F.coalesce(moved <= tolerance, F.lit(False))
+        beta = broadcast_bounded(solved.select("experiment", "beta", still.alias("converged")))
+        if beta.where(~F.col("converged")).isEmpty():
+            break
     scored = feats.join(beta, "experiment")
     p = F.lit(1.0) / (F.lit(1.0) + F.exp(-_dot("x", "beta")))
     return scored.select(
@@ -186,4 +204,5 @@ def contextual_reward_classifier(parts, iterations: int = 12, ridge: float = 1e-
         p.alias("probability"),
         (p >= F.lit(0.5)).cast("double").alias("predicted"),
         "held_out",
+        "converged",
     )

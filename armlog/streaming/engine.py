@@ -8,12 +8,13 @@ learner, say) plus small global tables (the reward plan).  The engine keeps:
 * ``result/``   - the maintained table, partitioned by ``bucket``;
 * ``batches/``  - one marker per merged batch id;
 * ``deltas/``   - per batch, the counts of the ids it added, from which the
-                  global table (the reward plan) is derived;
-* ``globals/``  - the last global table, to detect changes that touch every key.
+                  global table (the reward plan) before and after a batch is derived.
 
 Merging a batch stores its rows, recomputes the result of the buckets its
 keys fall into from all stored rows of those buckets, and replaces just those
-bucket partitions (dynamic partition overwrite).  Late rows therefore revise
+bucket partitions (dynamic partition overwrite).  Every replaced partition also
+gets a row that only marks it as written, so a bucket left without results loses
+its old ones.  Late rows therefore revise
 earlier results in place, copies are removed by the recomputation, and a
 replayed batch id is skipped.  A batch that changes the global table (an
 experiment's inferred reward variable) recomputes every bucket.
@@ -69,8 +70,10 @@ class BucketedTable:
     def merged(self, spark: SparkSession, batch_id: int) -> bool:
         return path_exists(spark, self._marker(batch_id))
 
-    def _counts(self, spark: SparkSession, tagged: DataFrame, touched: list[int], batch_id: int) -> DataFrame:
-        """All counts so far: one delta per batch, from the ids that batch added.
+    def _plans(
+        self, spark: SparkSession, tagged: DataFrame, touched: list[int], batch_id: int
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """The global table with this batch, and as of the merged batches (none before the first).
 
         The delta of a batch is written under its own id, so a batch replayed
         after a failure replaces its delta instead of adding it twice.
@@ -81,7 +84,15 @@ class BucketedTable:
         new_rows = tagged.join(earlier.select("bucket", "id"), ["bucket", "id"], "left_anti").drop("bucket")
         deltas = f"{self.state_dir}/deltas"
         self.counts_of(new_rows).write.mode("overwrite").parquet(f"{deltas}/batch={int(batch_id)}")
-        return spark.read.parquet(deltas).groupBy(*self.count_keys).agg(F.sum("n").alias("n"))
+        counts = spark.read.parquet(deltas)
+
+        def plan(found: DataFrame) -> DataFrame:
+            return self.plan_of(found.groupBy(*self.count_keys).agg(F.sum("n").alias("n")))
+
+        if not path_exists(spark, f"{self.state_dir}/batches"):
+            return plan(counts), None
+        merged = spark.read.parquet(f"{self.state_dir}/batches").select(F.col("batch_id").alias("batch"))
+        return plan(counts), plan(counts.join(merged, "batch", "left_semi"))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch of log rows; a batch id merged before is skipped."""
@@ -93,31 +104,24 @@ class BucketedTable:
         tagged = spark.read.parquet(f"{self.state_dir}/log/batch={int(batch_id)}")
         # Bucket numbers are small integers (at most the bucket count), so they are listed on the driver.
         touched = sorted(r["bucket"] for r in tagged.select("bucket").distinct().collect())
-        counts = self._counts(spark, tagged, touched, batch_id)
-        plan = self.plan_of(counts)
-        gpath = f"{self.state_dir}/globals"
-        if path_exists(spark, gpath) and path_exists(spark, f"{self.state_dir}/result"):
-            old = spark.read.parquet(gpath)
-            changed = plan.exceptAll(old).limit(1).count() > 0 or old.exceptAll(plan).limit(1).count() > 0
-            if changed:
-                touched = None
+        plan, old = self._plans(spark, tagged, touched, batch_id)
         stored = spark.read.parquet(f"{self.state_dir}/log").drop("batch")
-        rows = stored if touched is None else stored.where(F.col("bucket").isin(touched))
-        result = self.compute(rows.drop("bucket"), plan)
-        result = result.withColumn("bucket", self.bucket_of(result))
+        if old is not None and (plan.exceptAll(old).limit(1).count() or old.exceptAll(plan).limit(1).count()):
+            touched = sorted(r["bucket"] for r in stored.select("bucket").distinct().collect())
+        result = self.compute(stored.where(F.col("bucket").isin(touched)).drop("bucket"), plan)
+        result = result.withColumns({"bucket": self.bucket_of(result), "__written": F.lit(False)})
+        written = spark.createDataFrame([(b, True) for b in touched], "bucket int, __written boolean")
         (
-            result.write.mode("overwrite")
+            result.unionByName(written, allowMissingColumns=True)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")
             .parquet(f"{self.state_dir}/result")
         )
-        # The plan is committed after the result, then the batch marker.
-        plan.write.mode("overwrite").parquet(gpath + "_next")
-        spark.read.parquet(gpath + "_next").write.mode("overwrite").parquet(gpath)
         spark.createDataFrame([(int(batch_id),)], "batch_id bigint").write.mode("overwrite").parquet(self._marker(batch_id))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.state_dir}/result").drop("bucket")
+        return spark.read.parquet(f"{self.state_dir}/result").where("not __written").drop("bucket", "__written")
 
 
 def hash_bucket(*cols: str, buckets: int = 64) -> Callable[[DataFrame], Column]:
