@@ -97,7 +97,7 @@ def _split(text: str | None) -> list[str]:
 
 
 def _distinct_words(docs: DataFrame, text: str, parts: int, most: int = 100_000) -> DataFrame:
-    """The words of all texts, dealt to ``parts`` partitions: each word will become many rows."""
+    """(word, hash) of all texts, dealt to ``parts`` partitions by hash: each word will become many rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: set[str] = set()
@@ -109,24 +109,25 @@ def _distinct_words(docs: DataFrame, text: str, parts: int, most: int = 100_000)
                     found = set()
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["word"])
 
-    return docs.select(F.col(text).alias("text")).mapInArrow(run, "word string").repartition(parts, "word").distinct()
+    found = docs.select(F.col(text).alias("text")).mapInArrow(run, "word string")
+    return found.withColumn("hash", F.xxhash64("word")).repartition(parts, "hash").distinct()
 
 
-def lattice_cuts(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """(word, cuts): bit k is set if a piece ends or starts at character k.
+def lattice_cuts(words: DataFrame, pieces: Pieces, key: str = "word") -> DataFrame:
+    """(``key``, cuts): bit k is set if a piece ends or starts at character k.
 
-    ``words`` has distinct strings of 2 to ``LONGEST`` characters.  One in which no two
-    characters form a piece has no row.
+    ``words`` has distinct strings of 2 to ``LONGEST`` characters, told apart by ``key``; a
+    number sorts faster than the word.  A word in which no two characters form a piece has no row.
     """
     most = max(map(len, pieces.ids))
     n = F.length("word")
-    edges = words.select("word", F.explode(F.sequence(F.lit(0), n - 2)).alias("start"))
+    edges = words.select(*dict.fromkeys([key, "word"]), F.explode(F.sequence(F.lit(0), n - 2)).alias("start"))
     edges = edges.select("*", F.explode(F.sequence(F.lit(2), F.least(F.lit(most), n - F.col("start")))).alias("size"))
-    edges = edges.select("word", "start", "size", F.expr("substring(word, start + 1, size)").alias("piece"))
+    edges = edges.select(key, n.alias("n"), "start", "size", F.expr("substring(word, start + 1, size)").alias("piece"))
     # An edge is one number that sorts by turn, then rank, then place.
     edge = F.expr("shiftleft(2L * turn + again, 32) | shiftleft(rank, 12) | shiftleft(start, 6) | size")
-    lattice = edges.join(F.broadcast(pieces.table(words.sparkSession)), "piece").select("word", edge.alias("edge"))
-    lattice = lattice.groupBy("word").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+    lattice = edges.join(F.broadcast(pieces.table(words.sparkSession)), "piece").select(key, "n", edge.alias("edge"))
+    lattice = lattice.groupBy(key).agg(F.max("n").alias("n"), F.sort_array(F.collect_list("edge")).alias("edges"))
 
     def bit(place: Column) -> Column:
         return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
@@ -139,8 +140,8 @@ def lattice_cuts(words: DataFrame, pieces: Pieces) -> DataFrame:
         one = (inner != 0) & (inner.bitwiseAND(inner - 1) == 0)
         return F.when(one & (cuts.bitwiseAND(left + right) == left + right), cuts - inner).otherwise(cuts)
 
-    every = F.expr("shiftleft(2L, length(word)) - 1")
-    return lattice.select("word", F.aggregate("edges", every, merge).alias("cuts"))
+    every = F.expr("shiftleft(2L, n) - 1")
+    return lattice.select(key, F.aggregate("edges", every, merge).alias("cuts"))
 
 
 @dataclass
@@ -158,7 +159,7 @@ def prepare(docs: DataFrame, pieces: Pieces, text: str = "text") -> Encoder:
     files = max(4, int(spark.conf.get("spark.sql.shuffle.partitions")))
     folder = new_folder(spark, "word-cuts")
     words = _distinct_words(docs, text, files).where(F.length("word").between(2, LONGEST))
-    cuts = lattice_cuts(words, pieces).select(F.xxhash64("word").alias("hash"), "cuts")
+    cuts = lattice_cuts(words, pieces, "hash")
     number = F.expr(f"cast(shiftright(shiftrightunsigned(hash, 32) * {files}L, 32) as int)")
 
     def write(key: tuple, found: pa.Table) -> pa.Table:
@@ -184,36 +185,38 @@ def encode(docs: DataFrame, encoder: Encoder, keep: list[str], text: str = "text
 
     def start() -> Callable[[pa.RecordBatch], list]:
         pieces, stored = sent(), HashFiles(folder, "cuts", files, _CUTS)
-        known: dict[str, list[int]] = {}
+        known: dict[str, tuple[bytes, bytes]] = {}  # a word's ids, and what they decode to
 
-        def learn(words: list[str]) -> None:
-            new = [w for w in set(words) if w not in known]
+        def learn(words: set[str]) -> None:
+            new = [w for w in words if w not in known]
             hashes = np.array([xxhash.xxh64_intdigest(w.encode(), 42) for w in new], np.uint64)
             order = np.argsort(hashes)
             cuts = np.zeros(len(new), np.int64)
             cuts[order] = stored.find(hashes[order])["cuts"]
             for w, c in zip(new, cuts.tolist(), strict=True):
-                known[w] = pieces.cut(w, c) if len(w) <= LONGEST else pieces.whole(w)
+                ids = pieces.cut(w, c) if len(w) <= LONGEST else pieces.whole(w)
+                known[w] = np.array(ids, np.int32).tobytes(), b"".join([pieces.bytes[i] for i in ids])
 
         def compute(batch: pa.RecordBatch) -> list:
             out: list[np.ndarray] = []
             restored: list[bool] = []
-            waiting: list[list[str]] = []
+            waiting: list[tuple[str, list[str]]] = []
             size = 0
 
             def flush() -> None:
                 if len(known) > cached:
                     known.clear()
-                learn([w for words in waiting for w in words])
-                for words in waiting:
-                    ids = [i for w in words for i in known[w]]
-                    restored.append(pieces.decode(ids) == "".join(words)[1:].replace(BLANK, " "))
-                    out.append(np.array(ids, np.int32))
+                learn(set().union(*[words for _, words in waiting]))
+                for whole, words in waiting:
+                    found = [known[w] for w in words]
+                    out.append(np.frombuffer(b"".join([ids for ids, _ in found]), np.int32))
+                    restored.append(b"".join([x for _, x in found]) == (f" {whole}".encode() if whole else b""))
                 waiting.clear()
 
             for x in batch[text]:
-                waiting.append(_split(x.as_py()))
-                size += len(waiting[-1])
+                whole = x.as_py()
+                waiting.append((whole, _split(whole)))
+                size += len(waiting[-1][1])
                 if size > 100_000:
                     flush()
                     size = 0
