@@ -110,7 +110,8 @@ def _distinct_words(docs: DataFrame, text: str, parts: int, most: int = 100_000)
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["word"])
 
     found = docs.select(F.col(text).alias("text")).mapInArrow(run, "word string")
-    return found.withColumn("hash", F.xxhash64("word")).repartition(parts, "hash").distinct()
+    # The hash is only added after the shuffle, as it doesn't compress.
+    return found.repartition(parts, F.xxhash64("word")).withColumn("hash", F.xxhash64("word")).distinct()
 
 
 def lattice_cuts(words: DataFrame, pieces: Pieces, key: str = "word") -> DataFrame:
