@@ -8,27 +8,35 @@ cuts that remain.  Workers then look the cuts up in shared files.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armlog.llm.batches import derive, shared
+from armlog.llm.batches import ROWS, derive, shared
 from armlog.llm.hash_files import HashFiles, new_folder, store
 
 BLANK = "▁"  # stands for a blank in pieces, where it only comes first or alone
-# No piece holds a line break, and none goes on after a blank that follows a letter.
-_WORDS = re.compile(f"{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n")
+# Kinds of characters, the first 592 by code: Latin letters are told from others.
+_OTHER, _LETTER, _BLANK, _BREAK = range(4)
+_KINDS = np.array([_LETTER if chr(c).isalpha() and c not in (0xAA, 0xB5, 0xBA) else _OTHER for c in range(0x250)])
+_KINDS[ord("\n")] = _BREAK
 LONGEST = 60  # characters of a word whose cuts fit into one long
+BLOCK = 50_000  # chunks cut at a time
 _CUTS = np.dtype([("word", "u8"), ("cuts", "i8")])
 
 
+def _kinds(text: str, kinds: np.ndarray) -> np.ndarray:
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    return np.where(codes == ord(BLANK), _BLANK, np.append(kinds, _OTHER)[np.minimum(codes, len(kinds))])
+
+
 class Pieces:
     """The pieces of a model: ids, merge ranks, and the bytes each id stands for."""
 
@@ -48,6 +56,12 @@ class Pieces:
             else:
                 self.ids[piece] = i
                 self.bytes.append(piece.replace(BLANK, " ").encode())
+        self.spelled = pa.array(self.bytes, pa.binary())
+        self.pieces, self.numbers = pa.array(self.ids, pa.string()), np.array([*self.ids.values()], np.int32)
+        # Words end where the kind of character changes, unless some piece goes on there.
+        self.kinds = _KINDS
+        if any(len(set(_kinds(p.lstrip(BLANK), _KINDS))) > 1 for p in self.ids):
+            self.kinds = np.where(_KINDS == _BREAK, _BREAK, _OTHER)
 
     def __reduce__(self) -> tuple:
         return Pieces, (self.model,)
@@ -66,21 +80,11 @@ class Pieces:
             rows += [(piece, own, 0, own), *((piece, x, 1, own) for x in late if x > own)]
         return spark.createDataFrame(rows, "piece string, turn long, again long, rank long")
 
-    def cut(self, word: str, cuts: int) -> list[int]:
-        """Ids of a word's pieces; a character without a piece becomes bytes."""
-        if not cuts:
-            cuts = (1 << len(word) + 1) - 1
-        out, start = [], 0
-        for end in range(1, len(word) + 1):
-            if cuts >> end & 1:
-                piece = self.ids.get(word[start:end])
-                out += [piece] if piece is not None else [self.byte_ids[b] for b in word[start:end].encode()]
-                start = end
-        return out
-
-    def whole(self, word: str) -> list[int]:
-        """Ids of a long word from the library; the line break keeps its blank apart."""
-        return self.library.encode("\n" + word.replace(BLANK, " "))[2:]
+    def starts(self, word: str) -> np.ndarray:
+        """Which characters of a long word start a piece, by the library; a line break keeps its blank apart."""
+        ids = self.library.encode("\n" + word.replace(BLANK, " "))[2:]
+        ends = np.cumsum([0, *[len(self.bytes[i]) for i in ids]])
+        return np.isin(np.cumsum([0, *[len(c.encode()) for c in word[:-1].replace(BLANK, " ")]]), ends)
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids, without the blank that encoding puts first."""
@@ -92,18 +96,67 @@ def load(path: str) -> Pieces:
         return Pieces(file.read())
 
 
-def _split(text: str | None) -> list[str]:
-    return _WORDS.findall(BLANK + text.replace(" ", BLANK)) if text else []
+def _chunks(texts: pa.Array) -> pa.ListArray:
+    """Every text, with a blank put first, cut before the first blank of each run.
+
+    That blank is left out; the others of its run are written as ``BLANK``.  A null or
+    empty text gives null.
+    """
+    empty = pc.equal(texts, "").fill_null(True).to_numpy(zero_copy_only=False)
+    texts = texts.take(pa.array(np.arange(len(texts)), mask=empty))
+    texts = pc.binary_join_element_wise(" ", pc.replace_substring(texts, BLANK, " "), "")
+    texts = pc.replace_substring(texts, "  ", " " + BLANK)
+    texts = pc.replace_substring(texts, BLANK + " ", BLANK + BLANK)
+    return pc.split_pattern(pc.utf8_slice_codeunits(texts, 1), " ")
+
+
+def _ends(lengths: pa.Array | np.ndarray) -> np.ndarray:
+    """Where consecutive runs start, and the end."""
+    return np.concatenate([[0], np.cumsum(lengths)])
+
+
+def _strings(data: np.ndarray, ends: np.ndarray) -> pa.StringArray:
+    """Consecutive runs of UTF-8 bytes as strings."""
+    return pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data))
+
+
+@dataclass
+class _Words:
+    """The words of some chunks: bytes, and where characters (in bytes), chunks and words (in characters) start."""
+
+    data: np.ndarray
+    chars: np.ndarray
+    chunks: np.ndarray
+    words: np.ndarray
+
+    def strings(self, starts: np.ndarray) -> pa.StringArray:
+        return _strings(self.data, self.chars[starts])
+
+
+def _words(chunks: pa.Array, kinds: np.ndarray) -> _Words:
+    """Cut chunks into words that no piece crosses: blanks with the run of one kind after them, or a line break."""
+    text = "".join([BLANK + x for x in chunks.to_pylist()])
+    data = np.frombuffer(text.encode(), np.uint8)
+    kind = _kinds(text, kinds)
+    start = np.zeros(len(kind) + 1, bool)
+    owners = _ends(pc.add(pc.utf8_length(chunks), 1))
+    start[owners] = True
+    before, here = kind[:-1], kind[1:]
+    start[1:-1] |= (before != here) & (before != _BLANK) | (before == _BREAK) | (here == _BREAK)
+    return _Words(data, np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data)), owners, np.flatnonzero(start))
 
 
-def _distinct_words(docs: DataFrame, text: str, parts: int, most: int = 100_000) -> DataFrame:
+def _distinct_words(docs: DataFrame, text: str, kinds: np.ndarray, parts: int, most: int = 300_000) -> DataFrame:
     """(word, hash) of all texts, dealt to ``parts`` partitions by hash: each word will become many rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: set[str] = set()
-        for batch in batches:
-            for x in batch["text"]:
-                found.update(_split(x.as_py()))
+        for whole in batches:
+            for at in range(0, whole.num_rows, ROWS):
+                chunks = _chunks(whole["text"].slice(at, ROWS)).flatten().unique()
+                for k in range(0, len(chunks), BLOCK):
+                    words = _words(chunks.slice(k, BLOCK), kinds)
+                    found.update(words.strings(words.words).unique().to_pylist())
                 if len(found) >= most:
                     yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["word"])
                     found = set()
@@ -120,14 +173,20 @@ def lattice_cuts(words: DataFrame, pieces: Pieces, key: str = "word") -> DataFra
     ``words`` has distinct strings of 2 to ``LONGEST`` characters, told apart by ``key``; a
     number sorts faster than the word.  A word in which no two characters form a piece has no row.
     """
-    most = max(map(len, pieces.ids))
+    table = pieces.table(words.sparkSession)
+    # The first three characters tell how long a piece may be; two may always be one.
+    sizes = table.where("length(piece) > 2").groupBy(F.substring("piece", 1, 3).alias("head"))
+    sizes = sizes.agg(F.collect_set(F.length("piece")).alias("sizes"))
     n = F.length("word")
-    edges = words.select(*dict.fromkeys([key, "word"]), F.explode(F.sequence(F.lit(0), n - 2)).alias("start"))
-    edges = edges.select("*", F.explode(F.sequence(F.lit(2), F.least(F.lit(most), n - F.col("start")))).alias("size"))
-    edges = edges.select(key, n.alias("n"), "start", "size", F.expr("substring(word, start + 1, size)").alias("piece"))
+    edges = words.select(*dict.fromkeys([key, "word"]), n.alias("n"), F.explode(F.sequence(F.lit(0), n - 2)).alias("start"))
+    edges = edges.withColumn("head", F.expr("substring(word, start + 1, 3)")).join(F.broadcast(sizes), "head", "left")
+    size = F.explode(F.expr("concat(array(2), coalesce(sizes, array()))")).alias("size")
+    edges = edges.select(*dict.fromkeys([key, "word"]), "n", "start", size).where("start + size <= n")
+    piece = F.expr("coalesce(substring(word, start + 1, size), '')")  # never null, so not looked at twice
+    edges = edges.select(key, "n", "start", "size", piece.alias("piece"))
     # An edge is one number that sorts by turn, then rank, then place.
     edge = F.expr("shiftleft(2L * turn + again, 32) | shiftleft(rank, 12) | shiftleft(start, 6) | size")
-    lattice = edges.join(F.broadcast(pieces.table(words.sparkSession)), "piece").select(key, "n", edge.alias("edge"))
+    lattice = edges.join(F.broadcast(table), "piece").select(key, "n", edge.alias("edge"))
     lattice = lattice.groupBy(key).agg(F.max("n").alias("n"), F.sort_array(F.collect_list("edge")).alias("edges"))
 
     def bit(place: Column) -> Column:
@@ -159,7 +218,7 @@ def prepare(docs: DataFrame, pieces: Pieces, text: str = "text") -> Encoder:
     spark = docs.sparkSession
     files = max(4, int(spark.conf.get("spark.sql.shuffle.partitions")))
     folder = new_folder(spark, "word-cuts")
-    words = _distinct_words(docs, text, files).where(F.length("word").between(2, LONGEST))
+    words = _distinct_words(docs, text, pieces.kinds, files).where(F.length("word").between(2, LONGEST))
     cuts = lattice_cuts(words, pieces, "hash")
     number = F.expr(f"cast(shiftright(shiftrightunsigned(hash, 32) * {files}L, 32) as int)")
 
@@ -173,7 +232,39 @@ def prepare(docs: DataFrame, pieces: Pieces, text: str = "text") -> Encoder:
     return Encoder(pieces, folder, files)
 
 
-def encode(docs: DataFrame, encoder: Encoder, keep: list[str], text: str = "text", cached: int = 100_000) -> DataFrame:
+def _encode_chunks(chunks: pa.Array, pieces: Pieces, stored: HashFiles) -> pa.ListArray:
+    """The ids of every chunk with its blank; a character without a piece becomes bytes."""
+    found = _words(chunks, pieces.kinds)
+    words = found.strings(found.words).dictionary_encode()
+    hashes = [xxhash.xxh64_intdigest(w, 42) for w in words.dictionary.cast(pa.binary()).to_pylist()]
+    hashes = np.array(hashes, np.uint64)
+    order = np.argsort(hashes)
+    cuts = np.zeros(len(hashes), np.int64)
+    cuts[order] = stored.find(hashes[order])["cuts"]
+
+    sizes = np.diff(found.words)
+    cuts = np.repeat(cuts[words.indices.to_numpy()], sizes)
+    place = np.arange(len(cuts)) - np.repeat(found.words[:-1], sizes)
+    begins = (place == 0) | (cuts == 0) | (cuts >> np.minimum(place, 63) & 1 == 1)
+    for k in np.flatnonzero(sizes > LONGEST):
+        begins[found.words[k] : found.words[k + 1]] = pieces.starts(words[int(k)].as_py())
+
+    starts = np.append(np.flatnonzero(begins), len(begins))
+    number = pc.index_in(found.strings(starts), value_set=pieces.pieces)
+    spelled = number.is_null().to_numpy(zero_copy_only=False)
+    at = found.chars[starts]
+    sizes = np.where(spelled, np.diff(at), 1)
+    ends = _ends(sizes)
+    ids = np.repeat(pieces.numbers[number.fill_null(0).to_numpy()], sizes)
+    if spelled.any():
+        place = np.arange(len(ids)) + np.repeat(at[:-1] - ends[:-1], sizes)
+        spelled = np.repeat(spelled, sizes)
+        ids[spelled] = np.array(pieces.byte_ids, np.int32)[found.data[place[spelled]]]
+    owners = ends[np.searchsorted(starts, found.chunks)]
+    return pa.ListArray.from_arrays(pa.array(owners, pa.int32()), pa.array(ids))
+
+
+def encode(docs: DataFrame, encoder: Encoder, keep: list[str], text: str = "text") -> DataFrame:
     """Add ``piece_ids``, the whole text's pieces as the model's library gives them, to the kept columns.
 
     ``restored`` tells whether decoding them gives the text again.
@@ -186,44 +277,26 @@ def encode(docs: DataFrame, encoder: Encoder, keep: list[str], text: str = "text
 
     def start() -> Callable[[pa.RecordBatch], list]:
         pieces, stored = sent(), HashFiles(folder, "cuts", files, _CUTS)
-        known: dict[str, tuple[bytes, bytes]] = {}  # a word's ids, and what they decode to
-
-        def learn(words: set[str]) -> None:
-            new = [w for w in words if w not in known]
-            hashes = np.array([xxhash.xxh64_intdigest(w.encode(), 42) for w in new], np.uint64)
-            order = np.argsort(hashes)
-            cuts = np.zeros(len(new), np.int64)
-            cuts[order] = stored.find(hashes[order])["cuts"]
-            for w, c in zip(new, cuts.tolist(), strict=True):
-                ids = pieces.cut(w, c) if len(w) <= LONGEST else pieces.whole(w)
-                known[w] = np.array(ids, np.int32).tobytes(), b"".join([pieces.bytes[i] for i in ids])
 
         def compute(batch: pa.RecordBatch) -> list:
-            out: list[np.ndarray] = []
-            restored: list[bool] = []
-            waiting: list[tuple[str, list[str]]] = []
-            size = 0
-
-            def flush() -> None:
-                if len(known) > cached:
-                    known.clear()
-                learn(set().union(*[words for _, words in waiting]))
-                for whole, words in waiting:
-                    found = [known[w] for w in words]
-                    out.append(np.frombuffer(b"".join([ids for ids, _ in found]), np.int32))
-                    restored.append(b"".join([x for _, x in found]) == (f" {whole}".encode() if whole else b""))
-                waiting.clear()
-
-            for x in batch[text]:
-                whole = x.as_py()
-                waiting.append((whole, _split(whole)))
-                size += len(waiting[-1][1])
-                if size > 100_000:
-                    flush()
-                    size = 0
-            flush()
-            ends = np.cumsum([0, *map(len, out)]).astype(np.int32)
-            return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(out))), restored]
+            chunks = _chunks(batch[text])
+            found = chunks.flatten().dictionary_encode()
+            blocks = [found.dictionary.slice(k, BLOCK) for k in range(0, len(found.dictionary), BLOCK)]
+            none = pa.array([], pa.list_(pa.int32()))
+            ids = pa.concat_arrays([none, *[_encode_chunks(x, pieces, stored) for x in blocks]]).take(found.indices)
+            # Texts end where their last chunks do.
+            ends = _ends(ids.value_lengths())[_ends(chunks.value_lengths().fill_null(0))]
+            ids = ids.flatten()
+            # Decoding gives the blank that encoding puts first.
+            plain = pieces.spelled.take(ids)
+            places = _ends(pc.binary_length(plain))[ends]
+            data = memoryview(plain.buffers()[2] or b"").cast("B")
+            whole = [x.as_py() or "" for x in batch[text]]
+            restored = [
+                data[a:b] == (f" {x}".encode() if x else b"")
+                for x, a, b in zip(whole, places[:-1].tolist(), places[1:].tolist(), strict=True)
+            ]
+            return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids), restored]
 
         return compute
 
