@@ -3,7 +3,8 @@
 Every element gets its characters per tag, adjusted for the share of link text.  The
 densest element's path up to the body gives the lowest density that content can have;
 among elements at or above it, the one whose children's densities sum highest is the
-article.  Menus, forms, adverts, notices and comments are cut before counting.
+article.  Menus, forms, adverts, notices and comments are cut before counting, unless
+they wrap an article or most of the page's text: there the densities decide.
 """
 
 from __future__ import annotations
@@ -36,15 +37,16 @@ _INLINE = frozenset(
 )
 # Elements that never hold article text.
 _CUT = frozenset(
-    "head nav footer aside form button select option input dialog menu object audio video canvas".split()
+    "head nav footer aside button select option input dialog menu object audio video canvas".split()
 )
 # Words in a class, id or role that mark an element as something beside the article.
 _CUT_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent "
     "notice notices alert newsletter subscribe subscription sidebar complementary menu navbar nav navigation "
-    "breadcrumb breadcrumbs comment comments disqus related share sharing social widget footer contentinfo popup modal "
+    "breadcrumb breadcrumbs related share sharing social widget footer contentinfo popup modal "
     "search pagination".split()
 )
+_COMMENT_NAMES = frozenset("comment comments disqus".split())
 _WHOLE = frozenset(["html", "body", "main", "article"])
 # A new block of these kinds ends an open paragraph, list item or table cell.
 _ENDS = {"li": "li", "dt": "dd dt", "dd": "dd dt", "tr": "td th tr", "td": "td th", "th": "td th", "option": "option"}
@@ -55,29 +57,63 @@ _ENDS_P = frozenset(
 
 
 class _Element:
-    __slots__ = ("chars", "cut", "density", "first", "last", "link_chars", "link_tags", "name", "parent", "sum", "tags")
+    __slots__ = (
+        "aside", "chars", "comment", "cut", "density", "first", "last", "link_chars", "link_tags", "name", "parent",
+        "plain", "sum", "tags", "wraps",
+    )
 
-    def __init__(self, name: str, parent: _Element | None, first: int, cut: bool) -> None:
+    def __init__(self, name: str, parent: _Element | None, first: int, cut: bool, names: set[str]) -> None:
         self.name, self.parent, self.first, self.last, self.cut = name, parent, first, first, cut
+        self.comment = name not in ("html", "body", "main") and not _COMMENT_NAMES.isdisjoint(names)
+        # Whether it looks like something beside the article, and whether it is or holds one.
+        self.aside = self.comment or name == "form" or (name not in _WHOLE and not _CUT_NAMES.isdisjoint(names))
+        self.wraps = name in ("main", "article") and not self.comment
+        self.plain = 0
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.sum = 0.0
 
 
-def _is_cut(name: str, attributes: str, stack: list[_Element]) -> bool:
+def _is_cut(name: str, stack: list[_Element]) -> bool:
     if stack[-1].cut or name in _CUT:
         return True
-    if name in _WHOLE:
-        return False
-    if name == "header" and not any(x.name in ("article", "main") for x in stack):
-        return True
-    return bool(attributes) and any(
-        not _CUT_NAMES.isdisjoint(_WORD.findall(m[1].lower())) for m in _NAMED.finditer(attributes)
-    )
+    return name == "header" and not any(x.name in ("article", "main") for x in stack)
+
+
+def _names(attributes: str) -> set[str]:
+    return {word for m in _NAMED.finditer(attributes) for word in _WORD.findall(m[1].lower())} if attributes else set()
+
+
+def _in_article(x: _Element) -> bool:
+    while x.parent and x.name not in ("article", "main"):
+        x = x.parent
+    return x.parent is not None
+
+
+def _cut_asides(pieces: list[str], elements: list[_Element]) -> None:
+    """Cut forms and elements named as asides, but none around an article or most of the page's unlinked text.
+
+    Comments inside an element don't count as its text, so a long discussion isn't taken for the article.
+    Beside an article, only text in further elements counts, so a line of advertising isn't taken for a second one.
+    """
+    for x in reversed(elements):
+        x.plain += x.chars - x.link_chars
+        if x.parent and not x.cut:
+            x.parent.wraps |= x.wraps
+            x.parent.plain += 0 if x.comment else x.plain
+    for x in elements[1:]:
+        if x.parent.cut:
+            x.cut = True
+        elif x.aside and not x.cut and not x.wraps:
+            page = elements[0].plain + (x.plain if x.comment else 0)
+            held = x.plain - (x.chars - x.link_chars if elements[0].wraps and not _in_article(x) else 0)
+            if 2 * held <= page:
+                x.cut = True
+                pieces[x.first : x.last] = [""] * (x.last - x.first)
 
 
 def _parse(html: str) -> tuple[list[str], list[_Element]]:
     """Pieces of kept text, with blanks between blocks, and all elements, parents before children."""
-    root = _Element("", None, 0, False)
+    root = _Element("", None, 0, False, set())
     pieces, elements, stack = [], [root], [root]
 
     def add_text(raw: str) -> None:
@@ -119,11 +155,12 @@ def _parse(html: str) -> tuple[list[str], list[_Element]]:
         if name in _VOID:
             stack[-1].tags += 1
             continue
-        element = _Element(name, stack[-1], len(pieces), _is_cut(name, m[4] or m[7] or "", stack))
+        element = _Element(name, stack[-1], len(pieces), _is_cut(name, stack), _names(m[4] or m[7] or ""))
         elements.append(element)
         stack.append(element)
     add_text(html[end:])
     close(0)
+    _cut_asides(pieces, elements)
     return pieces, elements
 
 
