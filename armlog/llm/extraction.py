@@ -3,8 +3,10 @@
 Every element gets its characters per tag, adjusted for the share of link text.  The
 densest element's path up to the body gives the lowest density that content can have;
 among elements at or above it, the one whose children's densities sum highest is the
-article.  Menus, forms, adverts, notices and comments are cut before counting, unless
-they wrap an article or most of the page's text: there the densities decide.
+article.  If it lies in an article element that is dense enough too, the nearest one is
+taken whole, unless this adds mostly links.  Menus, forms, adverts, notices and comments
+are cut before counting, unless they wrap an article or most of the page's text: there
+the densities decide.
 """
 
 from __future__ import annotations
@@ -193,11 +195,12 @@ def main_text(html: str | None) -> str:
         x = x.parent
         least = min(least, x.density)
     found = max((x for x in kept if x.density >= least), key=lambda x: x.sum)
+    # An article's title and paragraphs may lie in separate parts of it.
     x = found
-    while x.parent:  # an article's title and paragraphs may lie in separate parts of it
+    while x.parent and x.name != "article":
         x = x.parent
-        if x.name in ("article", "main"):
-            found = x
+    if x.parent and x.density >= least and 2 * (x.link_chars - found.link_chars) <= x.chars - found.chars:
+        found = x
     return " ".join("".join(pieces[found.first : found.last]).split())
 
 
