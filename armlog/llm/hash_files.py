@@ -58,10 +58,13 @@ class HashFiles:
         self.folder, self.kind, self.files, self.dtype = folder, kind, files, dtype
         self.maps: dict[int, np.ndarray] = {}
 
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The record of each of the sorted hashes; zeros where there is none."""
+    def find(self, hashes: np.ndarray, of: np.ndarray | None = None) -> np.ndarray:
+        """The record of each of the sorted hashes; zeros where there is none.
+
+        ``of`` gives the hashes' file numbers if something else deals them; they are sorted by it first.
+        """
         out = np.zeros(len(hashes), self.dtype)
-        cuts = np.searchsorted(file_of(hashes, self.files), np.arange(self.files + 1))
+        cuts = np.searchsorted(file_of(hashes, self.files) if of is None else of, np.arange(self.files + 1))
         for k in np.flatnonzero(np.diff(cuts)):
             if k not in self.maps:
                 self.maps[k] = _mapped(self.folder, f"{self.kind}-{k}", self.dtype)

@@ -1,10 +1,11 @@
-"""Interpolated modified Kneser-Ney scores of texts under a word-pair model of a corpus.
-
-Spark counts the pairs of neighbouring words.  Each shuffle partition owns a range of
-hashed pairs and stores them as sorted arrays in a file in the shared checkpoint
-folder; a second set of files holds the statistics of single words.  Workers map these
-files into memory and look words up by binary search, so the model isn't held in any
-process and may be larger than a worker's memory.
+"""Interpolated modified Kneser-Ney scores of texts under an n-gram model of a corpus.
+
+Spark counts the longest grams: runs of ``order`` neighbouring words.  Each shuffle
+partition owns a range of hashes and stores its grams as sorted arrays in a file in the
+shared checkpoint folder, then passes on their last words, from which the next shorter
+grams are counted: a shorter gram's number is that of the different words before it.
+Workers map these files into memory and look grams up by binary search, so the model
+isn't held in any process and may be larger than a worker's memory.
 """
 
 from __future__ import annotations
@@ -25,12 +26,14 @@ from armlog.session import reliable_checkpoint
 # Words are known by the upper 48 bits of their hash; two stand for the ends of a text.
 _SHIFT = np.uint64(16)
 START, END = np.uint64(1), np.uint64(2)
-_WORD = np.dtype([("word", "u8"), ("n", "i8"), ("follows", "i8"), ("backoff", "f8")])
-_PAIR = np.dtype([("pair", "u8"), ("n", "u4")])
+_WORD = np.dtype([("word", "u8"), ("n", "i8"), ("follows", "i8"), ("leads", "i8"), ("backoff", "f8")])
+_GRAM = np.dtype([("gram", "u8"), ("n", "u4")])
+# How often a gram of two or more words is continued, and by how many words once, twice and more often.
+_CONTEXT = np.dtype([("context", "u8"), ("leads", "u4"), ("once1", "u4"), ("once2", "u4"), ("once3", "u4")])
 
 
 @dataclass
-class PairModel:
+class GramModel:
     """Where the model's files lie, and the corpus-wide constants of its formulas."""
 
     folder: str
@@ -38,8 +41,7 @@ class PairModel:
     tokens: int  # training tokens, ends of texts included
     vocabulary: int  # distinct ones
     pairs: int  # distinct pairs
-    pair_discounts: tuple[float, ...]
-    word_discounts: tuple[float, ...]
+    discounts: list[tuple[float, ...]]  # of single words, pairs and so on
     unseen: float  # probability of one unseen word after an unseen word
 
 
@@ -47,17 +49,38 @@ def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return mix(a * np.uint64(0x9E3779B97F4A7C15) + b)
 
 
-def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """(first text, previous word, word, starts): every text's words and then its end."""
+def _hashed(grams: np.ndarray) -> np.ndarray:
+    """One hash for each column of words."""
+    out = grams[0]
+    for word in grams[1:]:
+        out = _pair(out, word)
+    return out
+
+
+def _owner(grams: np.ndarray, files: int) -> np.ndarray:
+    """Pairs are dealt by both words, as many pairs share a frequent one; longer grams by all words but the last."""
+    return file_of(_hashed(grams if len(grams) == 2 else grams[:-1]), files)
+
+
+def _tokens(texts: pa.Array, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first text, grams, starts): every text's words and then its end, each below the words before it."""
     for w in words(texts, SPACED):
         starts = w.starts + np.arange(len(w) + 1)
         token = np.full(len(w.hashes) + len(w), END)
         inside = np.ones(len(token), bool)
         inside[starts[1:] - 1] = False
         token[inside] = np.maximum(w.hashes >> _SHIFT, np.uint64(3))
-        before = np.append(START, token[:-1])
-        before[starts[:-1]] = START
-        yield w.first, before, token, starts
+        grams = [token]
+        for _ in range(order - 1):
+            grams.insert(0, _shifted(grams[0], starts, START))
+        yield w.first, np.stack(grams), starts
+
+
+def _shifted(values: np.ndarray, starts: np.ndarray, first: int | np.uint64) -> np.ndarray:
+    """The value before each one in its text."""
+    out = np.append(values[:1], values[:-1])
+    out[starts[:-1]] = first
+    return out
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -71,12 +94,59 @@ def _unpacked(data: list[bytes], dtype: str) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, dtype)
 
 
-def _totals(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, with the sum of their numbers."""
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that sorts the keys, and where each distinct one starts in it."""
     order = np.argsort(keys)
-    keys, n = keys[order], n[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, int)
-    return keys[first], np.add.reduceat(n, first) if len(first) else n
+    keys = keys[order]
+    return order, np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+
+
+def _summed(grams: np.ndarray, *numbers: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct grams by their hash, with the sums of their numbers."""
+    order, first = _runs(_hashed(grams))
+    return grams[:, order[first]], *(np.add.reduceat(x[order], first) for x in numbers)
+
+
+def _dealt(grams: np.ndarray, n: np.ndarray, times: np.ndarray, files: int, sizes: list[int]) -> pa.Table:
+    """Grams and their numbers, one packed row per file; ``sizes`` stand on the first row only."""
+    owner = _owner(grams, files)
+    order = np.lexsort((*grams[1::-1], owner))
+    cuts = np.searchsorted(owner[order], np.arange(files + 1))
+    rows = []
+    for k in np.flatnonzero(np.diff(cuts)).tolist():
+        here = order[cuts[k] : cuts[k + 1]]
+        numbers = (_packed(x[here].astype(np.uint32)) for x in (n, times))
+        rows.append([k, _packed(grams[:, here].ravel()), *numbers, [] if rows else sizes])
+    return pa.table([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), _PACKED, strict=True)], names=_COLUMNS)
+
+
+def _received(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
+    """What ``_dealt`` sent to one file, summed."""
+    grams = np.concatenate([_unpacked([x], "u8").reshape(length, -1) for x in table["words"].to_pylist()], axis=1)
+    numbers = (_unpacked(table[c].to_pylist(), "u4").astype(np.int64) for c in ("n", "times"))
+    sizes = [x for x in table["sizes"].to_pylist() if x]
+    return *_summed(grams, *numbers), np.sum(sizes, axis=0).tolist() if sizes else []
+
+
+def _store_grams(folder: str, file: int, grams: np.ndarray, n: np.ndarray) -> None:
+    stored = np.zeros(len(n), _GRAM)
+    stored["gram"], stored["n"] = _hashed(grams), np.minimum(n, 2**32 - 1)
+    store(folder, f"grams{len(grams)}-{file}", stored)
+
+
+def _store_contexts(folder: str, file: int, grams: np.ndarray, n: np.ndarray) -> None:
+    """What follows the grams' first words.
+
+    Where a single word follows once, nothing is stored: such a context is known from being a gram itself.
+    """
+    context = _hashed(grams[:-1])
+    order, first = _runs(context)
+    stored = np.zeros(len(first), _CONTEXT)
+    stored["context"] = context[order[first]]
+    for name, x in (("leads", n), ("once1", n == 1), ("once2", n == 2), ("once3", n > 2)):
+        stored[name] = np.minimum(np.add.reduceat(x[order].astype(np.int64), first), 2**32 - 1)
+    stored = stored[(stored["leads"] > 1) | (grams[-2][order[first]] == START)]
+    store(folder, f"contexts{len(grams)}-{file}", stored)
 
 
 def _discounts(n: tuple[int, ...]) -> tuple[float, ...]:
@@ -86,64 +156,80 @@ def _discounts(n: tuple[int, ...]) -> tuple[float, ...]:
     return tuple(min(max(x, 0.05), k - 0.05) for k, x in enumerate(found, 1))
 
 
-def train(docs: DataFrame, text: str = "text", summed_tokens: int = 2_500_000) -> PairModel:
-    """Count the pairs of all rows of ``docs``; a null text counts as an empty one.
+def train(docs: DataFrame, text: str = "text", order: int = 3, summed_tokens: int = 2_500_000) -> GramModel:
+    """Count the grams of up to ``order`` words, two at least, of all rows of ``docs``; a null text counts as an empty one.
 
-    Each task sums the pairs of ``summed_tokens`` tokens at a time before they are
-    shuffled, and partitions own ranges of hashed pairs, so a frequent word's pairs are spread out.
+    Each task sums the grams of ``summed_tokens`` tokens at a time before they are shuffled.
     """
+    if order < 2:
+        raise ValueError("order must be 2 or more")
     spark = docs.sparkSession
     files = max(4, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    folder = new_folder(spark, "pair-model")
+    folder = new_folder(spark, "gram-model")
+    statistic = [*_STATISTICS, *(f"size{k}_{j}" for k in range(order, 1, -1) for j in (1, 2, 3, 4))]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        def summed() -> Iterator[pa.RecordBatch]:
+            grams = np.concatenate(waiting, axis=1)
+            waiting.clear()
+            grams, n = _summed(grams, np.ones(grams.shape[1], np.int64))
+            yield from _dealt(grams, n, n, files, []).to_batches()
+
+        waiting: list[np.ndarray] = []
         for batch in batches:
-            for _, before, token, _ in _tokens(batch["text"]):
-                waiting.append((before, token))
-                if sum(len(x) for x, _ in waiting) >= summed_tokens:
-                    yield _counted(waiting, files)
-                    waiting = []
+            for _, grams, _ in _tokens(batch["text"], order):
+                waiting.append(grams)
+                if sum(x.shape[1] for x in waiting) >= summed_tokens:
+                    yield from summed()
         if waiting:
-            yield _counted(waiting, files)
+            yield from summed()
+
+    def shorten(length: int) -> Callable[[tuple, pa.Table], pa.Table]:
+        def run(key: tuple, table: pa.Table) -> pa.Table:
+            grams, n, times, sizes = _received(table, length)
+            _store_grams(folder, key[0].as_py(), grams, n)
+            _store_contexts(folder, key[0].as_py(), grams, n)
+            sizes = [*(sizes or [0] * 4 * (order - length)), *(int((n == k).sum()) for k in (1, 2, 3, 4))]
+            shorter = _summed(grams[1:], np.ones(len(n), np.int64), times)
+            return _dealt(*shorter, files, sizes)
+
+        return run
 
     def combine(key: tuple, table: pa.Table) -> pa.Table:
-        before, token = (_unpacked(table[c].to_pylist(), "u8") for c in ("before", "token"))
-        pairs, at = np.unique(_pair(before, token), return_index=True)
-        before, token = before[at], token[at]
-        hashed = _pair(*(_unpacked(table[c].to_pylist(), "u8") for c in ("before", "token")))
-        _, n = _totals(hashed, _unpacked(table["n"].to_pylist(), "u4").astype(np.int64))
-        stored = np.zeros(len(pairs), _PAIR)
-        stored["pair"], stored["n"] = pairs, np.minimum(n, 2**32 - 1)
-        store(folder, f"pairs-{key[0].as_py()}", stored)
-        word, where = np.unique(np.concatenate([before, token]), return_inverse=True)
-        left, right = where[: len(before)], where[len(before) :]
+        pairs, n, times, sizes = _received(table, 2)
+        _store_grams(folder, key[0].as_py(), pairs, n)
+        word, where = np.unique(pairs, return_inverse=True)
+        left, right = where.reshape(2, -1)
         count_as = lambda at, weight: np.bincount(at, weight, len(word)).astype(np.int64)
-        columns = [count_as(right, n), count_as(right, None), count_as(left, n)]
+        columns = [count_as(right, times), count_as(right, None), count_as(left, n)]
         columns += [count_as(left, n == k) for k in (1, 2)] + [count_as(left, n > 2)]
-        columns += [np.where(np.arange(len(word)) == 0, (n == k).sum(), 0) for k in (1, 2, 3, 4)]
-        return pa.table(dict(zip(_STATISTICS, [word.astype(np.int64), *columns], strict=True)))
+        sizes = [*(sizes or [0] * 4 * (order - 2)), *(int((n == k).sum()) for k in (1, 2, 3, 4))]
+        columns += [np.where(np.arange(len(word)) == 0, x, 0) for x in sizes]
+        return pa.table(dict(zip(statistic, [word.astype(np.int64), *columns], strict=True)))
 
     # A word's statistics: n and follows as the second of a pair, the others as the first;
-    # pairs1 to pairs4 count the file's pairs by frequency, each on one row only.
-    packed = docs.select(F.col(text).alias("text")).mapInArrow(count, "file int, before binary, token binary, n binary")
-    rows = packed.groupBy("file").applyInArrow(combine, ", ".join(f"{c} long" for c in _STATISTICS))
-    statistics = reliable_checkpoint(rows.groupBy("word").agg(*(F.sum(c).alias(c) for c in _STATISTICS[1:])))
+    # sizes count the file's grams of each length by their numbers 1 to 4, on one row only.
+    rows = docs.select(F.col(text).alias("text")).mapInArrow(count, _SENT)
+    for length in range(order, 2, -1):
+        rows = rows.groupBy("file").applyInArrow(shorten(length), _SENT)
+    rows = rows.groupBy("file").applyInArrow(combine, ", ".join(f"{c} long" for c in statistic))
+    statistics = reliable_checkpoint(rows.groupBy("word").agg(*(F.sum(c).alias(c) for c in statistic[1:])))
 
     seen = F.col("follows") > 0
-    sizes = {f"pairs{k}": F.sum(f"pairs{k}") for k in (1, 2, 3, 4)}
+    sizes = {c: F.sum(c) for c in statistic if c.startswith("size")}
     sizes |= {f"words{k}": F.sum((F.col("follows") == k).cast("long")) for k in (1, 2, 3, 4)}
     sizes |= {"tokens": F.sum("n"), "words": F.sum(seen.cast("long")), "pairs": F.sum("follows")}
     sizes |= {"more": F.sum((F.col("follows") > 2).cast("long"))}
     total = {k: v or 0 for k, v in statistics.agg(*(v.alias(k) for k, v in sizes.items())).first().asDict().items()}
-    of_pairs = _discounts(tuple(total[f"pairs{k}"] for k in (1, 2, 3, 4)))
-    of_words = _discounts(tuple(total[f"words{k}"] for k in (1, 2, 3, 4)))
+    names = ["words", *(f"size{k}_" for k in range(2, order + 1))]
+    discounts = [_discounts(tuple(total[f"{x}{j}"] for j in (1, 2, 3, 4))) for x in names]
+    of_words, of_pairs = discounts[:2]
     freed = of_words[0] * total["words1"] + of_words[1] * total["words2"] + of_words[2] * total["more"]
     unseen = (freed / total["pairs"] if total["pairs"] else 1.0) / (total["words"] + 1)
 
     backoff: Column = sum(F.col(f"once{k}") * d for k, d in zip((1, 2, 3), of_pairs, strict=True)) / F.col("leads")
     table = statistics.select(
-        "word", "n", "follows", F.when(F.col("leads") > 0, backoff).otherwise(1.0).alias("backoff")
+        "word", "n", "follows", "leads", F.when(F.col("leads") > 0, backoff).otherwise(1.0).alias("backoff")
     )
 
     def keep_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,83 +239,81 @@ def train(docs: DataFrame, text: str = "text", summed_tokens: int = 2_500_000) -
 
     def write(key: tuple, found: pa.Table) -> pa.Table:
         stored = np.zeros(len(found), _WORD)
-        for c in ("n", "follows", "backoff"):
+        for c in ("n", "follows", "leads", "backoff"):
             stored[c] = found[c].to_numpy()
         stored["word"] = mix(found["word"].to_numpy().astype(np.uint64))
         store(folder, f"words-{key[0].as_py()}", np.sort(stored, order="word"))
         return pa.table({"rows": pa.array([len(found)], pa.int64())})
 
-    dealt = table.mapInArrow(keep_words, "word long, n long, follows long, backoff double, file int")
+    dealt = table.mapInArrow(keep_words, "word long, n long, follows long, leads long, backoff double, file int")
     dealt.groupBy("file").applyInArrow(write, "rows long").agg(F.sum("rows")).collect()
-    return PairModel(folder, files, total["tokens"], total["words"], total["pairs"], of_pairs, of_words, unseen)
-
-
-def _counted(found: list[tuple[np.ndarray, np.ndarray]], files: int) -> pa.RecordBatch:
-    """Distinct pairs and how often they occur, one packed row per file."""
-    before, token = (np.concatenate(x) for x in zip(*found, strict=True))
-    found.clear()
-    order = np.argsort(_pair(before, token))
-    before, token = before[order], token[order]
-    at = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (token[1:] != token[:-1])))
-    n = np.diff(np.append(at, len(token))).astype(np.uint32)
-    before, token = before[at], token[at]
-    cuts = np.searchsorted(file_of(_pair(before, token), files), np.arange(files + 1))
-    rows = []
-    for k in np.flatnonzero(np.diff(cuts)).tolist():
-        here = slice(cuts[k], cuts[k + 1])
-        by_word = np.argsort(before[here])
-        rows.append([k, *(_packed(x[here][by_word]) for x in (before, token, n))])
-    columns = [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), _PACKED, strict=True)]
-    return pa.RecordBatch.from_arrays(columns, names=["file", "before", "token", "n"])
+    return GramModel(folder, files, total["tokens"], total["words"], total["pairs"], discounts, unseen)
 
 
-_PACKED = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-_STATISTICS = ["word", "n", "follows", "leads", "once1", "once2", "once3", "pairs1", "pairs2", "pairs3", "pairs4"]
+_SENT = "file int, words binary, n binary, times binary, sizes array<long>"
+_COLUMNS = ["file", "words", "n", "times", "sizes"]
+_PACKED = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
+_STATISTICS = ["word", "n", "follows", "leads", "once1", "once2", "once3"]
 
 
 def _discounted(n: np.ndarray, by: tuple[float, ...]) -> np.ndarray:
     return np.maximum(n - np.array([0.0, *by])[np.minimum(n, 3).astype(np.int64)], 0)
 
 
-def score(docs: DataFrame, model: PairModel, keep: list[str], text: str = "text") -> DataFrame:
+def score(docs: DataFrame, model: GramModel, keep: list[str], text: str = "text") -> DataFrame:
     """Add token counts and log10 probabilities of the whole texts to the kept columns.
 
-    ``base_score`` is the add-one unigram score, ``score`` the pair model's.  A null or
+    ``base_score`` is the add-one unigram score, ``score`` the gram model's.  A null or
     empty text is scored as a lone end of text.  Under a model of an empty corpus every
     token is unseen.
     """
 
     def start() -> Callable[[pa.RecordBatch], list]:
-        known_words = HashFiles(model.folder, "words", model.files, _WORD).find
-        known_pairs = HashFiles(model.folder, "pairs", model.files, _PAIR).find
+        order = len(model.discounts)
+        files = lambda kind, dtype: HashFiles(model.folder, kind, model.files, dtype)
+        known_words = files("words", _WORD).find
+        known = {k: files(f"grams{k}", _GRAM) for k in range(2, order + 1)}
+        contexts = {k: files(f"contexts{k}", _CONTEXT) for k in range(3, order + 1)}
+
+        def numbers(grams: np.ndarray) -> np.ndarray:
+            distinct, at, again = np.unique(_hashed(grams), return_index=True, return_inverse=True)
+            of = _owner(grams[:, at], model.files)
+            by_file = np.argsort(of, kind="stable")
+            n = np.zeros(len(distinct), np.int64)
+            n[by_file] = known[len(grams)].find(distinct[by_file], of[by_file])["n"]
+            return n[again]
+
+        def continued(grams: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """How often the grams' first words are continued, and the weight of shorter grams after them."""
+            distinct, again = np.unique(_hashed(grams[:-1]), return_inverse=True)
+            found = contexts[len(grams)].find(distinct)[again]
+            freed = sum(found[f"once{j}"] * d for j, d in enumerate(model.discounts[len(grams) - 1], 1))
+            once = (found["leads"] == 0) & (shorter > 0)
+            leads = np.where(once, 1, found["leads"].astype(np.int64))
+            return leads, np.where(once, model.discounts[len(grams) - 1][0], freed / np.maximum(leads, 1))
 
         def compute(batch: pa.RecordBatch) -> list:
             counts = [np.zeros(batch.num_rows, np.int64) for _ in range(2)]
             scores = [np.zeros(batch.num_rows) for _ in range(2)]
-            for first, before, token, starts in _tokens(batch[text]):
-                distinct, where = np.unique(mix(np.append(token, START)), return_inverse=True)
-                word = known_words(distinct)
-                here, where_before = where[:-1], np.append(where[-1], where[:-2])
-                where_before[starts[:-1]] = where[-1]
-                pairs, again = np.unique(_pair(before, token), return_inverse=True)
-                n = known_pairs(pairs)["n"].astype(np.int64)[again]
-                leads = np.where(distinct == mix(np.array([START]))[0], model_texts(word), word["n"])[where_before]
-                lower = _discounted(word["follows"], model.word_discounts) / max(1, model.pairs) + model.unseen
-                seen = leads > 0
-                p = np.where(seen, word["backoff"][where_before], 1.0) * lower[here]
-                p += np.where(seen, _discounted(n, model.pair_discounts) / np.maximum(leads, 1), 0)
+            for first, grams, starts in _tokens(batch[text], order):
+                distinct, where = np.unique(mix(grams[-2:]), return_inverse=True)
+                before, word = known_words(distinct)[where.reshape(2, -1)]
+                p = _discounted(word["follows"], model.discounts[0]) / max(1, model.pairs) + model.unseen
+                leads, backoff, n = before["leads"], before["backoff"], None
+                for k in range(2, order + 1):
+                    if k > 2:
+                        leads, backoff = continued(grams[-k:], _shifted(n, starts, 0))
+                    n = numbers(grams[-k:])
+                    p = np.where(leads > 0, backoff, 1.0) * p
+                    p += np.where(leads > 0, _discounted(n, model.discounts[k - 1]) / np.maximum(leads, 1), 0)
                 base = (word["n"] + 1) / (model.tokens + model.vocabulary + 1)
                 at = slice(first, first + len(starts) - 1)
                 counts[0][at] = np.diff(starts)
-                counts[1][at] = sums((word["n"][here] > 0).astype(np.int64), starts)
-                scores[0][at] = sums(np.log10(base)[here], starts)
+                counts[1][at] = sums((word["n"] > 0).astype(np.int64), starts)
+                scores[0][at] = sums(np.log10(base), starts)
                 scores[1][at] = sums(np.log10(p), starts)
             return [*counts, *scores]
 
-        def model_texts(word: np.ndarray) -> int:
-            """How many texts the corpus has: as many as ends."""
-            return int(known_words(mix(np.array([END])))["n"][0])
-
         return compute
 
     return derive(docs, keep, [text], "n_tokens long, n_known long, base_score double, score double", start)
