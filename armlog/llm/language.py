@@ -110,19 +110,28 @@ def _mixture(likelihood: np.ndarray, starts: np.ndarray, rounds: int) -> np.ndar
     return shares
 
 
-def _chosen(likelihood: np.ndarray, starts: np.ndarray, shares: np.ndarray, penalty: float, most: int) -> np.ndarray:
-    """How many of a document's largest languages the penalised likelihood keeps."""
+def _chosen(likelihood: np.ndarray, starts: np.ndarray, shares: np.ndarray, penalty: float) -> np.ndarray:
+    """How many of a document's largest languages the penalised likelihood keeps.
+
+    Languages are added one by one, to each document until its penalised likelihood falls.
+    """
     n = np.diff(starts)
     order = np.argsort(-shares, axis=1, kind="stable")
     best, size = np.full(len(n), -np.inf), np.ones(len(n), int)
-    for k in range(1, min(most, shares.shape[1]) + 1):
-        kept = np.zeros_like(shares)
-        np.put_along_axis(kept, order[:, :k], np.take_along_axis(shares, order[:, :k], 1), 1)
+    rising = np.arange(len(n))
+    for k in range(1, shares.shape[1] + 1):
+        top = order[rising, :k]
+        kept = np.zeros((len(rising), shares.shape[1]), shares.dtype)
+        np.put_along_axis(kept, top, np.take_along_axis(shares[rising], top, 1), 1)
         kept /= kept.sum(1, keepdims=True)
-        fit = np.log((likelihood * np.repeat(kept, n, axis=0)).sum(1, dtype=np.float64) + 1e-30)
-        value = sums(fit, starts) - penalty * k * np.log(n + 1.0)
-        better = value > best
-        best[better], size[better] = value[better], k
+        fit = np.log((likelihood * np.repeat(kept, n[rising], axis=0)).sum(1, dtype=np.float64) + 1e-30)
+        value = sums(fit, np.append(0, np.cumsum(n[rising]))) - penalty * k * np.log(n[rising] + 1.0)
+        better = value > best[rising]
+        likelihood = likelihood[np.repeat(better, n[rising])]
+        rising = rising[better]
+        best[rising], size[rising] = value[better], k
+        if not len(rising):
+            break
     return size
 
 
@@ -133,12 +142,10 @@ def identify(
     text: str = "text",
     rounds: int = 8,
     penalty: float = 2.0,
-    most: int = 4,
 ) -> DataFrame:
     """Add ``lang_pred``, ``score`` (its share of the words) and ``languages`` to the kept columns.
 
-    ``languages`` lists the chosen set, largest share first, of at most ``most``
-    languages.  A text that is null or has no letter gives ``und``, 0 and an empty
+    ``languages`` lists the chosen set, largest share first.  A text that is null or has no letter gives ``und``, 0 and an empty
     list, as does any text under a model without languages.
     """
     sent = shared(docs.sparkSession, model)
@@ -166,7 +173,7 @@ def identify(
                 likelihood = np.exp(fit - fit.max(1, keepdims=True))
                 starts = np.searchsorted(at, offsets)
                 shares = _mixture(likelihood, starts, rounds)
-                sizes = _chosen(likelihood, starts, shares, penalty, most)
+                sizes = _chosen(likelihood, starts, shares, penalty)
                 order = np.argsort(-shares, axis=1, kind="stable")
                 for i in np.flatnonzero(np.diff(starts)):
                     letters_here = inside[offsets[i] : offsets[i + 1]] & (letters[offsets[i] : offsets[i + 1]] < 0x80)
