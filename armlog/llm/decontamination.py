@@ -230,10 +230,13 @@ def _merged(spans: list[list[int]]) -> list[list[int]]:
 def remove(found: DataFrame, text: str = "text", longest: int = 0, coverage: float = 0.5) -> DataFrame:
     """Cut spans of more than ``longest`` words out of the texts; drop rows hit beyond ``coverage``.
 
+    Shorter spans count as hits only where a single one exceeds ``coverage``.
     ``found`` is the result of ``find`` with the text kept; its three columns go.
     White space and punctuation between two removed words go with them.
     """
-    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    size = lambda x: x["end"] - x["start"]
+    counted = F.filter("spans", lambda x: (size(x) > longest) | (size(x) > coverage * F.col("n_words")))
+    hit = F.aggregate(counted, F.lit(0).cast("long"), lambda n, x: n + size(x))
     left = found.where((F.col("n_words") == 0) | (hit <= coverage * F.col("n_words")))
     names = [c for c in left.columns if c not in ("n_words", "spans", "items")]
 
