@@ -23,8 +23,7 @@ from armlog.llm.hash_files import HashFiles, file_of, new_folder, store
 from armlog.llm.words import SPACED, mix, words
 from armlog.session import reliable_checkpoint
 
-# Words are known by the upper 48 bits of their hash; two stand for the ends of a text.
-_SHIFT = np.uint64(16)
+# Words are known by their hash; two values stand for the ends of a text.
 START, END = np.uint64(1), np.uint64(2)
 _WORD = np.dtype([("word", "u8"), ("n", "i8"), ("follows", "i8"), ("leads", "i8"), ("backoff", "f8")])
 _GRAM = np.dtype([("gram", "u8"), ("n", "u4")])
@@ -69,7 +68,7 @@ def _tokens(texts: pa.Array, order: int) -> Iterator[tuple[int, np.ndarray, np.n
         token = np.full(len(w.hashes) + len(w), END)
         inside = np.ones(len(token), bool)
         inside[starts[1:] - 1] = False
-        token[inside] = np.maximum(w.hashes >> _SHIFT, np.uint64(3))
+        token[inside] = np.maximum(w.hashes, np.uint64(3))
         grams = [token]
         for _ in range(order - 1):
             grams.insert(0, _shifted(grams[0], starts, START))
