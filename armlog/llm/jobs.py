@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armlog.llm import (
+    collocations,
     decontamination,
     extraction,
     language,
+    licenses,
     near_duplicates,
     near_vectors,
     perplexity,
@@ -116,3 +118,32 @@ def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as SentencePiece ids."""
     return encode_documents(_table(spark, data_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in every document: where the basic ones stand word for word, and all labels.
+
+    ``score`` is 1 for a document with an unaltered notice, less for altered ones, 0 without any.
+    """
+    found = licenses.find(_table(spark, data_dir, "documents"), ["doc_id"])
+    said = [notice for _, notice in licenses.BASE]
+    exact = F.filter("licenses", lambda x: (x["edits"] == 0) & x["notice"].isin(said))
+    found = found.withColumn("base", exact)
+    labels = lambda of: F.array_join(F.array_sort(F.array_distinct(F.transform(of, lambda x: x["label"]))), ",")
+    alike = F.transform("licenses", lambda x: 1 - x["edits"] / F.length(x["notice"]))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min(F.transform("base", lambda x: x["word"])).alias("first_word"),
+        F.array_max(F.transform("base", lambda x: x["word"])).alias("last_word"),
+        labels("base").alias("base_labels"),
+        labels("licenses").alias("labels"),
+        F.coalesce(F.array_max(alike), F.lit(0.0)).alias("score"),
+        "licenses",
+    )
+
+
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two to four words in each language."""
+    return collocations.strongest(_table(spark, data_dir, "documents"))
