@@ -1,6 +1,7 @@
 """Ready-to-run jobs: each takes a SparkSession and the folder of the five
 Parquet tables (``observations``, ``experiments``, ``variables``,
-``policies``, ``request_lines``) and returns a DataFrame.
+``policies``, ``request_lines``) and returns a DataFrame.  Jobs that weigh
+rewards also read ``assignment_propensities``.
 
 Jobs that write files take an output folder; without one they write under
 a new folder in the shared checkpoint folder (``spark.checkpoint.dir``).
@@ -14,8 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armlog.model import ExperimentLog
-from armlog.plans import arms, contexts, datasets, export, models, overlap, quality, reports, roles, sampling
-from armlog.session import scratch_dir
+from armlog.plans import (
+    arms,
+    codebook,
+    contexts,
+    datasets,
+    export,
+    models,
+    overlap,
+    policy,
+    propensities,
+    quality,
+    release,
+    reports,
+    retention,
+    roles,
+    sampling,
+)
+from armlog.session import reliable_checkpoint, scratch_dir
 
 LOG = logging.getLogger("armlog")
 
@@ -24,6 +41,10 @@ def load(spark: SparkSession, data_dir: str) -> ExperimentLog:
     return ExperimentLog.from_parquet(spark, data_dir)
 
 
+def load_propensities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/assignment_propensities.parquet")
+
+
 # ------------------------------------------------------------- plan and roles
 
 
@@ -280,6 +301,35 @@ def stage_log_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None =
     return export.stage_log_snapshot(load(spark, data_dir), out_dir or scratch_dir(spark, "staged"))
 
 
+def latency_report_from_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the wide CSVs, then report the reward latency from those files alone."""
+    log = load(spark, data_dir)
+    out = out_dir or scratch_dir(spark, "latency")
+    export.export_experiment_datasets(log, out)
+    return reports.latency_report_from_exports(log, out)
+
+
+def dataset_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every column of every exported dataset holds: counts, distinct values and ranges."""
+    log = load(spark, data_dir)
+    plan = reliable_checkpoint(datasets.ok_plan(log))
+    dataset = reliable_checkpoint(datasets.build(log, plan).dataset())
+    return codebook.dataset_codebook(dataset, datasets.dataset_labels(dataset), plan)
+
+
+def release_deidentified_datasets(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, key: bytes | None = None
+) -> DataFrame:
+    """The requested datasets with pseudonyms for learners, written for sharing.
+
+    The secret key comes from the file that ``PSEUDONYM_KEY_FILE`` names unless it is given.
+    The table of pseudonyms goes to a folder of its own beside ``out_dir``.
+    """
+    out = (out_dir or scratch_dir(spark, "release")).rstrip("/")
+    dataset = datasets.all_experiments(load(spark, data_dir)).dataset()
+    return release.release_datasets(dataset, key or release.read_key(), out, f"{out}-pseudonyms")
+
+
 def learner_sample_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested datasets' rows of a reproducible 10% sample of learners."""
     return sampling.learner_sample(datasets.all_experiments(load(spark, data_dir)).dataset())
@@ -448,6 +498,31 @@ def replay_policy_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return arms.replay_policy_value(log, datasets.all_inferred(log).credited)
 
 
+def replay_policy_value_ipw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value of each arm from assignments by any policy, weighted by their logged odds."""
+    credited = datasets.all_inferred(load(spark, data_dir)).credited
+    return propensities.weighted_arm_values(credited, load_propensities(spark, data_dir))
+
+
+def propensity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged odds of assignments against the arms that policies chose."""
+    return propensities.propensity_audit(load(spark, data_dir), load_propensities(spark, data_dir))
+
+
+def learn_assignment_policy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Learn which arm suits which learner; store the rule and return what it picks for each assignment."""
+    parts = datasets.all_inferred(load(spark, data_dir))
+    before = datasets.context_snapshots(parts.matched, parts.first, anchor_time="arm_time")
+    out = out_dir or scratch_dir(spark, "policy")
+    odds = load_propensities(spark, data_dir)
+    return policy.learn_assignment_policy(parts.credited, reliable_checkpoint(before), odds, out).choices
+
+
+def retention_by_first_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learners who come back in the weeks after their first assignment, per first arm."""
+    return retention.retention_by_first_arm(load(spark, data_dir))
+
+
 def arm_reward_by_context_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean credited reward per arm within each value of each context variable."""
     parts = datasets.all_inferred(load(spark, data_dir))
@@ -467,6 +542,12 @@ def experiment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap.experiment_overlap(load(spark, data_dir))
 
 
+def experiment_interference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rewards by the arm a learner had seen before in another experiment."""
+    log = load(spark, data_dir)
+    return overlap.experiment_interference(log, datasets.all_inferred(log).credited)
+
+
 def experiment_overlap_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of experiments connected through shared learners."""
     return overlap.experiment_overlap_components(load(spark, data_dir))

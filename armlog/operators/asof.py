@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from armlog.functions.expressions import epoch_micros
-from armlog.session import reliable_checkpoint
+from armlog.session import broadcast_bounded, reliable_checkpoint
 
 # Default number of rows above which one key is split into time buckets.
 DEFAULT_MAX_ROWS_PER_KEY = 4_000_000
@@ -114,6 +114,20 @@ def _bucketed(df: DataFrame, time_col: str, split: SplitPlan | None) -> DataFram
     return out.withColumn(_B, bucket.cast("long")).drop("__bounds", "__us", "__bi")
 
 
+def with_each(rows: DataFrame, items: DataFrame, keys: list[str], split: SplitPlan | None) -> DataFrame:
+    """Every row with each of the few distinct ``items`` of its key.
+
+    A split (hot) key has very many rows, which a join would gather in one task; its items
+    are sent to the rows instead, as long as they are few.  Keys without items give no row.
+    """
+    if split is None:
+        return rows.join(items, keys)
+    hot = F.broadcast(split.table.select(*keys))
+    hot_items = broadcast_bounded(items.join(hot, keys, "left_semi"))
+    usual = rows.join(hot, keys, "left_anti").join(items.join(hot, keys, "left_anti"), keys)
+    return usual.unionByName(rows.join(hot, keys, "left_semi").join(hot_items, keys))
+
+
 def asof_join(
     probes: DataFrame,
     candidates: DataFrame,
@@ -235,8 +249,9 @@ def _carry_between_buckets(
         .where(F.col(_SIDE) == 0)
         .select(*by, _B, "__carry")
     )
-    # One row per split (key, bucket): bounded by the split plan, so broadcast.
-    return swept.join(F.broadcast(carry), [*by, _B], "left")
+    # The sweep left its rows dealt by key and bucket, so only the summaries move; Spark
+    # broadcasts them by itself if they turn out small.
+    return swept.join(carry, [*by, _B], "left")
 
 
 def _match_type(candidates: DataFrame, cols: list[str]):

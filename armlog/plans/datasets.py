@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from armlog.model import CONTEXT_STRUCT, ExperimentLog
-from armlog.operators.asof import DEFAULT_MAX_ROWS_PER_KEY, SplitPlan, asof_join, plan_hot_key_split
+from armlog.operators.asof import DEFAULT_MAX_ROWS_PER_KEY, SplitPlan, asof_join, plan_hot_key_split, with_each
 from armlog.operators.attribution import keep_last
 from armlog.plans import roles
 from armlog.session import broadcast_bounded, reliable_checkpoint
@@ -126,17 +126,7 @@ def context_snapshots(m: MatchedLog, anchors: DataFrame, anchor_time: str = "anc
     variables = m.contexts.where(F.col("learner_id").isNotNull() & F.col("context_time").isNotNull()).select(
         *KEY, "variable_id"
     ).distinct()
-    if m.split is None:
-        expanded = a.join(variables, KEY, "inner")
-    else:
-        # A split (hot) key has very many anchors but at most one row per
-        # variable: its variables are broadcast (hot keys x variables, bounded
-        # by the split plan), so its anchors are not gathered in one join task.
-        hot_keys = F.broadcast(m.split.table.select(*KEY))
-        hot_vars = broadcast_bounded(variables.join(hot_keys, KEY, "left_semi"))
-        expanded = a.join(hot_keys, KEY, "left_anti").join(variables.join(hot_keys, KEY, "left_anti"), KEY, "inner").unionByName(
-            a.join(hot_keys, KEY, "left_semi").join(hot_vars, KEY, "inner")
-        )
+    expanded = with_each(a, variables, KEY, m.split)
     out = asof_join(
         expanded,
         m.contexts,

@@ -14,12 +14,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armlog.model import NAMED_SCHEMA, OBSERVATIONS_SCHEMA, ExperimentLog
 from armlog.plans import datasets, roles
-from armlog.session import reliable_checkpoint
+from armlog.session import exists, reliable_checkpoint
 from armlog.sinks.datasets import (
     LABELS_FOLDER,
     MANIFEST_FOLDER,
@@ -81,7 +81,7 @@ def resume_dataset_export(log: ExperimentLog, out_dir: str, *, stop_after: int |
     plan, parts, dataset, labels = _dataset_and_labels(log)
     manifest = f"{out_dir}/{MANIFEST_FOLDER}"
     done = set()
-    if _exists(spark, manifest):
+    if exists(spark, manifest):
         done = {r["experiment"] for r in spark.read.parquet(manifest).select("experiment").distinct().collect()}
     plan.write.mode("overwrite").parquet(f"{out_dir}/{PLAN_FOLDER}")
     labels.write.mode("overwrite").parquet(f"{out_dir}/{LABELS_FOLDER}")
@@ -111,7 +111,7 @@ def resume_dataset_export(log: ExperimentLog, out_dir: str, *, stop_after: int |
         )
     except Interrupted:
         pass
-    written = spark.read.parquet(manifest).drop("entry") if _exists(spark, manifest) else counts.limit(0)
+    written = spark.read.parquet(manifest).drop("entry") if exists(spark, manifest) else counts.limit(0)
     written = written.groupBy("experiment").agg(F.max("rows").alias("rows"))
     return plan.select("experiment", "status").join(written, "experiment", "left").select(
         "experiment",
@@ -120,12 +120,6 @@ def resume_dataset_export(log: ExperimentLog, out_dir: str, *, stop_after: int |
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 # ------------------------------------------------------------------- staging
 
 

@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armlog.model import ExperimentLog
+from armlog.operators.asof import DEFAULT_MAX_ROWS_PER_KEY, asof_join, plan_hot_key_split, with_each
 from armlog.plans import roles
+from armlog.plans.datasets import WITH_DATASET_SQL
+from armlog.plans.propensities import rewarded
 from armlog.session import reliable_checkpoint
 
 
@@ -41,8 +44,7 @@ def experiment_overlap(log: ExperimentLog) -> DataFrame:
     )
     pairs = (
         sets.select(F.posexplode("s").alias("i", "a"), "s", "w")
-        .select("a", "i", "s", "w", F.posexplode("s").alias("j", "b"))
-        .where(F.col("i") < F.col("j"))
+        .select("a", "w", F.explode(F.expr("slice(s, i + 2, size(s))")).alias("b"))
         .groupBy(F.col("a").alias("experiment_a"), F.col("b").alias("experiment_b"))
         .agg(F.sum("w").alias("shared_learners"))
     )
@@ -77,3 +79,63 @@ def experiment_overlap_components(log: ExperimentLog) -> DataFrame:
             break
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("experiment_id", "component", "size")
+
+
+def experiment_interference(
+    log: ExperimentLog, credited: DataFrame, *, max_rows_per_key: int = DEFAULT_MAX_ROWS_PER_KEY
+) -> DataFrame:
+    """Mean rewards per arm and the arm that the learner had seen before in another experiment.
+
+    For each rewarded assignment and each other experiment, the latest arm assigned there
+    strictly before (ties: the highest assignment id) counts.  One sweep over a learner's
+    assignments finds them, so assignments are never paired.  ``arm_mean_reward`` is the
+    mean over all rewarded assignments of the arm.
+    """
+    complete = " and ".join(f"{c} is not null" for c in ("experiment_id", "learner_id", "version_id", "arm_time"))
+    seen = roles.assignments(log).where(complete).dropDuplicates(["assignment_id"])
+    other = {"experiment_id": "other_experiment_id", "version_id": "other_version_id", "arm_time": "other_time"}
+    seen = seen.select("assignment_id", "learner_id", *other).withColumnsRenamed(other)
+    outcomes = credited.where(rewarded()).where(complete)
+    outcomes = reliable_checkpoint(
+        outcomes.select("learner_id", "experiment_id", "version_id", "arm_time", "reward", "assignment_id")
+    )
+    split = plan_hot_key_split(
+        [(seen, "other_time"), (outcomes, "arm_time")], ["learner_id"], max_rows_per_key=max_rows_per_key
+    )
+    others = seen.select("learner_id", "other_experiment_id").distinct()
+    probes = with_each(outcomes, others, ["learner_id"], split).where("experiment_id <> other_experiment_id")
+    found = asof_join(
+        probes,
+        seen,
+        by=["learner_id", "other_experiment_id"],
+        probe_time="arm_time",
+        candidate_time="other_time",
+        candidate_tie="assignment_id",
+        candidate_fields=["other_version_id"],
+        direction="backward",
+        prefer_highest_tie=True,
+        split=split,
+    ).where("match is not null")
+    arm = ["experiment_id", "version_id"]
+    pairs = found.groupBy(*arm, "other_experiment_id", F.col("match.other_version_id").alias("other_version_id"))
+    pairs = pairs.agg(F.count("*").alias("outcomes"), F.avg("reward").alias("mean_reward"))
+    return pairs.join(outcomes.groupBy(*arm).agg(F.avg("reward").alias("arm_mean_reward")), arm)
+
+
+EXPERIMENT_INTERFERENCE_SQL = WITH_DATASET_SQL + """, placed AS (
+  SELECT * FROM assignments WHERE experiment_id IS NOT NULL AND learner_id IS NOT NULL AND version_id IS NOT NULL
+                              AND arm_time IS NOT NULL),
+outcomes AS (
+  SELECT p.*, c.reward FROM placed p JOIN credited c USING (assignment_id)
+  WHERE c.credited AND c.reward IS NOT NULL AND NOT isnan(c.reward)),
+earlier AS (
+  SELECT o.experiment_id, o.version_id, o.reward, p.experiment_id AS other_experiment_id, p.version_id AS other_version_id,
+         row_number() OVER (PARTITION BY o.assignment_id, p.experiment_id
+                            ORDER BY p.arm_time DESC, p.assignment_id DESC) AS rk
+  FROM outcomes o JOIN placed p ON p.learner_id = o.learner_id AND p.experiment_id <> o.experiment_id
+       AND p.arm_time < o.arm_time)
+SELECT e.experiment_id, e.version_id, other_experiment_id, other_version_id, count(*) AS outcomes,
+       avg(e.reward) AS mean_reward, any_value(m.mean) AS arm_mean_reward
+FROM earlier e JOIN (SELECT experiment_id, version_id, avg(reward) AS mean FROM outcomes GROUP BY ALL) m
+     ON m.experiment_id = e.experiment_id AND m.version_id = e.version_id
+WHERE rk = 1 GROUP BY e.experiment_id, e.version_id, other_experiment_id, other_version_id"""

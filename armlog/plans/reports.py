@@ -16,6 +16,7 @@ from armlog.model import ExperimentLog
 from armlog.operators.quantiles import exact_quantiles
 from armlog.plans import roles
 from armlog.plans.datasets import WITH_DATASET_SQL as _WITH
+from armlog.sources.datasets import parse_time, read_export_columns
 
 QUARTILES = {"q25_diff_hrs": 0.25, "q75_diff_hrs": 0.75}
 
@@ -57,6 +58,12 @@ def latency_report(log: ExperimentLog, dataset: DataFrame) -> DataFrame:
     )
 
 
+def latency_report_from_exports(log: ExperimentLog, exports: str) -> DataFrame:
+    """The latency report from the request list and the exported CSV files under ``exports`` alone."""
+    rows = read_export_columns(log.spark, exports, ["arm_time", "reward_time"])
+    return latency_report(log, rows.select("experiment", *[parse_time(F.col(c)).alias(c) for c in ("arm_time", "reward_time")]))
+
+
 def reward_latency(credited: DataFrame, experiments: DataFrame) -> DataFrame:
     """Per experiment_id with a reward variable: credited count and delay statistics.
 

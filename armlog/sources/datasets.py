@@ -130,6 +130,30 @@ def read_wide_csv(spark: SparkSession, root: str, experiment_ids: DataFrame | No
     return out.select(*[f.name for f in DATASET_SCHEMA.fields])
 
 
+def read_export_columns(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """``experiment`` and some columns, as text, of every experiment folder under ``root``.
+
+    Each folder is read by its own header, so neither the export's labels nor the log are
+    needed.  A folder without one of the columns is an error, unless it has no rows.
+    """
+    text = spark.read.options(**CSV_OPTIONS)
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for experiment, folder in sorted(experiment_folders(spark, root).items()):
+        found = text.csv(folder)
+        missing = sorted(set(columns) - set(found.columns))
+        if not missing:
+            by_header.setdefault(tuple(found.columns), []).append(folder)
+        elif not found.isEmpty():
+            raise ValueError(f"the dataset of {experiment!r} has no column {', '.join(missing)}")
+    out = spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in ("experiment", *columns)]))
+    for header, folders in by_header.items():
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in (*header, "experiment")])
+        reader = spark.read.schema(schema).options(**CSV_OPTIONS).option("enforceSchema", "false")
+        rows = reader.option("mode", "FAILFAST").option("basePath", root).csv(folders)
+        out = out.union(rows.select("experiment", *columns))
+    return out
+
+
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a history CSV folder back with its explicit schema."""
     from armlog.model import HISTORY_SCHEMA

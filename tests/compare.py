@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("observations", "experiments", "variables", "policies", "request_lines")
+TABLES = ("observations", "experiments", "variables", "policies", "request_lines", "assignment_propensities")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
