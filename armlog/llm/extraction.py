@@ -5,13 +5,14 @@ densest element's path up to the body gives the lowest density that content can
 among elements at or above it, the one whose children's densities sum highest is the
 article.  If it lies in an article element that is dense enough too, the nearest one is
 taken whole, unless this adds mostly links.  Menus, forms, adverts, notices and comments
-are cut before counting, unless they wrap an article or most of the page's text: there
-the densities decide.
+are cut before counting, unless they are a frame around the article: there the densities
+decide.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable
 from html import unescape
 from math import e, log
@@ -58,65 +59,73 @@ _ENDS_P = frozenset(
 )
 
 
+# Characters of a short sentence, blanks not counted.
+_SENTENCE = 20
+
+
 class _Element:
     __slots__ = (
-        "aside", "chars", "comment", "cut", "density", "first", "last", "link_chars", "link_tags", "name", "parent",
-        "plain", "sum", "tags", "wraps",
+        "aside", "chars", "cut", "density", "first", "holds", "last", "link", "link_chars", "link_tags", "name", "parent",
+        "prose", "sum", "tags", "wraps",
     )
 
     def __init__(self, name: str, parent: _Element | None, first: int, cut: bool, names: set[str]) -> None:
         self.name, self.parent, self.first, self.last, self.cut = name, parent, first, first, cut
-        self.comment = name not in ("html", "body", "main") and not _COMMENT_NAMES.isdisjoint(names)
+        comment = name not in ("html", "body", "main") and not _COMMENT_NAMES.isdisjoint(names)
         # Whether it looks like something beside the article, and whether it is or holds one.
-        self.aside = self.comment or name == "form" or (name not in _WHOLE and not _CUT_NAMES.isdisjoint(names))
-        self.wraps = name in ("main", "article") and not self.comment
-        self.plain = 0
+        self.aside = comment or name == "form" or (name not in _WHOLE and not _CUT_NAMES.isdisjoint(names))
+        self.wraps = name in ("main", "article") and not comment
+        self.link = name == "a" or (parent is not None and parent.link)
+        self.prose = self.holds = False
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.sum = 0.0
 
 
-def _is_cut(name: str, stack: list[_Element]) -> bool:
-    if stack[-1].cut or name in _CUT:
-        return True
-    return name == "header" and not any(x.name in ("article", "main") for x in stack)
+def _is_cut(name: str, parent: _Element, opened: Counter[str]) -> bool:
+    return parent.cut or name in _CUT or (name == "header" and not (opened["article"] or opened["main"]))
 
 
 def _names(attributes: str) -> set[str]:
     return {word for m in _NAMED.finditer(attributes) for word in _WORD.findall(m[1].lower())} if attributes else set()
 
 
-def _in_article(x: _Element) -> bool:
-    while x.parent and x.name not in ("article", "main"):
-        x = x.parent
-    return x.parent is not None
-
-
 def _cut_asides(pieces: list[str], elements: list[_Element]) -> None:
-    """Cut forms and elements named as asides, but none around an article or most of the page's unlinked text.
+    """Cut forms and elements named as asides, but none around the article.
 
-    Comments inside an element don't count as its text, so a long discussion isn't taken for the article.
-    Beside an article, only text in further elements counts, so a line of advertising isn't taken for a second one.
+    An element around an ``article`` or ``main`` is no aside.  On a page without these, one
+    is kept if all prose of the part it stands in lies in such elements: then it is a
+    frame of the page, and what it holds is looked at in the same way.  How much text an
+    aside has doesn't matter, so a long discussion isn't taken for the article.
     """
     for x in reversed(elements):
-        x.plain += x.chars - x.link_chars
+        # ``holds``: a sentence outside links; ``prose``: one that isn't in a further aside.
+        if x.chars - x.link_chars >= _SENTENCE:
+            x.prose = x.holds = True
         if x.parent and not x.cut:
             x.parent.wraps |= x.wraps
-            x.parent.plain += 0 if x.comment else x.plain
+            x.parent.prose |= x.prose and not x.aside
+            x.parent.holds |= x.holds
+    marked = elements[0].wraps
+    frames = {elements[0]: elements[0].prose}  # the parts looked at, and whether they have prose of their own
+    part = {elements[0]: elements[0]}
     for x in elements[1:]:
+        around = part[x.parent]
+        part[x] = around
         if x.parent.cut:
             x.cut = True
         elif x.aside and not x.cut and not x.wraps:
-            page = elements[0].plain + (x.plain if x.comment else 0)
-            held = x.plain - (x.chars - x.link_chars if elements[0].wraps and not _in_article(x) else 0)
-            if 2 * held <= page:
+            if marked or frames[around] or not x.holds:
                 x.cut = True
                 pieces[x.first : x.last] = [""] * (x.last - x.first)
+            else:
+                part[x], frames[x] = x, x.prose
 
 
 def _parse(html: str) -> tuple[list[str], list[_Element]]:
     """Pieces of kept text, with blanks between blocks, and all elements, parents before children."""
     root = _Element("", None, 0, False, set())
     pieces, elements, stack = [], [root], [root]
+    opened: Counter[str] = Counter()  # elements on the stack by name
 
     def add_text(raw: str) -> None:
         if raw and not stack[-1].cut:
@@ -125,12 +134,13 @@ def _parse(html: str) -> tuple[list[str], list[_Element]]:
             here = stack[-1]
             n = len(text) - text.count(" ")
             here.chars += n
-            if any(x.name == "a" for x in stack[-4:]):
+            if here.link:
                 here.link_chars += n
 
     def close(down_to: int) -> None:
         for x in stack[down_to:]:
             x.last = len(pieces)
+            opened[x.name] -= 1
         del stack[down_to:]
 
     end = 0
@@ -143,12 +153,11 @@ def _parse(html: str) -> tuple[list[str], list[_Element]]:
         if name not in _INLINE:
             pieces.append(" ")
         if m[2] or m[5]:
-            at = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].name == name), 0)
-            if at:
-                close(at)
+            if opened[name] > 0:
+                close(next(k for k in range(len(stack) - 1, 0, -1) if stack[k].name == name))
             continue
         ends = _ENDS.get(name, "p" if name in _ENDS_P else "").split()
-        for k in range(len(stack) - 1, 0, -1) if ends else ():
+        for k in range(len(stack) - 1, 0, -1) if any(opened[x] > 0 for x in ends) else ():
             if stack[k].name in ends:
                 close(k)
                 break
@@ -157,9 +166,10 @@ def _parse(html: str) -> tuple[list[str], list[_Element]]:
         if name in _VOID:
             stack[-1].tags += 1
             continue
-        element = _Element(name, stack[-1], len(pieces), _is_cut(name, stack), _names(m[4] or m[7] or ""))
+        element = _Element(name, stack[-1], len(pieces), _is_cut(name, stack[-1], opened), _names(m[4] or m[7] or ""))
         elements.append(element)
         stack.append(element)
+        opened[name] += 1
     add_text(html[end:])
     close(0)
     _cut_asides(pieces, elements)
@@ -173,7 +183,7 @@ def main_text(html: str | None) -> str:
     pieces, elements = _parse(html)
     kept = [x for x in elements if not x.cut]
     for x in kept:
-        x.sum = float(x.chars)  # text outside any child is a child of its own
+        x.sum = float(x.chars - x.link_chars)  # text outside any child is a child of its own
     for x in reversed(kept[1:]):
         x.tags += 1
         x.link_tags += x.name == "a"

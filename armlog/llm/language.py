@@ -47,11 +47,13 @@ def _slices(texts: pa.Array, slice_bytes: int = 1 << 20) -> Iterator[tuple[int,
         i = j
 
 
-def _trigrams(letters: np.ndarray) -> np.ndarray:
-    """A bucket for each byte: the trigram of that byte and its two neighbours."""
-    padded = np.full(len(letters) + 2, 0x20, np.uint32)
-    padded[1:-1] = letters
-    code = padded[:-2] << 16 | padded[1:-1] << 8 | padded[2:]
+def _trigrams(letters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A bucket for each byte: the trigram of that byte and its two neighbours in the same text."""
+    before, after = (np.full(len(letters), 0x20, np.uint32) for _ in range(2))
+    before[1:], after[:-1] = letters[:-1], letters[1:]
+    full = np.flatnonzero(np.diff(offsets))
+    before[offsets[full]] = after[offsets[full + 1] - 1] = 0x20
+    code = before << 16 | letters.astype(np.uint32) << 8 | after
     return (code * np.uint32(2654435761)) >> np.uint32(16)
 
 
@@ -67,7 +69,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", smoothing: fl
         for batch in batches:
             names = batch["lang"].to_pylist()
             for first, letters, offsets in _slices(batch["text"]):
-                code = _trigrams(letters)
+                code = _trigrams(letters, offsets)
                 code[letters == 0x20] = 0
                 known = sorted(set(names[first : first + len(offsets) - 1]))
                 owner = np.array([known.index(x) for x in names[first : first + len(offsets) - 1]])
@@ -169,7 +171,7 @@ def identify(
                 at = np.flatnonzero(begin)
                 if not len(at):
                     continue
-                fit = np.add.reduceat(table[_trigrams(letters)] * inside[:, None], at, axis=0)
+                fit = np.add.reduceat(table[_trigrams(letters, offsets)] * inside[:, None], at, axis=0)
                 likelihood = np.exp(fit - fit.max(1, keepdims=True))
                 starts = np.searchsorted(at, offsets)
                 shares = _mixture(likelihood, starts, rounds)
