@@ -141,25 +141,26 @@ def reward_model_per_experiment(parts, min_rows: int = 1) -> DataFrame:
     )
 
 
-def contextual_reward_classifier(
-    parts, most_steps: int = 40, tolerance: float = 1e-3, ridge: float = 1e-3, held_out: float = 0.2
-) -> DataFrame:
-    """Per-experiment logistic regression of a 0/1 reward on arm and contexts.
+def _logistic(train: DataFrame, ridges: DataFrame, most_steps: int, tolerance: float) -> DataFrame:
+    """(experiment, beta, converged): weighted least squares repeated until no coefficient moves.
 
-    Only experiments whose usable credited rewards are all 0 or 1 are used.
-    Rows are split by a hash of the assignment id; the model is fitted on the
-    training part and every row gets its probability, 0/1 prediction and split.
-    Steps end when no coefficient moves by more than ``tolerance``; ``converged`` is
-    false for an experiment that still moved after ``most_steps``.
+    ``ridges`` has each experiment's penalty.  The first feature, the intercept, only has a
+    slight one, so that it stays finite where all rewards are equal.
     """
-    rows = training_rows(parts)
-    binary = rows.groupBy("experiment").agg(F.count(F.when(~F.col("reward").isin(0.0, 1.0), F.lit(1))).alias("bad"))
-    rows = rows.join(binary.where(F.col("bad") == 0).select("experiment"), "experiment", "left_semi")
-    # Every step reads the features again; without the checkpoint it would also match contexts again.
-    feats = reliable_checkpoint(with_features(rows, feature_layout(rows)))
-    u = F.pmod(F.xxhash64(F.lit(HELD_OUT_SALT), F.col("assignment_id")), F.lit(1000)) / F.lit(1000.0)
-    feats = feats.withColumn("held_out", u < F.lit(held_out))
-    train = feats.where(~F.col("held_out")).select("experiment", "x", "reward")
+
+    def weights(exp, x, y, g):
+        b = g["beta"].iloc[0]
+        eta = x @ np.asarray(b) if b is not None else np.zeros(len(y))
+        p = 1.0 / (1.0 + np.exp(-np.clip(eta, -30, 30)))
+        w = np.clip(p * (1 - p), 1e-6, None)
+        return w, eta + (y - p) / w
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        k = len(pdf["xty"].iloc[0])
+        penalty = np.diag([0.1] + [pdf["ridge"].iloc[0]] * (k - 1))
+        xtx = np.sum(np.stack([np.asarray(a).reshape(k, k) for a in pdf["xtx"]]), axis=0) + penalty
+        xty = np.sum(np.stack([np.asarray(b) for b in pdf["xty"]]), axis=0)
+        return pd.DataFrame({"experiment": [pdf["experiment"].iloc[0]], "beta": [np.linalg.solve(xtx, xty)]})
 
     beta = None
     for _ in range(most_steps):
@@ -167,26 +168,10 @@ def contextual_reward_classifier(
             current = train.withColumn("beta", F.lit(None).cast("array<double>"))
         else:
             current = train.join(beta, "experiment", "left")
-
-        def irls(exp, x, y, g):
-            b = g["beta"].iloc[0]
-            eta = x @ np.asarray(b) if b is not None else np.zeros(len(y))
-            p = 1.0 / (1.0 + np.exp(-np.clip(eta, -30, 30)))
-            w = np.clip(p * (1 - p), 1e-6, None)
-            z = eta + (y - p) / w
-            return w, z
-
         stats = current.select("experiment", "x", "reward", "beta").mapInPandas(
-            lambda it: _fold_partitions(it, irls), _STATS_SCHEMA
+            lambda it: _fold_partitions(it, weights), _STATS_SCHEMA
         )
-
-        def solve_ridge(pdf: pd.DataFrame) -> pd.DataFrame:
-            k = len(pdf["xty"].iloc[0])
-            xtx = np.sum(np.stack([np.asarray(a).reshape(k, k) for a in pdf["xtx"]]), axis=0) + ridge * np.eye(k)
-            xty = np.sum(np.stack([np.asarray(b) for b in pdf["xty"]]), axis=0)
-            return pd.DataFrame({"experiment": [pdf["experiment"].iloc[0]], "beta": [np.linalg.solve(xtx, xty)]})
-
-        solved = stats.groupBy("experiment").applyInPandas(solve_ridge, _BETA_SCHEMA)
+        solved = stats.join(ridges, "experiment").groupBy("experiment").applyInPandas(solve, _BETA_SCHEMA)
         moved = F.lit(None).cast("double")
         if beta is not None:
             solved = solved.join(beta.select("experiment", F.col("beta").alias("last")), "experiment")
@@ -195,14 +180,64 @@ def contextual_reward_classifier(
         beta = broadcast_bounded(solved.select("experiment", "beta", still.alias("converged")))
         if beta.where(~F.col("converged")).isEmpty():
             break
-    scored = feats.join(beta, "experiment")
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-_dot("x", "beta")))
+    return beta
+
+
+def _probability() -> F.Column:
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-_dot("x", "beta")))
+
+
+def contextual_reward_classifier(
+    parts,
+    most_steps: int = 40,
+    tolerance: float = 1e-3,
+    ridges: tuple[float, ...] = (1.0, 10.0, 100.0),
+    held_out: float = 0.2,
+) -> DataFrame:
+    """Per-experiment logistic regression of a 0/1 reward on arm and contexts.
+
+    Only experiments whose usable credited rewards are all 0 or 1 are used.
+    Rows are split by a hash of the assignment id; the model is fitted on the
+    training part and every row gets its probability, 0/1 prediction and split.
+    Each experiment takes the penalty of ``ridges`` that does best on a quarter of its
+    training rows when fitted on the others.  Steps end when no coefficient moves by more
+    than ``tolerance``; ``converged`` is false for an experiment that still moved after
+    ``most_steps``.
+    """
+    rows = training_rows(parts)
+    binary = rows.groupBy("experiment").agg(F.count(F.when(~F.col("reward").isin(0.0, 1.0), F.lit(1))).alias("bad"))
+    rows = rows.join(binary.where(F.col("bad") == 0).select("experiment"), "experiment", "left_semi")
+    feats = with_features(rows, feature_layout(rows)).withColumn("x", F.concat(F.array(F.lit(1.0)), "x"))
+    # Every step reads the features again; without the checkpoint it would also match contexts again.
+    feats = reliable_checkpoint(feats)
+    share = lambda salt: F.pmod(F.xxhash64(F.lit(salt), F.col("assignment_id")), F.lit(1000)) / F.lit(1000.0)
+    feats = feats.withColumn("held_out", share(HELD_OUT_SALT) < F.lit(held_out))
+    train = feats.where(~F.col("held_out")).select("experiment", "x", "reward", (share("validation") < 0.25).alias("tests"))
+
+    # All penalties are tried at once, as models of their own.
+    tried = F.explode(F.array(*[F.struct(F.lit(float(r)).alias("ridge"), F.lit(str(i)).alias("k")) for i, r in enumerate(ridges)]))
+    trial = train.select("*", tried.alias("t")).select("tests", "x", "reward", "t.ridge", "experiment", F.concat("t.k", F.lit(":"), "experiment").alias("model"))
+    models = trial.select("model", "experiment", "ridge").distinct()
+    fitted = _logistic(
+        trial.where(~F.col("tests")).drop("experiment").withColumnRenamed("model", "experiment"),
+        broadcast_bounded(models.select(F.col("model").alias("experiment"), "ridge")),
+        5,  # near enough to compare penalties
+        tolerance,
+    )
+    p = F.greatest(F.least(_probability(), F.lit(1 - 1e-9)), F.lit(1e-9))
+    loss = F.avg(-F.log(F.when(F.col("reward") == 1, p).otherwise(1 - p)))
+    tested = trial.where("tests").join(fitted.withColumnRenamed("experiment", "model"), "model")
+    scores = tested.groupBy("experiment", "ridge").agg(loss.alias("loss")).groupBy("experiment").agg(F.min_by("ridge", "loss").alias("ridge"))
+    # An experiment too small to be tested takes the strongest penalty.
+    best = models.select("experiment").distinct().join(scores, "experiment", "left").fillna(float(max(ridges)), ["ridge"])
+
+    scored = feats.join(_logistic(train, broadcast_bounded(best), most_steps, tolerance), "experiment")
     return scored.select(
         "experiment",
         "assignment_id",
         "reward",
-        p.alias("probability"),
-        (p >= F.lit(0.5)).cast("double").alias("predicted"),
+        _probability().alias("probability"),
+        (_probability() >= F.lit(0.5)).cast("double").alias("predicted"),
         "held_out",
         "converged",
     )
