@@ -3,8 +3,8 @@
 Wide CSV export: each experiment gets its own folder ``experiment=<name>``
 (Spark escapes the name) whose header has the nine base columns and then four
 columns per context label of that experiment only.  Experiments sharing the
-same label layout are written by one job; rows are range-partitioned by
-(experiment, assignment_id) and sorted, so the part files of a folder are in
+same label layout are written by one job, which reads only their rows; these are
+range-partitioned by (experiment, assignment_id) and sorted, so the part files of a folder are in
 assignment order and no experiment has to fit in one task.  Folders are
 replaced through Spark's dynamic partition overwrite: an experiment's files
 appear only when its write job commits.
@@ -17,9 +17,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from armlog.model import BASE_COLUMNS, CONTEXT_FIELDS
-from armlog.session import reliable_checkpoint
+from armlog.session import broadcast_bounded, scratch_dir
 
 # CSV options that keep microseconds and quote fields the way common CSV readers expect.
 CSV_OPTIONS = {
@@ -80,17 +81,13 @@ def wide_columns(layout: tuple) -> list[Column]:
     return cols
 
 
-def ordered_for_export(dataset: DataFrame) -> DataFrame:
-    """The dataset range-partitioned by (experiment, assignment_id), sorted, and checkpointed.
-
-    Computed once; every per-layout write then filters it without another shuffle.
-    """
-    partitions = int(dataset.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return reliable_checkpoint(
-        dataset.repartitionByRange(partitions, "experiment", "assignment_id").sortWithinPartitions(
-            "experiment", "assignment_id"
-        )
-    )
+def _by_layout(dataset: DataFrame, layout_of: dict[str, int]) -> DataFrame:
+    """The dataset stored once, in one folder per layout, so that each write reads its own rows only."""
+    spark = dataset.sparkSession
+    path = scratch_dir(spark, "layouts")
+    layouts = spark.createDataFrame(list(layout_of.items()), "experiment string, layout int")
+    dataset.join(broadcast_bounded(layouts), "experiment").write.partitionBy("layout").parquet(path)
+    return spark.read.schema(T.StructType([*dataset.schema.fields, T.StructField("layout", T.IntegerType())])).parquet(path)
 
 
 def write_wide_csv(
@@ -114,9 +111,8 @@ def write_wide_csv(
     skip = skip or set()
     layouts = label_layouts(labels)
     with_labels = {e for exps in layouts.values() for e in exps}
-    ordered = ordered_for_export(dataset)
     if experiments is None:
-        experiments = [r["experiment"] for r in ordered.select("experiment").distinct().collect()]
+        experiments = [r["experiment"] for r in dataset.select("experiment").distinct().collect()]
     wanted = set(experiments)
     bare = [e for e in experiments if e not in with_labels]
     if bare:
@@ -125,14 +121,16 @@ def write_wide_csv(
     for layout, exps in sorted(layouts.items(), key=lambda kv: sorted(kv[1])):
         todo = sorted(e for e in exps if e not in skip and e in wanted)
         if todo:
-            work.append((layout, todo))
+            work.append((len(work), layout, todo))
+    stored = _by_layout(dataset, {e: number for number, _, todo in work for e in todo})
 
     def write(item):
-        layout, todo = item
+        number, layout, todo = item
         out = (
-            ordered.where(F.col("experiment").isin(todo))
-            .select(F.col("experiment"), *wide_columns(layout))
+            stored.where(F.col("layout") == number)
+            .repartitionByRange("experiment", "assignment_id")
             .sortWithinPartitions("experiment", "assignment_id")
+            .select(F.col("experiment"), *wide_columns(layout))
         )
         (
             out.write.mode("overwrite")
@@ -154,11 +152,11 @@ def write_wide_csv(
             for todo in pool.map(write, work):
                 written += todo
     # Experiments without any row still get their folder, holding the header only.
-    present = {r["experiment"] for r in ordered.select("experiment").distinct().collect()}
+    present = {r["experiment"] for r in stored.select("experiment").distinct().collect()}
     empty = sorted(e for e in wanted if e not in present and e not in skip)
     if empty:
         spark = dataset.sparkSession
-        header_only = spark.createDataFrame([], ordered.select(*wide_columns(())).schema)
+        header_only = spark.createDataFrame([], dataset.select(*wide_columns(())).schema)
         escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
         for e in empty:
             header_only.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{out_dir}/experiment={escape(e)}")
