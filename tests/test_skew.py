@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from armlog.model import ExperimentLog
 from armlog.operators.asof import plan_hot_key_split
-from armlog.plans import datasets, quality
+from armlog.plans import datasets, overlap, quality
+from armlog.session import reliable_checkpoint
 from compare import close, spark_rows
 from data import data_root
 
@@ -73,3 +74,11 @@ def test_buckets_follow_bursts(spark):
     plan = plan_hot_key_split([(df, "t")], ["k"], max_rows_per_key=100, sample_rows=100)
     counts = [r["n"] for r in _bucketed(df, "t", plan).groupBy("__bucket").agg(F.count(F.lit(1)).alias("n")).collect()]
     assert len(counts) >= 10 and max(counts) <= 150
+
+
+def test_interference_of_split_learners_equals_unsplit(spark):
+    log = ExperimentLog.from_parquet(spark, os.path.join(data_root(), "sf0.001"))
+    credited = reliable_checkpoint(datasets.all_inferred(log).credited)
+    whole = spark_rows(overlap.experiment_interference(log, credited))
+    split = spark_rows(overlap.experiment_interference(log, credited, max_rows_per_key=50))
+    assert whole and len(whole) == len(split) and all(close(a, b) for a, b in zip(whole, split))
