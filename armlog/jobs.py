@@ -20,6 +20,7 @@ from armlog.plans import (
     codebook,
     contexts,
     datasets,
+    effects,
     export,
     models,
     overlap,
@@ -31,6 +32,8 @@ from armlog.plans import (
     retention,
     roles,
     sampling,
+    timing,
+    trials,
 )
 from armlog.session import reliable_checkpoint, scratch_dir
 
@@ -251,6 +254,17 @@ def approx_reward_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_latency(datasets.all_inferred(load(spark, data_dir)).credited)
 
 
+def reward_arrival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of rewards that have come in by each day after their assignment."""
+    log = load(spark, data_dir)
+    return timing.reward_arrival_curve(log, datasets.all_inferred(log).first)
+
+
+def reward_droughts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment, the period without a reward in which most arms were assigned."""
+    return timing.reward_droughts(load(spark, data_dir))
+
+
 # ------------------------------------------------------------------ exports
 
 
@@ -504,6 +518,24 @@ def replay_policy_value_ipw(spark: SparkSession, data_dir: str) -> DataFrame:
     return propensities.weighted_arm_values(credited, load_propensities(spark, data_dir))
 
 
+def adaptive_vs_uniform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewards of every other policy against uniform randomisation on the same days."""
+    log = load(spark, data_dir)
+    return trials.adaptive_vs_uniform(log, datasets.all_inferred(log).credited)
+
+
+def simulate_adaptive_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An upper-confidence policy replayed day by day over uniformly randomised assignments."""
+    log = load(spark, data_dir)
+    return trials.simulate_adaptive_policy(log, datasets.all_inferred(log).credited)
+
+
+def adjusted_arm_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effect of each arm on the reward, adjusted for contexts known before the assignment."""
+    parts = datasets.all_inferred(load(spark, data_dir))
+    return effects.adjusted_arm_effects(parts.credited, datasets.context_snapshots(parts.matched, parts.first, anchor_time="arm_time"))
+
+
 def propensity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged odds of assignments against the arms that policies chose."""
     return propensities.propensity_audit(load(spark, data_dir), load_propensities(spark, data_dir))

@@ -122,9 +122,10 @@ def _solve(pdf: pd.DataFrame) -> pd.DataFrame:
 _BETA_SCHEMA = T.StructType([T.StructField("experiment", T.StringType()), T.StructField("beta", T.ArrayType(T.DoubleType()))])
 
 
-def _fit(feats: DataFrame, weights_fn) -> DataFrame:
-    stats = feats.select("experiment", "x", "reward").mapInPandas(lambda it: _fold_partitions(it, weights_fn), _STATS_SCHEMA)
-    return stats.groupBy("experiment").applyInPandas(_solve, _BETA_SCHEMA)
+def cross_products(feats: DataFrame) -> DataFrame:
+    """X'X and X'y of each experiment's rows, in a few parts to be summed."""
+    plain = lambda exp, x, y, g: (np.ones(len(y)), y)
+    return feats.select("experiment", "x", "reward").mapInPandas(lambda it: _fold_partitions(it, plain), _STATS_SCHEMA)
 
 
 def _dot(x: str, beta: str) -> F.Column:
@@ -135,7 +136,7 @@ def reward_model_per_experiment(parts, min_rows: int = 1) -> DataFrame:
     """Ordinary least squares of the credited reward per experiment; one prediction per training row."""
     rows = training_rows(parts)
     feats = reliable_checkpoint(with_features(rows, feature_layout(rows)))
-    beta = broadcast_bounded(_fit(feats, lambda exp, x, y, g: (np.ones(len(y)), y)))
+    beta = broadcast_bounded(cross_products(feats).groupBy("experiment").applyInPandas(_solve, _BETA_SCHEMA))
     return feats.join(beta, "experiment").select(
         "experiment", "assignment_id", "reward", _dot("x", "beta").alias("predicted")
     )
