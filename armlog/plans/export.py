@@ -30,14 +30,16 @@ from armlog.sinks.datasets import (
 )
 
 
-def _dataset_and_labels(log: ExperimentLog):
-    """The plan, the dataset (materialised once in the shared checkpoint folder) and its labels."""
-    plan = reliable_checkpoint(roles.experiment_plan(log))
-    ok = plan.where(F.col("status") == "ok").select("experiment", "experiment_id", "reward_variable_id", "reward_name")
-    parts = datasets.build(log, ok)
-    dataset = reliable_checkpoint(parts.dataset())
-    labels = reliable_checkpoint(datasets.dataset_labels(dataset))
-    return plan, parts, dataset, labels
+def _dataset_and_labels(log: ExperimentLog, plan: DataFrame, experiments: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The datasets of some planned experiments and their labels, each stored in the shared checkpoint folder."""
+    plan = plan.where(F.col("experiment").isin(experiments))
+    plan = plan.select("experiment", "experiment_id", "reward_variable_id", "reward_name")
+    dataset = reliable_checkpoint(datasets.build(log, plan).dataset())
+    return dataset, reliable_checkpoint(datasets.dataset_labels(dataset))
+
+
+def _exported(plan: DataFrame) -> list[str]:
+    return [r["experiment"] for r in plan.where(F.col("status") == "ok").select("experiment").collect()]
 
 
 def export_experiment_datasets(log: ExperimentLog, out_dir: str) -> DataFrame:
@@ -45,10 +47,11 @@ def export_experiment_datasets(log: ExperimentLog, out_dir: str) -> DataFrame:
 
     Earlier exports of the same experiments are replaced; other folders stay.
     """
-    plan, parts, dataset, labels = _dataset_and_labels(log)
+    plan = reliable_checkpoint(roles.experiment_plan(log))
+    ok = _exported(plan)
+    dataset, labels = _dataset_and_labels(log, plan, ok)
     plan.write.mode("overwrite").parquet(f"{out_dir}/{PLAN_FOLDER}")
     labels.write.mode("overwrite").parquet(f"{out_dir}/{LABELS_FOLDER}")
-    ok = [r["experiment"] for r in plan.where(F.col("status") == "ok").select("experiment").collect()]
     write_wide_csv(dataset, labels, out_dir, experiments=ok)
     return dataset
 
@@ -68,50 +71,65 @@ def partitioned_dataset_export(log: ExperimentLog, out_dir: str) -> DataFrame:
     return dataset
 
 
-def resume_dataset_export(log: ExperimentLog, out_dir: str, *, stop_after: int | None = None) -> DataFrame:
-    """Export the requested datasets, skipping experiments an earlier run already committed.
-
-    Each write job commits its experiments atomically (dynamic partition
-    overwrite); only then are they appended to the manifest, so a crash
-    between the two just rewrites those experiments on the next run.
-    ``stop_after`` ends the run after that many write jobs (to simulate an
-    interruption).  Returns (experiment, status, rows) per requested name.
-    """
-    spark = log.spark
-    plan, parts, dataset, labels = _dataset_and_labels(log)
-    manifest = f"{out_dir}/{MANIFEST_FOLDER}"
-    done = set()
-    if exists(spark, manifest):
-        done = {r["experiment"] for r in spark.read.parquet(manifest).select("experiment").distinct().collect()}
-    plan.write.mode("overwrite").parquet(f"{out_dir}/{PLAN_FOLDER}")
-    labels.write.mode("overwrite").parquet(f"{out_dir}/{LABELS_FOLDER}")
-    ok = [r["experiment"] for r in plan.where(F.col("status") == "ok").select("experiment").collect()]
-    counts = reliable_checkpoint(dataset.groupBy("experiment").agg(F.count(F.lit(1)).alias("rows")))
-    jobs = {"n": 0}
+class _Stopped(Exception):
+    """A run ended on purpose after some write jobs."""
 
-    class Interrupted(Exception):
-        pass
 
-    def committed(exps: list[str]) -> None:
-        entry = f"{manifest}/entry={uuid.uuid4().hex}"
-        counts.where(F.col("experiment").isin(exps)).write.mode("overwrite").parquet(entry)
-        jobs["n"] += 1
-        if stop_after is not None and jobs["n"] >= stop_after:
-            raise Interrupted()
+def _export_missing(
+    log: ExperimentLog, plan: DataFrame, todo: list[str], done: set[str], out_dir: str, stop_after: int | None
+) -> None:
+    """Build and write the experiments ``todo``, noting each in the manifest once its files are there."""
+    spark = log.spark
+    dataset, labels = _dataset_and_labels(log, plan, todo)
+    all_labels = labels
+    if done:
+        earlier = spark.read.schema(labels.schema).parquet(f"{out_dir}/{LABELS_FOLDER}")
+        all_labels = reliable_checkpoint(labels.unionByName(earlier.where(F.col("experiment").isin(list(done)))))
+    all_labels.write.mode("overwrite").parquet(f"{out_dir}/{LABELS_FOLDER}")
+    rows = {r["experiment"]: r["count"] for r in dataset.groupBy("experiment").count().collect()}
+    jobs = []
+
+    def committed(experiments: list[str]) -> None:
+        entry = spark.createDataFrame([(e, rows.get(e, 0)) for e in experiments], "experiment string, rows long")
+        entry.write.parquet(f"{out_dir}/{MANIFEST_FOLDER}/entry={uuid.uuid4().hex}")
+        jobs.append(experiments)
+        if stop_after is not None and len(jobs) >= stop_after:
+            raise _Stopped
 
     try:
         write_wide_csv(
             dataset,
             labels,
             out_dir,
-            experiments=ok,
-            skip=done,
+            experiments=todo,
             on_committed=committed,
             parallelism=1 if stop_after is not None else 8,
         )
-    except Interrupted:
+    except _Stopped:
         pass
-    written = spark.read.parquet(manifest).drop("entry") if exists(spark, manifest) else counts.limit(0)
+
+
+def resume_dataset_export(log: ExperimentLog, out_dir: str, *, stop_after: int | None = None) -> DataFrame:
+    """Export the requested datasets, building only those that no earlier run committed.
+
+    Each write job commits its experiments atomically (dynamic partition
+    overwrite); only then are they appended to the manifest, so a crash
+    between the two just rewrites those experiments on the next run.
+    ``stop_after`` ends the run after that many write jobs (to simulate an
+    interruption).  Returns (experiment, status, rows) per requested name.
+    """
+    spark = log.spark
+    plan = reliable_checkpoint(roles.experiment_plan(log))
+    manifest, labels_path = f"{out_dir}/{MANIFEST_FOLDER}", f"{out_dir}/{LABELS_FOLDER}"
+    done = set()
+    # Files can't be read without their labels: if a stop destroyed these, all is built again.
+    if exists(spark, manifest) and exists(spark, f"{labels_path}/_SUCCESS"):
+        done = {r["experiment"] for r in spark.read.parquet(manifest).select("experiment").distinct().collect()}
+    todo = [e for e in _exported(plan) if e not in done]
+    plan.write.mode("overwrite").parquet(f"{out_dir}/{PLAN_FOLDER}")
+    if todo:
+        _export_missing(log, plan, todo, done, out_dir, stop_after)
+    written = spark.read.parquet(manifest).drop("entry") if exists(spark, manifest) else plan.select("experiment", F.lit(0).alias("rows"))
     written = written.groupBy("experiment").agg(F.max("rows").alias("rows"))
     return plan.select("experiment", "status").join(written, "experiment", "left").select(
         "experiment",

@@ -96,19 +96,16 @@ def write_wide_csv(
     out_dir: str,
     *,
     experiments: list[str] | None = None,
-    skip: set[str] | None = None,
     on_committed=None,
     parallelism: int = 8,
 ) -> list[str]:
     """Write one wide CSV folder per experiment of ``dataset``; return the experiments written.
 
     ``experiments`` lists every experiment to write (those without context
-    labels get the nine base columns only).  ``skip`` names experiments to
-    leave alone.  ``on_committed(experiments)`` runs after each write job
-    commits.  Up to ``parallelism`` layout jobs run at once; each replaces
+    labels get the nine base columns only).  ``on_committed(experiments)`` runs
+    after each write job commits.  Up to ``parallelism`` layout jobs run at once; each replaces
     only its own experiments' folders.
     """
-    skip = skip or set()
     layouts = label_layouts(labels)
     with_labels = {e for exps in layouts.values() for e in exps}
     if experiments is None:
@@ -119,7 +116,7 @@ def write_wide_csv(
         layouts[()] = layouts.get((), []) + bare
     work = []
     for layout, exps in sorted(layouts.items(), key=lambda kv: sorted(kv[1])):
-        todo = sorted(e for e in exps if e not in skip and e in wanted)
+        todo = sorted(e for e in exps if e in wanted)
         if todo:
             work.append((len(work), layout, todo))
     stored = _by_layout(dataset, {e: number for number, _, todo in work for e in todo})
@@ -153,7 +150,7 @@ def write_wide_csv(
                 written += todo
     # Experiments without any row still get their folder, holding the header only.
     present = {r["experiment"] for r in stored.select("experiment").distinct().collect()}
-    empty = sorted(e for e in wanted if e not in present and e not in skip)
+    empty = sorted(e for e in wanted if e not in present)
     if empty:
         spark = dataset.sparkSession
         header_only = spark.createDataFrame([], dataset.select(*wide_columns(())).schema)

@@ -85,6 +85,24 @@ def test_resume_after_interruption_equals_one_run(spark):
     assert spark_rows(read_wide_csv(spark, resumed)) == spark_rows(read_wide_csv(spark, once))
 
 
+def test_resumed_export_builds_only_what_is_missing(spark, monkeypatch):
+    log, out = make_log(spark), tempfile.mkdtemp(prefix="armlog-missing-")
+    built, build = [], datasets.build
+
+    def recorded(log, plan, **options):
+        built.append({r["experiment"] for r in plan.collect()})
+        return build(log, plan, **options)
+
+    monkeypatch.setattr(datasets, "build", recorded)
+    export.resume_dataset_export(log, out, stop_after=1)
+    labels = spark_rows(spark.read.parquet(f"{out}/_labels"))
+    first = {r["experiment"] for r in spark.read.parquet(f"{out}/_manifest").collect()}
+    final = spark_rows(export.resume_dataset_export(log, out))
+    assert spark_rows(export.resume_dataset_export(log, out)) == final
+    assert first and built == [built[0], built[0] - first]
+    assert spark_rows(spark.read.parquet(f"{out}/_labels")) == labels
+
+
 def test_partitioned_export_replaces_only_rewritten(spark):
     log = make_log(spark)
     out = tempfile.mkdtemp(prefix="armlog-part-")
