@@ -14,11 +14,25 @@ from armlog.session import scratch_dir
 _LINK = "a long, b long"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once into the shared checkpoint folder and read it from there."""
-    path = scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def stored(df: DataFrame, purpose: str, batch_bytes: int | None = None) -> DataFrame:
+    """Write ``df`` once into the shared checkpoint folder and read it from there.
+
+    ``batch_bytes`` bounds the Arrow batches that the write sends to Python workers.  Spark's
+    own bound is 64 MB, which every task needs several times over beside its heap.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, purpose)
+    usual = spark.conf.get(_BATCH_BYTES)
+    try:
+        if batch_bytes is not None:
+            spark.conf.set(_BATCH_BYTES, str(batch_bytes))
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_BATCH_BYTES, usual)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

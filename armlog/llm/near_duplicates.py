@@ -26,6 +26,7 @@ from armlog.session import broadcast_bounded
 # Texts at Jaccard similarity 0.75 miss each other in all bands with a chance of 1.2e-8.
 BANDS, ROWS = 48, 4
 BITS = 2048
+BATCH_BYTES = 4 << 20
 _RANDOM = np.random.default_rng(7)
 _XORS = _RANDOM.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
 _FACTORS = _RANDOM.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -168,7 +169,7 @@ def _links(pairs: DataFrame, docs: DataFrame, key: str, text: str, width: int, p
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     # While the ids are few, the texts needn't be shuffled to pick them out.
-    texts = stored(texts.join(broadcast_bounded(wanted), "id", "left_semi"), "compared-texts")
+    texts = stored(texts.join(broadcast_bounded(wanted), "id", "left_semi"), "compared-texts", BATCH_BYTES)
     both = reduce(lambda df, c: df.join(texts.toDF(c, f"text_{c}"), c), ("a", "b"), pairs)
 
     def start() -> Callable[[pa.RecordBatch], list]:
@@ -198,7 +199,7 @@ def similar_groups(
     that repeat a key are one document: links of any of them count for all.  A null key
     stays alone, with a null component.  Cells of more than ``cell_size`` texts are split.
     """
-    prints = stored(_fingerprints(docs, key, text, width), "fingerprints")
+    prints = stored(_fingerprints(docs, key, text, width), "fingerprints", BATCH_BYTES)
     name = ["n", "name1", "name2"]
     copies = prints.where("n > 0 and id is not null").groupBy(*name).agg(F.min("id").alias("text_id"))
     member = stored(prints.select("id", *name).join(copies, name, "left").select("id", "n", "text_id"), "copies")
@@ -215,11 +216,11 @@ def similar_groups(
     parts = F.ceil(F.col("size") / cell_size)
     part = F.pmod(F.xxhash64("id", "band"), parts)
     found = posts.withColumn("cell", part).join(entries.withColumn("group", F.col("id")), "id")
-    pairs = stored(_candidates(found, ["band", "cell"], threshold=percent / 100, connect=True), "pairs")
+    pairs = stored(_candidates(found, ["band", "cell"], threshold=percent / 100, connect=True), "pairs", BATCH_BYTES)
     links = _links(pairs, docs, key, text, width, percent)
     # Texts that share a key through their copies belong together.
     same = member.groupBy("id").agg(F.min("text_id").alias("a"), F.max("text_id").alias("b")).where("a < b")
-    links = stored(links.union(same.select("a", "b")), "links")
+    links = stored(links.union(same.select("a", "b")), "links", BATCH_BYTES)
     groups = stored(components(links), "groups")
 
     # Cells with several components: every part of a cell meets every other part.
@@ -232,7 +233,8 @@ def similar_groups(
     found = found.select("band", "cell", "cell2", "id", "group").join(entries, "id")
     more = _candidates(found, ["band", "cell", "cell2"], threshold=percent / 100, connect=False)
     more = more.join(pairs, ["a", "b"], "left_anti")
-    more = _links(stored(more, "pairs"), docs, key, text, width, percent)
+    more = _links(stored(more, "pairs", BATCH_BYTES), docs, key, text, width, percent)
+    more = stored(more, "links", BATCH_BYTES)
     final = components(groups.where("node <> component").toDF("a", "b").union(more))
 
     out = member.join(final.withColumnRenamed("node", "text_id"), "text_id", "left")
