@@ -29,8 +29,8 @@ _SPACED = np.array([b not in (0x20, 0x09) for b in range(256)])
 _FIRST, _LAST = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _WHOLE = 1_000_000
 
-# What may become of a phrase: it may begin or end a longer one above the bar.
-_BEGINS, _ENDS = 1, 2
+# What may become of a phrase: it may begin or end a longer one above the bar.  Every frequent one is known.
+_BEGINS, _ENDS, _KNOWN = 1, 2, 4
 _BLOCK = 1 << 18
 
 
@@ -73,7 +73,10 @@ def _with_ids(counts: DataFrame) -> DataFrame:
 
 
 def _growth(phrases: DataFrame, search: Search) -> np.ndarray:
-    """Which phrases to grow, as flags in a table of fixed size; cells are shared, so some more are grown."""
+    """Which phrases are known and which to grow, as flags in a table of fixed size.
+
+    Cells are shared, so some more are grown.
+    """
 
     def block(rows: pa.Table) -> pa.Table:
         part = np.zeros(_BLOCK, np.uint8)
@@ -82,8 +85,8 @@ def _growth(phrases: DataFrame, search: Search) -> np.ndarray:
 
     bound = lambda ends: F.when(F.size(ends) == 0, _WHOLE).otherwise(_score(F.col("a"), F.col(ends)[0] + F.col("a")))
     flag = lambda ends, value: F.when(bound(ends) >= F.col("bar"), value).otherwise(0)
-    flags = flag("heads", _BEGINS).bitwiseOR(flag("tails", _ENDS))
-    cells = phrases.select(F.pmod("id", F.lit(search.cells)).alias("cell"), flags.alias("flags")).where("flags > 0")
+    flags = flag("heads", _BEGINS).bitwiseOR(flag("tails", _ENDS)).bitwiseOR(F.lit(_KNOWN))
+    cells = phrases.select(F.pmod("id", F.lit(search.cells)).alias("cell"), flags.alias("flags"))
     cells = cells.groupBy("cell").agg(F.bit_or("flags").alias("flags"))
     blocks = cells.withColumn("block", F.expr(f"cell div {_BLOCK}")).groupBy("block")
     table = np.zeros(search.cells, np.uint8)
@@ -95,7 +98,8 @@ def _growth(phrases: DataFrame, search: Search) -> np.ndarray:
 def _count(docs: DataFrame, lang: str, text: str, table: np.ndarray, size: int, search: Search) -> DataFrame:
     """(head, tail, id, a) of phrases of ``size`` words that begin or end with one to grow.
 
-    Phrases of one and two words are all known, so up to three words both ends must be frequent.
+    All frequent phrases of one and two words are known, so up to three words both ends must
+    be.  The end that isn't grown may be far below the bar, as "of the" in "end of the day".
     """
     flags_of = shared(docs.sparkSession, table)
 
@@ -114,7 +118,7 @@ def _count(docs: DataFrame, lang: str, text: str, table: np.ndarray, size: int,
             begins, ends = flags[head & mask], flags[tail & mask]
             wanted = (begins & _BEGINS | ends & _ENDS) > 0
             if size <= 3:
-                wanted &= (begins > 0) & (ends > 0)
+                wanted &= (begins & ends & _KNOWN) > 0
             wanted &= piece[: len(head)] == piece[size - 1 :]
             yield np.stack([head[wanted], tail[wanted], _longer(ids)[wanted]])
 

@@ -153,5 +153,15 @@ def test_phrases_equal_brute_force(docs, top, cells):
     assert [tuple(r) for r in found.orderBy("lang", "rank").collect()] == _expected_phrases(rows, 10, top)
 
 
+def test_strong_phrases_may_hold_weak_pairs(docs):
+    # Made-up pieces: "of the" is a weak pair of frequent words, but stands inside the strongest phrase.
+    pieces = ["end of the day"] * 40 + ["of"] * 400 + ["the"] * 400 + [f"p{i} q{i}" for i in range(20) for _ in range(30)]
+    texts = [". ".join(pieces[i::7]) for i in range(7)]
+    found = collocations.strongest(docs(enumerate(texts)), top=2)
+    expected = _expected_phrases([("en", x) for x in texts], 30, 2)
+    assert expected[0][2] == "end of the day"
+    assert [tuple(r) for r in found.orderBy("lang", "rank").collect()] == expected
+
+
 def test_no_texts_have_no_phrases(docs):
     assert collocations.strongest(docs([])).count() == 0
