@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,15 +105,15 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, base, secrets.listed(F.col("secrets")).alias("spans"))
 
 
-def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
-    """Every document's piece ids, and whether decoding them gives its text again.
+def encode_documents(docs: DataFrame, model: str | None = None, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The ``keep`` columns, every document's piece ids, and whether decoding them gives its text again.
 
     ``model`` is the path of a SentencePiece byte-pair model, by default the one in the
     folder that the environment variable ``TOKENIZER_DIR`` names.
     """
     known = pieces.load(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    found = pieces.encode(docs, pieces.prepare(docs, known), ["doc_id"])
-    return found.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "restored")
+    found = pieces.encode(docs, pieces.prepare(docs, known), list(keep))
+    return found.select(*keep, F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "restored")
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

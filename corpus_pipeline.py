@@ -20,14 +20,16 @@ def _measured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any letter; give the others a language if they lack one.
+def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str, share: float = 0.65) -> DataFrame:
+    """Keep documents mostly in one language; give them that language if they lack one.
 
-    If no document has both a text and a language, none can be learned: ``lang`` stays as it is.
+    Documents without any letter go, as do those of which no language has ``share`` of the
+    words.  If no document has both a text and a language, none can be learned: all with
+    letters stay, and ``lang`` as it is.
     """
     found = language.identify(docs.select(COLUMNS), language.train(docs), COLUMNS)
-    found = found.where(F.col("text").rlike(r"\p{L}"))
     learned = F.nullif("lang_pred", F.lit(language.UNKNOWN))
+    found = found.where(F.col("text").rlike(r"\p{L}") & (learned.isNull() | (F.col("score") >= share)))
     return found.withColumn("lang", F.coalesce("lang", learned)).select(COLUMNS)
 
 
@@ -60,8 +62,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The piece ids of every text."""
-    return jobs.encode_documents(docs)
+    """The piece ids of every text, with its language, by which training mixes are weighted."""
+    return jobs.encode_documents(docs, keep=["doc_id", "lang"])
 
 
 STAGES = [

@@ -14,6 +14,20 @@ def test_documents_without_any_language_label_stay(spark, docs):
     assert {x.doc_id: x.lang for x in found} == {1: "en", 4: "en", 6: "en"}
 
 
+def test_documents_of_two_languages_go(spark, docs):
+    english, german = "the house and the old tree with the bird " * 5, "der Hund und die Katze auf dem Dach nicht " * 5
+    rows = docs([(1, english)], "en").union(docs([(2, german)], "de")).union(docs([(3, english + german), (4, german)], None))
+    found = corpus_pipeline.keep_known_languages(spark, rows, "").collect()
+    assert {x.doc_id: x.lang for x in found} == {1: "en", 2: "de", 4: "de"}
+
+
+def test_pieces_keep_the_language(spark, docs, monkeypatch):
+    asked = []
+    monkeypatch.setattr(corpus_pipeline.jobs, "encode_documents", lambda found, keep: asked.append(keep) or found.select(keep))
+    assert corpus_pipeline.encode_texts(spark, docs([(1, "words")]), "").first().lang == "en"
+    assert asked == [["doc_id", "lang"]]
+
+
 def test_short_benchmark_items_stay_in_texts(spark, docs, tmp_out):
     passage = "one two three four five six seven eight nine ten"
     items = spark.createDataFrame([(1, "yes"), (2, "New York"), (3, passage)], "item_id long, text string")
