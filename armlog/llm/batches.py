@@ -20,12 +20,13 @@ def derive(
     reads: list[str],
     adds: str,
     start: Callable[[], Callable[[pa.RecordBatch], list[Any]]],
+    rows: int = ROWS,
 ) -> DataFrame:
     """The ``keep`` columns of ``df`` and new columns computed batch by batch.
 
     ``adds`` names and types the new columns; a kept column with the same name is
     replaced.  ``start`` runs once in each task and returns the function that
-    maps a batch with the ``reads`` columns to one array per new column.
+    maps a batch with the ``reads`` columns, of at most ``rows`` rows, to one array per new column.
     """
     added = T.StructType.fromDDL(adds)
     keep = [c for c in dict.fromkeys(keep) if c not in added.names]
@@ -34,8 +35,8 @@ def derive(
     def run(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for whole in found:
-            for at in range(0, whole.num_rows, ROWS):  # results are as long as texts: a few at a time
-                batch = whole.slice(at, ROWS)
+            for at in range(0, whole.num_rows, rows):  # results are as long as texts: a few at a time
+                batch = whole.slice(at, rows)
                 new = [x if isinstance(x, (pa.Array, pa.ChunkedArray)) else pa.array(x) for x in compute(batch)]
                 yield pa.RecordBatch.from_arrays([batch[c] for c in keep] + new, names=schema.names)
 

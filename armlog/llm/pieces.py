@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armlog.llm.batches import ROWS, derive, shared
+from armlog.llm.batches import derive, shared
 from armlog.llm.hash_files import HashFiles, new_folder, store
 
 BLANK = "▁"  # stands for a blank in pieces, where it only comes first or alone
@@ -28,6 +28,7 @@ _OTHER, _LETTER, _BLANK, _BREAK = range(4)
 _KINDS = np.array([_LETTER if chr(c).isalpha() and c not in (0xAA, 0xB5, 0xBA) else _OTHER for c in range(0x250)])
 _KINDS[ord("\n")] = _BREAK
 LONGEST = 60  # characters of a word whose cuts fit into one long
+ROWS = 500  # texts taken at a time: their chunks and pieces need many times their own room
 BLOCK = 50_000  # chunks cut at a time
 _CUTS = np.dtype([("word", "u8"), ("cuts", "i8")])
 
@@ -300,7 +301,7 @@ def encode(docs: DataFrame, encoder: Encoder, keep: list[str], text: str = "text
 
         return compute
 
-    return derive(docs, keep, [text], "piece_ids array<int>, restored boolean", start)
+    return derive(docs, keep, [text], "piece_ids array<int>, restored boolean", start, ROWS)
 
 
 def decode(encoded: DataFrame, pieces: Pieces, keep: list[str], ids: str = "piece_ids") -> DataFrame:
