@@ -172,13 +172,16 @@ def asof_join(
     p = _bucketed(probes.where(key_ok & F.col(probe_time).isNotNull()), probe_time, split)
     c = _bucketed(candidates.where(key_ok & F.col(candidate_time).isNotNull()), candidate_time, split)
 
+    # Keys and time travel once, as columns of the sweep, and are put back afterwards.
+    beside = {**{k: F.col(k) for k in by}, probe_time: F.col(_T)}
+    carried = [x for x in probe_cols if x not in beside]
     p_rows = p.select(
         *by,
         F.col(_B),
         F.col(probe_time).alias(_T),
         F.lit(0).alias(_SIDE),
         F.lit(None).cast("long").alias(_TIE),
-        F.struct(*[F.col(x) for x in probe_cols]).alias(_P),
+        F.struct(*[F.col(x) for x in carried]).alias(_P),
         F.lit(None).cast(_match_type(candidates, cand_struct_cols)).alias(_C),
     )
     c_rows = c.select(
@@ -204,16 +207,17 @@ def asof_join(
     swept = (
         rows.withColumn("__m", F.last(_C, ignorenulls=True).over(w))
         .where(F.col(_SIDE) == 0)
-        .select(*by, _B, _P, "__m")
+        .select(*by, _B, _T, _P, "__m")
         # Copies of one probe are identical rows in the same partition.
-        .dropDuplicates([*by, _B, _P])
+        .dropDuplicates([*by, _B, _T, _P])
     )
 
     if split is not None:
         swept = _carry_between_buckets(swept, c_rows, by, forward, prefer_highest_tie)
         swept = swept.withColumn("__m", F.coalesce("__m", "__carry")).drop("__carry")
 
-    out = swept.select(*[F.col(f"{_P}.{x}").alias(x) for x in probe_cols], F.col("__m").alias(match))
+    back = [beside.get(x, F.col(f"{_P}.{x}")).cast(probes.schema[x].dataType).alias(x) for x in probe_cols]
+    out = swept.select(*back, F.col("__m").alias(match))
     return out.unionByName(stray)
 
 

@@ -86,7 +86,7 @@ def _by_layout(dataset: DataFrame, layout_of: dict[str, int]) -> DataFrame:
     spark = dataset.sparkSession
     path = scratch_dir(spark, "layouts")
     layouts = spark.createDataFrame(list(layout_of.items()), "experiment string, layout int")
-    dataset.join(broadcast_bounded(layouts), "experiment").write.partitionBy("layout").parquet(path)
+    dataset.join(broadcast_bounded(layouts), "experiment").write.partitionBy("layout").parquet(path, compression="zstd")
     return spark.read.schema(T.StructType([*dataset.schema.fields, T.StructField("layout", T.IntegerType())])).parquet(path)
 
 

@@ -76,3 +76,14 @@ def test_sweep_equals_brute_force(spark, probes, cands, forward):
     assert run(spark, probes, cands, forward) == want
     # Splitting every key into time buckets changes nothing.
     assert run(spark, probes, cands, forward, split_rows=2) == want
+
+
+def test_keys_and_time_travel_once(spark):
+    p, c = frames(spark, [(1, 1, 0)], [(1, 1, 1)])
+    found = asof_join(
+        p, c, by=["learner"], probe_time="t", candidate_time="t", candidate_tie="cid", candidate_fields=["cid", "v"]
+    )
+    assert found.select(p.columns).schema == p.schema
+    # Before the rows are shuffled, the probe's other columns are packed without its key and time.
+    assert "struct(pid, pid#" in (plan := found._jdf.queryExecution().optimizedPlan().toString())
+    assert not any("__probe" in line and "learner, learner#" in line for line in plan.splitlines())
