@@ -6,8 +6,11 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from armlog import jobs
+from armlog.operators.attribution import keep_last
+from armlog.plans import changes
 from data import data_root
 
 CORE = ["dataset_all_experiments", "last_touch_attribution", "context_snapshot", "context_history", "reward_latency"]
@@ -31,3 +34,33 @@ def test_role_filters_reach_the_scan(spark):
     assert "EqualTo(variable_id," in text
     scans = re.findall(r"observations\.parquet\][^\n]*ReadSchema: (struct<[^>]*>)", text)
     assert scans and all("value:double" not in s for s in scans)
+
+
+@pytest.fixture()
+def no_small_tables(spark):
+    """Plan joins as for tables too large to broadcast."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, usual)
+
+
+def shuffled_by(df) -> list[str]:
+    return re.findall(r"Exchange hashpartitioning\(([^)]*), \d+\)", re.sub(r"#\d+L?", "", plan_text(df)))
+
+
+def test_credited_rows_stay_dealt_by_their_id(spark, no_small_tables):
+    rows = spark.createDataFrame([(1, 7, 0.5), (2, 7, 0.5), (3, None, None)], "id long, match long, value double")
+    credited = keep_last(rows, match_id="match", row_id="id", blank=["value"])
+    found = credited.join(rows.groupBy("id").agg(F.count("*").alias("n")), "id")
+    assert sorted(shuffled_by(found)) == ["__winner", "id", "id", "match"]
+    assert sorted((r["id"], r["value"], r["credited"]) for r in found.collect()) == [(1, None, False), (2, 0.5, True), (3, None, False)]
+
+
+def test_compared_exports_are_not_shuffled_by_all_keys(spark, no_small_tables):
+    before = spark.createDataFrame([("a", 1, 5), ("b", 1, 6), ("b", 2, 7)], "experiment string, assignment_id long, x long")
+    after = spark.createDataFrame([("a", 1, 5), ("b", 1, 8), ("c", 2, 7)], before.schema)
+    found = changes.export_changes(before, after, columns=["x"])
+    assert shuffled_by(found) == ["old_assignment_id", "new_assignment_id"]
+    assert sorted(map(tuple, found.collect())) == [("b", 1, "changed", ["x"]), ("b", 2, "removed", []), ("c", 2, "added", [])]
