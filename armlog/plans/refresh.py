@@ -26,8 +26,10 @@ def refresh_log_snapshot(log: ExperimentLog, root: str) -> DataFrame:
     before = store.read("observations", OBSERVATIONS_SCHEMA)
     rows = log.observations.select([F.col(c.name).cast(c.dataType) for c in OBSERVATIONS_SCHEMA])
     if old:
-        missing = rows.select("id").distinct().join(before.select("id"), "id", "left_anti")
-        rows = rows.join(broadcast_bounded(missing), "id", "left_semi")
+        # Ids are almost all different: making them distinct first would fill each task's memory for nothing.
+        missing = rows.select("id").join(before.select("id"), "id", "left_anti")
+        # Many missing ids are hashed, as a merge join would sort whole rows of the log.
+        rows = rows.join(broadcast_bounded(missing, larger="shuffle_hash"), "id", "left_semi")
     parts = int(log.spark.conf.get("spark.sql.shuffle.partitions"))
     rows = rows.repartitionByRange(parts, "experiment_id", "id").dropDuplicates(["experiment_id", "id"])
     new = {"observations": [*old.get("observations", []), store.write(rows, "observations", "experiment_id")]}

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from armlog import jobs
 from armlog.operators.attribution import keep_last
-from armlog.plans import changes
+from armlog.plans import changes, refresh
+from armlog.sinks.versions import VersionedTables
 from data import data_root
+from golden import log_rows, make_log
 
 CORE = ["dataset_all_experiments", "last_touch_attribution", "context_snapshot", "context_history", "reward_latency"]
 
@@ -64,3 +66,17 @@ def test_compared_exports_are_not_shuffled_by_all_keys(spark, no_small_tables):
     found = changes.export_changes(before, after, columns=["x"])
     assert shuffled_by(found) == ["old_assignment_id", "new_assignment_id"]
     assert sorted(map(tuple, found.collect())) == [("b", 1, "changed", ["x"]), ("b", 2, "removed", []), ("c", 2, "added", [])]
+
+
+def test_many_missing_rows_are_found_without_sorting_the_log(spark, tmp_path, monkeypatch, no_small_tables):
+    usual, written = refresh.broadcast_bounded, []
+    monkeypatch.setattr(refresh, "broadcast_bounded", lambda df, **kw: written.append(plan_text(df)) or usual(df, 0, **kw))
+    write = VersionedTables.write
+    monkeypatch.setattr(VersionedTables, "write", lambda self, df, *a: written.append(plan_text(df)) or write(self, df, *a))
+    rows = log_rows()
+    refresh.refresh_log_snapshot(make_log(spark, rows[:5]), str(tmp_path))
+    written.clear()
+    refresh.refresh_log_snapshot(make_log(spark, rows), str(tmp_path))
+    missing, new = written[:2]
+    assert "Aggregate" not in missing
+    assert "ShuffledHashJoin" in new and "SortMergeJoin" not in new
