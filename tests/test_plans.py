@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from armlog import jobs
 from armlog.operators.attribution import keep_last
-from armlog.plans import changes, refresh
+from armlog.plans import changes, refresh, release
 from armlog.sinks.versions import VersionedTables
 from data import data_root
 from golden import log_rows, make_log
@@ -80,3 +80,11 @@ def test_many_missing_rows_are_found_without_sorting_the_log(spark, tmp_path, mo
     missing, new = written[:2]
     assert "Aggregate" not in missing
     assert "ShuffledHashJoin" in new and "SortMergeJoin" not in new
+
+
+def test_pseudonyms_are_given_without_a_join(spark):
+    rows = spark.createDataFrame([(5, "a"), (5, "b"), (None, "c")], "learner_id long, x string")
+    found = release._with_pseudonyms(rows, b"made up for this test")
+    assert "Join" not in plan_text(found) and "Exchange" not in plan_text(found)
+    first, second, none = (r["learner"] for r in found.orderBy("x").collect())
+    assert first == second and len(first) == 64 and none is None
