@@ -40,7 +40,7 @@ class Store:
 def _once(df: DataFrame, path: str) -> DataFrame:
     """``df`` as written to ``path`` by this or an earlier run."""
     if not exists(df.sparkSession, f"{path}/_SUCCESS"):
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -7,6 +7,7 @@ import glob
 import hashlib
 import hmac
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,6 +111,12 @@ def test_erasure_completes_after_a_stop_and_keeps_all_other_rows(spark, tmp_path
     assert again.isEmpty() and _contents(spark, stores) == want
 
 
+def test_the_journal_takes_little_room(spark, tmp_path):
+    erasure._once(spark.range(10).coalesce(1), str(tmp_path / "kept"))
+    (file,) = glob.glob(f"{tmp_path}/kept/*.parquet")
+    assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
+
+
 def test_changes_name_the_columns_that_differ(spark):
     kind = "experiment string, assignment_id long, reward double, contexts array<struct<name:string,value:double>>"
     nan = float("nan")
